@@ -62,3 +62,16 @@ def id_list(c: Column | str) -> Column:
     """A logged comma list of ids as ``array<string>``; NULL or ``null`` gives NULL."""
     col = _col(c)
     return F.when(present_list(col), split_keep_inner(col, ","))
+
+
+def sql_split(expr: str, sep: str) -> str:
+    """The same splitting rule as SQL text for DuckDB, used by the reference queries."""
+    return (
+        f"(CASE WHEN {expr} = '' THEN [''] WHEN rtrim({expr}, '{sep}') = '' THEN []::VARCHAR[] "
+        f"ELSE string_split(rtrim({expr}, '{sep}'), '{sep}') END)"
+    )
+
+
+def sql_is_long(expr: str) -> str:
+    """DuckDB text of the 64-bit base-10 integer check."""
+    return f"(coalesce(regexp_full_match({expr}, '[+-]?[0-9]+'), false) AND TRY_CAST({expr} AS BIGINT) IS NOT NULL)"

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from clickpulse.functions.times import ten_second_label, truncate_millis, utc_date, utc_day_text
 from clickpulse.operators.ranking import top_per_group
 
-_AD_ORDER = [F.col("click_count").desc(), F.col("ad_id").asc()]
+def _ad_order():
+    return [F.col("click_count").desc(), F.col("ad_id").asc()]
 
 
 def province_ad_counts(fields: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def province_ad_counts(fields: DataFrame) -> DataFrame:
 
 def top_ads_by_province(fields: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` ads with most clicks per province; ties by ``ad_id`` as text."""
-    return top_per_group(province_ad_counts(fields), ["province"], _AD_ORDER, n).select(
+    return top_per_group(province_ad_counts(fields), ["province"], _ad_order(), n).select(
         "province", "ad_id", "click_count", F.col("rank").cast("int").alias("rank")
     )
 
@@ -42,7 +43,7 @@ def daily_ad_counts(clicks: DataFrame) -> DataFrame:
 
 def rank_daily_ads(counts: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` leading ads per (day, area, city) from daily counts, with ``rank``."""
-    return top_per_group(counts, ["day", "area", "city"], _AD_ORDER, n).select(
+    return top_per_group(counts, ["day", "area", "city"], _ad_order(), n).select(
         "day", "area", "city", "ad_id", "click_count", F.col("rank").cast("int").alias("rank")
     )
 
@@ -97,3 +98,106 @@ def approx_distinct_users_per_ad_day(clicks: DataFrame, rsd: float = 0.01) -> Da
     return clicks.groupBy(utc_date(F.col("ts_ms")).alias("day"), "ad_id").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("distinct_users")
     )
+
+
+# Reference SQL (DuckDB, over ``ad_log_lines`` and ``ad_stream``) ----------------------------------
+
+def _ad_log_sql() -> str:
+    from clickpulse.functions.text import sql_split
+
+    return f"""
+fields AS (SELECT {sql_split('value', ' ')} AS f FROM ad_log_lines WHERE value IS NOT NULL),
+clicks AS (SELECT f[2] AS province, f[5] AS ad_id FROM fields WHERE len(f) >= 5)"""
+
+
+def _topic_clicks_sql() -> str:
+    from clickpulse.functions.text import sql_is_long, sql_split
+
+    return f"""
+msgs AS (
+    SELECT kafka_partition, kafka_offset, kafka_timestamp, {sql_split('msg_value', ',')} AS f
+    FROM ad_stream WHERE msg_value IS NOT NULL),
+clicks AS (
+    SELECT kafka_partition, kafka_offset, kafka_timestamp, CAST(f[1] AS BIGINT) AS ts_ms,
+        f[2] AS area, f[3] AS city, f[4] AS user_id, f[5] AS ad_id
+    FROM msgs WHERE len(f) >= 5 AND {sql_is_long('f[1]')})"""
+
+
+PROVINCE_AD_COUNTS_SQL = f"""
+WITH {_ad_log_sql()}
+SELECT province, ad_id, count(*)::BIGINT AS click_count FROM clicks GROUP BY ALL
+"""
+
+TOP_ADS_BY_PROVINCE_SQL = f"""
+WITH {_ad_log_sql()},
+counts AS (SELECT province, ad_id, count(*)::BIGINT AS click_count FROM clicks GROUP BY ALL),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY province ORDER BY click_count DESC, ad_id) AS rnk FROM counts)
+SELECT province, ad_id, click_count, rnk::INTEGER AS rank FROM ranked WHERE rnk <= 3
+"""
+
+INGEST_AD_STREAM_SQL = f"""
+WITH {_topic_clicks_sql()}
+SELECT kafka_partition, kafka_offset, kafka_timestamp, ts_ms, epoch_ms(ts_ms) AS event_time,
+    area, city, user_id, ad_id
+FROM clicks
+"""
+
+DAILY_AD_COUNTS_SQL = f"""
+WITH {_topic_clicks_sql()}
+SELECT strftime(epoch_ms(ts_ms), '%Y-%m-%d') AS day, area, city, ad_id, count(*)::BIGINT AS click_count
+FROM clicks GROUP BY ALL
+"""
+
+DAILY_TOP_ADS_SQL = f"""
+WITH {_topic_clicks_sql()},
+counts AS (
+    SELECT strftime(epoch_ms(ts_ms), '%Y-%m-%d') AS day, area, city, ad_id, count(*)::BIGINT AS click_count
+    FROM clicks GROUP BY ALL),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY day, area, city ORDER BY click_count DESC, ad_id) AS rnk
+    FROM counts)
+SELECT day, area, city, ad_id, click_count, rnk::INTEGER AS rank FROM ranked WHERE rnk <= 3
+"""
+
+AD_CLICK_TREND_SQL = f"""
+WITH {_topic_clicks_sql()},
+windows AS (
+    SELECT ad_id, ts_ms, (ts_ms // 10000) * 10000 - k * 10000 AS start_ms,
+        printf('%02d:%d0', (ts_ms // 60000) % 60, (ts_ms // 10000) % 6) AS bucket
+    FROM clicks, range(0, 6) AS r(k))
+SELECT epoch_ms(start_ms) AS window_start, epoch_ms(start_ms + 60000) AS window_end, ad_id, bucket,
+    count(*)::BIGINT AS click_count
+FROM windows GROUP BY ALL
+"""
+
+HOURLY_AD_CLICK_TREND_SQL = f"""
+WITH {_topic_clicks_sql()},
+windows AS (
+    SELECT ad_id, (ts_ms // 60000) * 60000 - k * 60000 AS start_ms, (ts_ms // 60000) * 60000 AS bucket_ms
+    FROM clicks, range(0, 60) AS r(k))
+SELECT epoch_ms(start_ms) AS window_start, epoch_ms(start_ms + 3600000) AS window_end, ad_id,
+    epoch_ms(bucket_ms) AS bucket, count(*)::BIGINT AS click_count
+FROM windows GROUP BY ALL
+"""
+
+AD_CLICK_SERIES_SQL = f"""
+WITH {_topic_clicks_sql()},
+per_bucket AS (
+    SELECT ad_id, (ts_ms // 10000) * 10000 AS b, count(*)::BIGINT AS click_count FROM clicks GROUP BY ALL)
+SELECT ad_id, list({{'bucket_start': epoch_ms(b), 'click_count': click_count}} ORDER BY b) AS series
+FROM per_bucket GROUP BY ad_id
+"""
+
+KAFKA_PUBLISH_AD_CLICKS_SQL = f"""
+WITH {_topic_clicks_sql()}
+SELECT NULL::VARCHAR AS key, concat_ws(',', CAST(ts_ms AS VARCHAR), area, city, user_id, ad_id) AS value
+FROM clicks
+"""
+
+# Exact counts that the distinct-count estimates are checked against.
+EXACT_DISTINCT_USERS_PER_AD_DAY_SQL = f"""
+WITH {_topic_clicks_sql()}
+SELECT CAST(epoch_ms(ts_ms) AS DATE) AS day, ad_id, count(DISTINCT user_id)::DOUBLE AS distinct_users
+FROM clicks GROUP BY ALL
+"""

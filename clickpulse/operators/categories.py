@@ -21,7 +21,8 @@ from clickpulse.operators.ranking import top_per_group
 
 KINDS = ("click", "order", "pay")
 
-_RANK_ORDER = [
+def _rank_order():
+    return [
     F.col("click_count").desc(),
     F.col("order_count").desc(),
     F.col("pay_count").desc(),
@@ -71,14 +72,14 @@ def top_categories(actions: DataFrame, n: int = 10) -> DataFrame:
     Planned as ``TakeOrderedAndProject``: each partition keeps its own top ``n``
     and only those rows reach the final merge.
     """
-    return category_counts(actions).orderBy(*_RANK_ORDER).limit(n)
+    return category_counts(actions).orderBy(*_rank_order()).limit(n)
 
 
 def top_categories_per_day(actions: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` leading categories of each ``action_date`` (as stored), with ``rank``."""
     counts = _count_kinds(category_action_events(actions, keep=("action_date",)),
                           ["action_date", "category_id"])
-    return top_per_group(counts, ["action_date"], _RANK_ORDER, n).select(
+    return top_per_group(counts, ["action_date"], _rank_order(), n).select(
         "action_date", "category_id", "click_count", "order_count", "pay_count",
         F.col("rank").cast("int").alias("rank"),
     )
@@ -99,7 +100,7 @@ def top_categories_by_area(actions: DataFrame, cities: DataFrame, n: int = 10) -
         .agg(F.sum("click_count").alias("click_count"), F.sum("order_count").alias("order_count"),
              F.sum("pay_count").alias("pay_count"))
     )
-    return top_per_group(counts, ["area"], _RANK_ORDER, n).select(
+    return top_per_group(counts, ["area"], _rank_order(), n).select(
         "area", "category_id", "click_count", "order_count", "pay_count",
         F.col("rank").cast("int").alias("rank"),
     )
@@ -131,3 +132,93 @@ def clicks_in_top_categories(actions: DataFrame, n: int = 10) -> DataFrame:
     return actions.where(_is_click()).join(
         F.broadcast(top), F.col("click_category_id").cast("string") == F.col("_top_id"), "left_semi"
     )
+
+
+# Reference SQL (DuckDB, over the raw ``user_actions`` table) --------------------------------------
+
+def _events_sql(keep: str) -> str:
+    from clickpulse.functions.text import sql_split
+
+    return f"""
+    ev AS (
+        SELECT {keep}
+            CASE WHEN click_category_id <> -1 THEN [CAST(click_category_id AS VARCHAR)]
+                 WHEN order_category_ids IS NOT NULL AND order_category_ids <> 'null'
+                      THEN {sql_split('order_category_ids', ',')}
+                 WHEN pay_category_ids IS NOT NULL AND pay_category_ids <> 'null'
+                      THEN {sql_split('pay_category_ids', ',')} END AS ids,
+            CASE WHEN click_category_id <> -1 THEN 'click'
+                 WHEN order_category_ids IS NOT NULL AND order_category_ids <> 'null' THEN 'order'
+                 WHEN pay_category_ids IS NOT NULL AND pay_category_ids <> 'null' THEN 'pay' END AS kind
+        FROM user_actions),
+    events AS (SELECT *, unnest(ids) AS category_id FROM ev)"""
+
+
+_KIND_COUNTS = """
+        count(*) FILTER (WHERE kind = 'click')::BIGINT AS click_count,
+        count(*) FILTER (WHERE kind = 'order')::BIGINT AS order_count,
+        count(*) FILTER (WHERE kind = 'pay')::BIGINT AS pay_count"""
+
+CATEGORY_ACTION_EVENTS_SQL = f"""
+WITH {_events_sql('session_id, action_time, page_id,')}
+SELECT session_id, action_time, page_id, category_id, kind FROM events
+"""
+
+CATEGORY_COUNTS_SQL = f"""
+WITH {_events_sql('')}
+SELECT category_id, {_KIND_COUNTS}
+FROM events GROUP BY category_id
+"""
+
+TOP_CATEGORIES_SQL = f"""
+WITH {_events_sql('')}
+SELECT category_id, {_KIND_COUNTS}
+FROM events GROUP BY category_id
+ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id
+LIMIT 10
+"""
+
+TOP_CATEGORIES_PER_DAY_SQL = f"""
+WITH {_events_sql('action_date,')},
+counts AS (SELECT action_date, category_id, {_KIND_COUNTS} FROM events GROUP BY ALL),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY action_date
+        ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id) AS rnk
+    FROM counts)
+SELECT action_date, category_id, click_count, order_count, pay_count, rnk::INTEGER AS rank
+FROM ranked WHERE rnk <= 10
+"""
+
+TOP_CATEGORIES_BY_AREA_SQL = f"""
+WITH {_events_sql('city_id,')},
+counts AS (
+    SELECT c.area, e.category_id,
+        count(*) FILTER (WHERE kind = 'click')::BIGINT AS click_count,
+        count(*) FILTER (WHERE kind = 'order')::BIGINT AS order_count,
+        count(*) FILTER (WHERE kind = 'pay')::BIGINT AS pay_count
+    FROM events e JOIN city_info c ON e.city_id = c.city_id GROUP BY ALL),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY area
+        ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id) AS rnk
+    FROM counts)
+SELECT area, category_id, click_count, order_count, pay_count, rnk::INTEGER AS rank
+FROM ranked WHERE rnk <= 10
+"""
+
+CATEGORY_FUNNEL_RATES_SQL = f"""
+WITH {_events_sql('')},
+counts AS (SELECT category_id, {_KIND_COUNTS} FROM events GROUP BY category_id)
+SELECT category_id, click_count, order_count, pay_count,
+    CASE WHEN click_count = 0 THEN NULL ELSE order_count / click_count END AS order_rate,
+    CASE WHEN order_count = 0 THEN NULL ELSE pay_count / order_count END AS pay_rate
+FROM counts
+"""
+
+CLICKS_IN_TOP_CATEGORIES_SQL = f"""
+WITH {_events_sql('')},
+top AS (
+    SELECT category_id, {_KIND_COUNTS} FROM events GROUP BY category_id
+    ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id LIMIT 10)
+SELECT * FROM user_actions
+WHERE click_category_id <> -1 AND CAST(click_category_id AS VARCHAR) IN (SELECT category_id FROM top)
+"""

@@ -181,3 +181,55 @@ def session_page_paths(actions: DataFrame, chunk_prefix: int = CHUNK_PREFIX) ->
             )
         ).alias("pages")
     )
+
+
+# Reference SQL (DuckDB, over the raw ``user_actions`` table) --------------------------------------
+
+_STEPS_SQL = """
+steps AS (
+    SELECT session_id, page_id AS from_page,
+        lead(page_id) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS to_page
+    FROM user_actions),
+visits AS (SELECT page_id AS from_page, count(*)::BIGINT AS visits FROM user_actions GROUP BY 1)"""
+
+PAGE_VISITS_SQL = "SELECT page_id, count(*)::BIGINT AS visits FROM user_actions GROUP BY page_id"
+
+PAGE_TRANSITIONS_SQL = f"""
+WITH {_STEPS_SQL}
+SELECT session_id, from_page, to_page FROM steps WHERE to_page IS NOT NULL
+"""
+
+PAGE_TRANSITION_MATRIX_SQL = f"""
+WITH {_STEPS_SQL},
+hops AS (SELECT from_page, to_page, count(*)::BIGINT AS hops FROM steps WHERE to_page IS NOT NULL GROUP BY ALL)
+SELECT h.from_page, h.to_page, h.hops, v.visits, h.hops / v.visits AS rate
+FROM hops h JOIN visits v USING (from_page)
+"""
+
+PAGE_CONVERSION_SQL = f"""
+WITH {_STEPS_SQL},
+hops AS (
+    SELECT from_page, to_page, count(*)::BIGINT AS hops FROM steps
+    WHERE from_page BETWEEN 1 AND 6 AND to_page = from_page + 1 GROUP BY ALL)
+SELECT h.from_page, h.to_page, h.hops, v.visits, h.hops / v.visits AS rate
+FROM hops h JOIN visits v USING (from_page)
+"""
+
+PAGE_CONVERSION_BY_DAY_SQL = """
+WITH days AS (SELECT *, CAST(substr(action_time, 1, 10) AS DATE) AS day FROM user_actions),
+steps AS (
+    SELECT day, page_id AS from_page,
+        lead(page_id) OVER (PARTITION BY session_id, day ORDER BY action_time, page_id) AS to_page
+    FROM days),
+visits AS (SELECT day, page_id AS from_page, count(*)::BIGINT AS visits FROM days GROUP BY ALL),
+hops AS (
+    SELECT day, from_page, to_page, count(*)::BIGINT AS hops FROM steps
+    WHERE from_page BETWEEN 1 AND 6 AND to_page = from_page + 1 GROUP BY ALL)
+SELECT h.day, h.from_page, h.to_page, h.hops, v.visits, h.hops / v.visits AS rate
+FROM hops h JOIN visits v USING (day, from_page)
+"""
+
+SESSION_PAGE_PATHS_SQL = """
+SELECT session_id, list(page_id ORDER BY action_time, page_id) AS pages
+FROM user_actions GROUP BY session_id
+"""

@@ -105,3 +105,69 @@ def top_products_overall(actions: DataFrame, products: DataFrame, n: int = 10) -
     return top_per_group_with_ties(counts, [], [F.col("click_count").desc()], n).select(
         "product_name", "click_count", F.col("rank").cast("int").alias("rank")
     )
+
+
+# Reference SQL (DuckDB, over ``user_actions``, ``city_info`` and ``product_info``) ---------------
+
+def _remark_sql(cities: str, total: str) -> str:
+    return f"""array_to_string(
+        list_transform({cities}[1:2], lambda x: x.name || ':' || printf('%.2f%%', (x.n / {total}) * 100))
+        || CASE WHEN len({cities}) > 2
+                THEN ['其他:' || printf('%.2f%%', ((1.0 - {cities}[1].n / {total}) - {cities}[2].n / {total}) * 100)]
+                ELSE []::VARCHAR[] END,
+        ', ')"""
+
+
+TOP_PRODUCTS_BY_AREA_SQL = f"""
+WITH per_city AS (
+    SELECT c.area, p.product_name, c.city_name, count(*) AS n
+    FROM user_actions a
+    JOIN city_info c ON a.city_id = c.city_id
+    JOIN product_info p ON a.click_product_id = p.product_id
+    WHERE a.click_product_id > -1
+    GROUP BY ALL),
+per_product AS (
+    SELECT area, product_name, sum(n)::BIGINT AS click_count,
+        list({{'name': city_name, 'n': n}} ORDER BY n DESC, city_name) AS cities
+    FROM per_city GROUP BY ALL),
+ranked AS (SELECT *, rank() OVER (PARTITION BY area ORDER BY click_count DESC) AS rnk FROM per_product)
+SELECT area, product_name, click_count, {_remark_sql('cities', 'click_count')} AS city_remark,
+    rnk::INTEGER AS rank
+FROM ranked WHERE rnk <= 3
+"""
+
+AREA_CITY_SHARE_SQL = f"""
+WITH per_city AS (
+    SELECT c.area, c.city_name, count(*) AS n
+    FROM user_actions a JOIN city_info c ON a.city_id = c.city_id
+    WHERE a.click_product_id > -1
+    GROUP BY ALL),
+per_area AS (
+    SELECT area, sum(n)::BIGINT AS click_count,
+        list({{'name': city_name, 'n': n}} ORDER BY n DESC, city_name) AS cities
+    FROM per_city GROUP BY ALL)
+SELECT area, click_count, {_remark_sql('cities', 'click_count')} AS city_remark FROM per_area
+"""
+
+TOP_PRODUCTS_OVERALL_SQL = """
+WITH counts AS (
+    SELECT p.product_name, count(*)::BIGINT AS click_count
+    FROM user_actions a JOIN product_info p ON a.click_product_id = p.product_id
+    WHERE a.click_product_id > -1 GROUP BY ALL),
+ranked AS (SELECT *, rank() OVER (ORDER BY click_count DESC) AS rnk FROM counts)
+SELECT product_name, click_count, rnk::INTEGER AS rank FROM ranked WHERE rnk <= 10
+"""
+
+ENRICH_CLICKS_SQL = """
+SELECT a.session_id, a.action_time, a.city_id, c.city_name, c.area,
+    a.click_product_id AS product_id, p.product_name
+FROM user_actions a
+JOIN city_info c ON a.city_id = c.city_id
+JOIN product_info p ON a.click_product_id = p.product_id
+WHERE a.click_product_id > -1
+"""
+
+ENRICH_ACTIONS_WITH_CITY_SQL = """
+SELECT a.session_id, a.action_time, a.page_id, a.city_id, c.city_name, c.area
+FROM user_actions a LEFT JOIN city_info c ON a.city_id = c.city_id
+"""

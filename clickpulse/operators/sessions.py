@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from clickpulse.operators.categories import category_clicks, top_categories
 from clickpulse.operators.ranking import top_per_group
 
-_SESSION_ORDER = [F.col("click_count").desc(), F.col("session_id").asc()]
+def _session_order():
+    return [F.col("click_count").desc(), F.col("session_id").asc()]
 
 
 def session_category_clicks(actions: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def session_category_clicks(actions: DataFrame) -> DataFrame:
 
 
 def _ranked(counts: DataFrame, n_sessions: int | None) -> DataFrame:
-    return top_per_group(counts, ["category_id"], _SESSION_ORDER, n_sessions).select(
+    return top_per_group(counts, ["category_id"], _session_order(), n_sessions).select(
         "category_id", "session_id", "click_count", F.col("rank").cast("int").alias("rank")
     )
 
@@ -57,3 +58,36 @@ def approx_distinct_sessions_per_category(actions: DataFrame, rsd: float = 0.01)
     return category_clicks(actions).groupBy("category_id").agg(
         F.approx_count_distinct("session_id", rsd).cast("double").alias("distinct_sessions")
     )
+
+
+# Reference SQL (DuckDB, over the raw ``user_actions`` table) --------------------------------------
+
+def _ranked_sessions_sql(top_filter: str, limit_filter: str) -> str:
+    from clickpulse.operators.categories import _KIND_COUNTS, _events_sql
+
+    return f"""
+WITH {_events_sql('')},
+top AS (
+    SELECT category_id, {_KIND_COUNTS} FROM events GROUP BY category_id
+    ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id LIMIT 10),
+clicks AS (
+    SELECT CAST(click_category_id AS VARCHAR) AS category_id, session_id
+    FROM user_actions WHERE click_category_id <> -1),
+counts AS (
+    SELECT category_id, session_id, count(*)::BIGINT AS click_count FROM clicks
+    WHERE {top_filter} GROUP BY ALL),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY click_count DESC, session_id) AS rnk
+    FROM counts)
+SELECT category_id, session_id, click_count, rnk::INTEGER AS rank FROM ranked WHERE {limit_filter}
+"""
+
+
+TOP_CATEGORY_SESSIONS_SQL = _ranked_sessions_sql("category_id IN (SELECT category_id FROM top)", "rnk <= 10")
+TOP_CATEGORY_SESSIONS_ALL_SQL = _ranked_sessions_sql("category_id IN (SELECT category_id FROM top)", "true")
+TOP_SESSIONS_EVERY_CATEGORY_SQL = _ranked_sessions_sql("true", "rnk <= 10")
+
+SESSION_CATEGORY_CLICKS_SQL = """
+SELECT CAST(click_category_id AS VARCHAR) AS category_id, session_id, count(*)::BIGINT AS click_count
+FROM user_actions WHERE click_category_id <> -1 GROUP BY ALL
+"""

@@ -36,3 +36,47 @@ def word_count(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """
     exploded = lines.select(*keys, F.explode(words("value")).alias("word"))
     return exploded.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("count"))
+
+
+# Reference SQL (DuckDB, over ``socket_lines``) ----------------------------------------------------
+
+def _tokens_sql() -> str:
+    from clickpulse.functions.text import sql_split
+
+    return sql_split("value", " ")
+
+
+WORD_COUNT_SQL = f"""
+WITH words AS (SELECT unnest({_tokens_sql()}) AS word FROM socket_lines)
+SELECT word, count(*)::BIGINT AS count FROM words GROUP BY word
+"""
+
+TOKENIZE_LINES_SQL = f"""
+WITH t AS (SELECT arrival_ts, {_tokens_sql()} AS ws FROM socket_lines)
+SELECT arrival_ts, ws[i] AS word, (i - 1)::INTEGER AS position
+FROM t, range(1, len(ws) + 1) AS r(i)
+"""
+
+
+def _windowed_sql(length_s: int, slide_s: int) -> str:
+    n = length_s // slide_s
+    return f"""
+WITH words AS (
+    SELECT epoch_us(arrival_ts) AS us, unnest({_tokens_sql()}) AS word FROM socket_lines),
+windows AS (
+    SELECT word, (us // {slide_s * 1_000_000}) * {slide_s * 1_000_000} - k * {slide_s * 1_000_000} AS start_us
+    FROM words, range(0, {n}) AS r(k))
+SELECT make_timestamptz(start_us) AS window_start, make_timestamptz(start_us + {length_s * 1_000_000}) AS window_end,
+    word, count(*)::BIGINT AS count
+FROM windows GROUP BY ALL
+"""
+
+
+WINDOWED_WORD_COUNT_SQL = _windowed_sql(4, 2)
+TUMBLING_WORD_COUNT_SQL = _windowed_sql(4, 4)
+
+BATCH_WORD_COUNT_SQL = f"""
+WITH words AS (SELECT epoch_us(arrival_ts) AS us, unnest({_tokens_sql()}) AS word FROM socket_lines)
+SELECT make_timestamptz((us // 3000000) * 3000000) AS batch_start, word, count(*)::BIGINT AS count
+FROM words GROUP BY ALL
+"""

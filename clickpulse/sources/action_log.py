@@ -116,3 +116,47 @@ def quality_report(lines: DataFrame, column: str = "value") -> DataFrame:
     return lines.groupBy(line_reason(F.col(column)).alias("reason")).agg(
         F.count(F.lit(1)).alias("line_count")
     )
+
+
+# Reference SQL (DuckDB, over ``action_lines``) ----------------------------------------------------
+
+def _lines_sql() -> str:
+    from clickpulse.functions.text import sql_is_long, sql_split
+
+    ints = " AND ".join(sql_is_long(f"f[{i + 1}]") for i in _INTEGER_POSITIONS)
+    return f"""
+lines AS (SELECT value, {sql_split('value', '_')} AS f FROM action_lines),
+judged AS (
+    SELECT value, f,
+        CASE WHEN value IS NULL OR len(f) < 13 THEN 'too_few_fields'
+             WHEN NOT coalesce(regexp_full_match(f[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                               AND try_strptime(f[1], '%Y-%m-%d') IS NOT NULL, false) THEN 'bad_date'
+             WHEN NOT ({ints}) THEN 'bad_integer'
+             WHEN NOT coalesce(regexp_full_match(f[5], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                               AND try_strptime(f[5], '%Y-%m-%d %H:%M:%S') IS NOT NULL, false) THEN 'bad_time'
+             ELSE 'valid' END AS reason
+    FROM lines)"""
+
+
+def _list_sql(i: int) -> str:
+    from clickpulse.functions.text import sql_split
+
+    return f"CASE WHEN f[{i}] = 'null' THEN NULL ELSE {sql_split(f'f[{i}]', ',')} END"
+
+
+ACTION_LOG_QUALITY_SQL = f"""
+WITH {_lines_sql()}
+SELECT reason, count(*)::BIGINT AS line_count FROM judged GROUP BY reason
+"""
+
+INGEST_ACTION_LOG_SQL = f"""
+WITH {_lines_sql()}
+SELECT CAST(f[1] AS DATE) AS action_date, CAST(f[2] AS BIGINT) AS user_id, f[3] AS session_id,
+    CAST(f[4] AS BIGINT) AS page_id, CAST(strptime(f[5], '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS action_time,
+    nullif(f[6], 'null') AS search_keyword,
+    nullif(CAST(f[7] AS BIGINT), -1) AS click_category_id, nullif(CAST(f[8] AS BIGINT), -1) AS click_product_id,
+    {_list_sql(9)} AS order_category_ids, {_list_sql(10)} AS order_product_ids,
+    {_list_sql(11)} AS pay_category_ids, {_list_sql(12)} AS pay_product_ids,
+    CAST(f[13] AS BIGINT) AS city_id
+FROM judged WHERE reason = 'valid'
+"""

@@ -52,3 +52,19 @@ def parse_ad_log(lines: DataFrame, column: str = "value") -> DataFrame:
 
 def valid_ad_clicks(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == landing.VALID).select(*AD_LOG_COLUMNS)
+
+
+# Reference SQL (DuckDB, over ``ad_log_lines``) ----------------------------------------------------
+
+def _ingest_sql() -> str:
+    from clickpulse.functions.text import sql_is_long, sql_split
+
+    return f"""
+WITH fields AS (SELECT {sql_split('value', ' ')} AS f FROM ad_log_lines WHERE value IS NOT NULL)
+SELECT CAST(f[1] AS BIGINT) AS ts_ms, epoch_ms(CAST(f[1] AS BIGINT)) AS event_time,
+    f[2] AS province, f[3] AS city, f[4] AS user_id, f[5] AS ad_id
+FROM fields WHERE len(f) >= 5 AND {sql_is_long('f[1]')}
+"""
+
+
+INGEST_AD_LOG_SQL = _ingest_sql()

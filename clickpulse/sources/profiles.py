@@ -85,3 +85,24 @@ def read_with_inferred_schema(lines: DataFrame, column: str = "value") -> DataFr
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType = PROFILES) -> DataFrame:
     """Read JSON Lines files with a declared schema, keeping each line's text for quarantine."""
     return parse_json_lines(spark.read.text(path), schema)
+
+
+# Reference SQL (DuckDB, over ``profile_json``) ----------------------------------------------------
+
+_PROFILES_SQL = """
+objects AS (
+    SELECT value FROM profile_json
+    WHERE json_valid(value) AND (CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT'),
+profiles AS (
+    SELECT
+        CASE WHEN json_type(value, '$.id') IN ('BIGINT', 'UBIGINT')
+             THEN TRY_CAST(json_extract(value, '$.id') AS BIGINT) END AS id,
+        CASE WHEN json_type(value, '$.name') = 'VARCHAR' THEN json_extract_string(value, '$.name') END AS name,
+        CASE WHEN json_type(value, '$.age') IN ('BIGINT', 'UBIGINT')
+             THEN TRY_CAST(json_extract(value, '$.age') AS BIGINT) END AS age
+    FROM objects)"""
+
+PROFILES_SQL = f"WITH {_PROFILES_SQL} SELECT id, name, age FROM profiles"
+ADULT_PROFILES_SQL = f"WITH {_PROFILES_SQL} SELECT id, name, age FROM profiles WHERE age > 19"
+MEAN_PROFILE_AGE_SQL = f"WITH {_PROFILES_SQL} SELECT avg(age)::DOUBLE AS mean_age FROM profiles"
+UPPER_NAMES_SQL = f"WITH {_PROFILES_SQL} SELECT id, name, upper(name) AS name_upper FROM profiles"
