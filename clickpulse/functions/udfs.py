@@ -29,5 +29,8 @@ def mean_value(v: pd.Series) -> float | None:
 
 def register(spark: SparkSession, upper_name: str = "to_upper", mean_name: str = "mean_of") -> None:
     """Register both functions under SQL names in the session."""
+    from clickpulse.config import ship_package
+
+    ship_package(spark)
     spark.udf.register(upper_name, upper_text)
     spark.udf.register(mean_name, mean_value)

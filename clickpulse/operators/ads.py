@@ -201,3 +201,9 @@ WITH {_topic_clicks_sql()}
 SELECT CAST(epoch_ms(ts_ms) AS DATE) AS day, ad_id, count(DISTINCT user_id)::DOUBLE AS distinct_users
 FROM clicks GROUP BY ALL
 """
+
+LANDED_AD_CLICKS_SQL = f"""
+WITH {_topic_clicks_sql()}
+SELECT kafka_partition, kafka_offset, ts_ms, epoch_ms(ts_ms) AS event_time, area, city, user_id, ad_id
+FROM clicks
+"""

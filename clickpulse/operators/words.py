@@ -80,3 +80,8 @@ WITH words AS (SELECT epoch_us(arrival_ts) AS us, unnest({_tokens_sql()}) AS wor
 SELECT make_timestamptz((us // 3000000) * 3000000) AS batch_start, word, count(*)::BIGINT AS count
 FROM words GROUP BY ALL
 """
+
+# Lines read back from text files: a value holding line breaks becomes its separate lines.
+TEXT_ROUNDTRIP_SQL = r"""
+SELECT unnest(string_split(regexp_replace(value, '\r\n|\r', chr(10), 'g'), chr(10))) AS value FROM socket_lines
+"""
