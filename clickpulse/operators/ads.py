@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.functions.times import ten_second_label, truncate_millis, utc_date, utc_day_text
+from clickpulse.functions.times import (
+    instant_from_millis,
+    ten_second_label,
+    truncate_millis,
+    utc_date,
+    utc_day_text,
+)
 from clickpulse.operators.ranking import top_per_group
 
 def _ad_order():
@@ -53,30 +59,47 @@ def daily_top_ads(clicks: DataFrame, n: int = 3) -> DataFrame:
     return rank_daily_ads(daily_ad_counts(clicks), n)
 
 
-def ad_click_trend(clicks: DataFrame, length: str = "60 seconds", slide: str = "10 seconds") -> DataFrame:
-    """Clicks per (sliding window, ad, 10-second ``mm:s0`` bucket) on event time."""
-    return (
-        clicks.groupBy(
-            F.window("event_time", length, slide).alias("w"), "ad_id",
-            ten_second_label(F.col("ts_ms")).alias("bucket"),
-        )
-        .agg(F.count(F.lit(1)).alias("click_count"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                "ad_id", "bucket", "click_count")
+def slot_counts(clicks: DataFrame, slot_ms: int) -> DataFrame:
+    """Clicks per (``ad_id``, ``slot_ms``): the epoch-aligned slot of ``slot_ms`` milliseconds."""
+    slot = (F.floor(F.col("ts_ms") / F.lit(slot_ms)) * F.lit(slot_ms)).cast("bigint")
+    return clicks.where(F.col("event_time").isNotNull()).groupBy("ad_id", slot.alias("slot_ms")).agg(
+        F.count(F.lit(1)).alias("click_count")
+    )
+
+
+def slots_to_windows(counts: DataFrame, length_ms: int, slide_ms: int, bucket) -> DataFrame:
+    """Spread per-slot counts over the sliding windows that contain each slot.
+
+    With slots as long as the slide, every click of a slot lies in the same
+    ``length_ms / slide_ms`` windows, so the per-slot count is the window's count
+    for that (ad, bucket) and no second aggregation is needed.
+    """
+    if length_ms % slide_ms:
+        raise ValueError("window length must be a multiple of the slide")
+    k = F.explode(F.sequence(F.lit(0), F.lit(length_ms // slide_ms - 1))).alias("_k")
+    spread = counts.select("*", k)
+    start = F.col("slot_ms") - F.col("_k").cast("bigint") * F.lit(slide_ms)
+    return spread.select(
+        instant_from_millis(start).alias("window_start"),
+        instant_from_millis(start + F.lit(length_ms)).alias("window_end"),
+        "ad_id",
+        bucket(F.col("slot_ms")).alias("bucket"),
+        "click_count",
     )
 
 
+def ad_click_trend(clicks: DataFrame) -> DataFrame:
+    """Clicks per (60 s window sliding by 10 s, ad, 10-second ``mm:s0`` bucket) on event time.
+
+    Clicks are first counted per (ad, 10-second slot); only those counts are
+    spread over the six windows of each slot.
+    """
+    return slots_to_windows(slot_counts(clicks, 10_000), 60_000, 10_000, ten_second_label)
+
+
 def hourly_ad_click_trend(clicks: DataFrame) -> DataFrame:
     """Clicks per (1-hour window sliding by 1 minute, ad, minute ``bucket``) on event time."""
-    return (
-        clicks.groupBy(
-            F.window("event_time", "1 hour", "1 minute").alias("w"), "ad_id",
-            truncate_millis(F.col("ts_ms"), 60_000).alias("bucket"),
-        )
-        .agg(F.count(F.lit(1)).alias("click_count"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                "ad_id", "bucket", "click_count")
-    )
+    return slots_to_windows(slot_counts(clicks, 60_000), 3_600_000, 60_000, instant_from_millis)
 
 
 def ad_click_series(clicks: DataFrame, bucket_ms: int = 10_000) -> DataFrame:

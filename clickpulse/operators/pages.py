@@ -41,7 +41,10 @@ def page_steps(
 ) -> DataFrame:
     """Every direct step inside each ``keys`` group: ``*keys, from_page, to_page``.
 
-    A group of n rows gives n - 1 steps.
+    A group of n rows gives n - 1 steps.  Steps inside a chunk come from one
+    window pass; the first and last row of every chunk come from a partial
+    aggregate (min and max of ``(action_time, page_id)``), and a window over
+    those few rows per group links consecutive chunks.
     """
     keys = list(keys)
     rows = actions.select(
@@ -51,40 +54,17 @@ def page_steps(
         F.substring("action_time", 1, chunk_prefix).alias("_chunk"),
     )
     w = Window.partitionBy(*keys, "_chunk").orderBy("_t", "_p")
-    marked = rows.select(
-        *keys,
-        "_chunk",
-        "_p",
-        F.lead("_p").over(w).alias("_next"),
-        F.row_number().over(w).alias("_pos"),
-    )
-    inside = marked.where(F.col("_next").isNotNull()).select(
-        *keys, F.col("_p").alias("from_page"), F.col("_next").alias("to_page")
+    inside = (
+        rows.select(*keys, F.col("_p").alias("from_page"), F.lead("_p").over(w).alias("to_page"))
+        .where(F.col("to_page").isNotNull())
     )
-    # Chunk boundaries: role 0 is a chunk's first row, role 1 its last row.
-    bounds = marked.where((F.col("_pos") == 1) | F.col("_next").isNull()).select(
-        *keys,
-        "_chunk",
-        F.explode(
-            F.filter(
-                F.array(
-                    F.when(F.col("_pos") == 1, F.struct(F.lit(0).alias("role"), F.col("_p").alias("page"))),
-                    F.when(F.col("_next").isNull(), F.struct(F.lit(1).alias("role"), F.col("_p").alias("page"))),
-                ),
-                lambda x: x.isNotNull(),
-            )
-        ).alias("_b"),
+    ends = rows.groupBy(*keys, "_chunk").agg(
+        F.min(F.struct("_t", "_p")).alias("_first"), F.max(F.struct("_t", "_p")).alias("_last")
     )
-    w2 = Window.partitionBy(*keys).orderBy("_chunk", "_b.role")
+    w2 = Window.partitionBy(*keys).orderBy("_chunk")
     across = (
-        bounds.select(
-            *keys,
-            F.col("_b.role").alias("_role"),
-            F.col("_b.page").alias("from_page"),
-            F.lead("_b.page").over(w2).alias("to_page"),
-        )
-        .where((F.col("_role") == 1) & F.col("to_page").isNotNull())
-        .select(*keys, "from_page", "to_page")
+        ends.select(*keys, F.col("_last._p").alias("from_page"), F.lead("_first._p").over(w2).alias("to_page"))
+        .where(F.col("to_page").isNotNull())
     )
     return inside.unionByName(across)
 

@@ -38,6 +38,39 @@ def word_count(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return exploded.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
+
+def slot_word_counts(lines: DataFrame, slot_s: int) -> DataFrame:
+    """Word counts per (``slot_us``, ``word``): epoch-aligned ``slot_s``-second arrival slots."""
+    step = slot_s * 1_000_000
+    slot = (F.floor(F.unix_micros("arrival_ts") / F.lit(step)) * F.lit(step)).cast("bigint")
+    return word_count(lines.select(slot.alias("slot_us"), "value"), ["slot_us"])
+
+
+def slots_to_windows(counts: DataFrame, length_s: int, slide_s: int) -> DataFrame:
+    """Spread per-slot word counts (slots one slide long) over the windows holding each slot."""
+    if length_s % slide_s:
+        raise ValueError("window length must be a multiple of the slide")
+    k = F.explode(F.sequence(F.lit(0), F.lit(length_s // slide_s - 1))).alias("_k")
+    start = F.col("slot_us") - F.col("_k").cast("bigint") * F.lit(slide_s * 1_000_000)
+    return counts.select("*", k).select(
+        F.timestamp_micros(start).alias("window_start"),
+        F.timestamp_micros(start + F.lit(length_s * 1_000_000)).alias("window_end"),
+        "word",
+        "count",
+    )
+
+
+def windowed_word_count(lines: DataFrame, length_s: int = 4, slide_s: int | None = 2) -> DataFrame:
+    """Word counts per arrival-time window; ``slide_s=None`` gives tumbling windows.
+
+    Lines are counted per (slide-long slot, word) first, so only those counts,
+    not every word occurrence, are spread over the windows and summed.
+    """
+    slide_s = slide_s or length_s
+    spread = slots_to_windows(slot_word_counts(lines, slide_s), length_s, slide_s)
+    return spread.groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
+
+
 # Reference SQL (DuckDB, over ``socket_lines``) ----------------------------------------------------
 
 def _tokens_sql() -> str:

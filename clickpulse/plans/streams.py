@@ -90,13 +90,13 @@ def _window_schema() -> str:
 
 def windowed_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = _run(spark, "windowed_word_counts", lambda o, c: word_streams.windowed_word_counts(
-        _lines(spark, folder), o, c, "4 seconds", "2 seconds", runner.AVAILABLE_NOW))
+        _lines(spark, folder), o, c, 4, 2, runner.AVAILABLE_NOW))
     return sinks.read_latest(spark, out, _window_schema())
 
 
 def tumbling_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = _run(spark, "tumbling_word_counts", lambda o, c: word_streams.windowed_word_counts(
-        _lines(spark, folder), o, c, "4 seconds", None, runner.AVAILABLE_NOW))
+        _lines(spark, folder), o, c, 4, None, runner.AVAILABLE_NOW))
     return sinks.read_latest(spark, out, _window_schema())
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickpulse.functions.times import utc_day_text
+from clickpulse.functions.times import instant_from_millis, ten_second_label, utc_day_text
 from clickpulse.operators import ads
 from clickpulse.sources import ad_topic
 from clickpulse.streaming import runner
@@ -85,15 +85,19 @@ def click_trend(messages: DataFrame, out: str, checkpoint: str, hourly: bool = F
     """Sliding-window click trend per ad on event time.
 
     One-minute windows every 10 s with ``mm:s0`` buckets, or with ``hourly`` one-hour
-    windows every minute with minute buckets.  No watermark is set, so no click
-    is dropped for lateness and window state is kept for the life of the query.
+    windows every minute with minute buckets.  The checkpointed state holds one
+    count per (ad, slot), where a slot is one slide long; each batch spreads the
+    slots it changed over their windows and the sink replaces those rows.  No
+    watermark is set, so no click is dropped for lateness.
     """
-    clicks = ad_topic.ad_clicks(messages)
-    trend = ads.hourly_ad_click_trend(clicks) if hourly else ads.ad_click_trend(clicks)
-    writer = trend.writeStream.outputMode("update").foreachBatch(
-        UpsertSink(out, ["window_start", "window_end", "ad_id", "bucket"], ["click_count"], combine="replace")
+    slot_ms, length_ms = (60_000, 3_600_000) if hourly else (10_000, 60_000)
+    bucket = instant_from_millis if hourly else ten_second_label
+    counts = ads.slot_counts(ad_topic.ad_clicks(messages), slot_ms)
+    sink = UpsertSink(
+        out, ["window_start", "window_end", "ad_id", "bucket"], ["click_count"], combine="replace",
+        prepare=lambda b: ads.slots_to_windows(b, length_ms, slot_ms, bucket),
     )
-    return runner.start(writer, checkpoint, trigger)
+    return runner.start(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
 
 
 def watermarked_counts(messages: DataFrame, out: str, checkpoint: str, lateness: str = "1 hour",

@@ -113,8 +113,9 @@ class UpsertSink:
         if self.combine == "add":
             both = rows if previous is None else previous.unionByName(rows)
             return both.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])
-        tagged = rows.withColumn("_newer", F.lit(1))
-        if previous is not None:
-            tagged = previous.withColumn("_newer", F.lit(0)).unionByName(tagged)
+        if previous is None:
+            # Update-mode output holds each key once, so a first snapshot needs no merge.
+            return rows
+        tagged = previous.withColumn("_newer", F.lit(0)).unionByName(rows.withColumn("_newer", F.lit(1)))
         latest = F.max_by(F.struct(*self.values), F.col("_newer"))
         return tagged.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*")

@@ -40,16 +40,16 @@ def read_batch_word_counts(spark, out: str) -> DataFrame:
     return parts.groupBy("batch_start", "word").agg(F.sum("count").alias("count"))
 
 
-def windowed_word_counts(lines: DataFrame, out: str, checkpoint: str, length: str = "4 seconds",
-                         slide: str | None = "2 seconds", trigger: dict = runner.every(2)) -> StreamingQuery:
-    """Word counts per arrival-time window; ``slide=None`` gives tumbling windows.
+def windowed_word_counts(lines: DataFrame, out: str, checkpoint: str, length_s: int = 4,
+                         slide_s: int | None = 2, trigger: dict = runner.every(2)) -> StreamingQuery:
+    """Word counts per arrival-time window; ``slide_s=None`` gives tumbling windows.
 
     Window state is checkpointed; update mode emits the windows a batch touched
-    and the sink replaces them in the stored table.
+    with their new totals and the sink replaces them in the stored table.
     """
-    w = F.window("arrival_ts", length, slide) if slide else F.window("arrival_ts", length)
-    keyed = lines.select(w.alias("w"), "value")
-    counts = words.word_count(keyed, ["w"]).select(
+    length = f"{length_s} seconds"
+    w = F.window("arrival_ts", length, f"{slide_s} seconds") if slide_s else F.window("arrival_ts", length)
+    counts = words.word_count(lines.select(w.alias("w"), "value"), ["w"]).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(
