@@ -109,12 +109,13 @@ def watermarked_counts(messages: DataFrame, out: str, checkpoint: str, lateness:
     that no longer count.  This bounds state for jobs that run indefinitely.
     """
     clicks = ad_topic.ad_clicks(messages).withWatermark("event_time", lateness)
-    counts = clicks.groupBy(F.window("event_time", "1 day").alias("w"), "area", "city", "ad_id").agg(
+    # The window keeps its default name: renaming it drops the event-time mark the watermark needs.
+    counts = clicks.groupBy(F.window("event_time", "1 day"), "area", "city", "ad_id").agg(
         F.count(F.lit(1)).alias("click_count")
     )
     sink = UpsertSink(
         out, DAY_KEYS, ["click_count"], combine="replace",
-        prepare=lambda b: b.select(utc_day_text(F.unix_millis("w.start")).alias("day"), "area", "city",
+        prepare=lambda b: b.select(utc_day_text(F.unix_millis("window.start")).alias("day"), "area", "city",
                                    "ad_id", "click_count"),
     )
     return runner.start(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
