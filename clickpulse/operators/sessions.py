@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.operators.categories import category_clicks, top_categories
-from clickpulse.operators.ranking import top_per_group
+from clickpulse.operators.ranking import number_within_groups, top_per_group
 
 def _session_order():
     return [F.col("click_count").desc(), F.col("session_id").asc()]
@@ -26,9 +26,12 @@ def session_category_clicks(actions: DataFrame) -> DataFrame:
 
 
 def _ranked(counts: DataFrame, n_sessions: int | None) -> DataFrame:
-    return top_per_group(counts, ["category_id"], _session_order(), n_sessions).select(
-        "category_id", "session_id", "click_count", F.col("rank").cast("int").alias("rank")
-    )
+    if n_sessions is None:
+        # Every session of a category: numbered across many tasks, whatever the category's size.
+        ranked = number_within_groups(counts, ["category_id"], _session_order())
+    else:
+        ranked = top_per_group(counts, ["category_id"], _session_order(), n_sessions)
+    return ranked.select("category_id", "session_id", "click_count", F.col("rank").cast("int").alias("rank"))
 
 
 def top_sessions(
