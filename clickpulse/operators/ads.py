@@ -60,11 +60,16 @@ def daily_top_ads(clicks: DataFrame, n: int = 3) -> DataFrame:
 
 
 def slot_counts(clicks: DataFrame, slot_ms: int) -> DataFrame:
-    """Clicks per (``ad_id``, ``slot_ms``): the epoch-aligned slot of ``slot_ms`` milliseconds."""
-    slot = (F.floor(F.col("ts_ms") / F.lit(slot_ms)) * F.lit(slot_ms)).cast("bigint")
-    return clicks.where(F.col("event_time").isNotNull()).groupBy("ad_id", slot.alias("slot_ms")).agg(
-        F.count(F.lit(1)).alias("click_count")
-    )
+    """Clicks per (``ad_id``, ``slot_ms``): the epoch-aligned slot of ``slot_ms`` milliseconds.
+
+    Slots are tumbling event-time windows (kept under their default column name
+    ``window``), so a stream with a watermark on ``event_time`` can evict the
+    state of slots the watermark has passed.
+    """
+    counts = clicks.where(F.col("event_time").isNotNull()).groupBy(
+        F.window("event_time", f"{slot_ms // 1000} seconds"), "ad_id"
+    ).agg(F.count(F.lit(1)).alias("click_count"))
+    return counts.select("ad_id", F.unix_millis("window.start").alias("slot_ms"), "click_count")
 
 
 def slots_to_windows(counts: DataFrame, length_ms: int, slide_ms: int, bucket) -> DataFrame:

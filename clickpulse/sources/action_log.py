@@ -32,9 +32,12 @@ def _is_time(c: Column) -> Column:
     ).isNotNull()
 
 
-def line_reason(value: Column, sep: str = "_") -> Column:
+def line_reason(value: Column) -> Column:
     """The validation outcome of one raw action-log line (see module doc)."""
-    fields = split_keep_inner(value, sep)
+    return _reason(value, split_keep_inner(value, "_"))
+
+
+def _reason(value: Column, fields: Column) -> Column:
     f = [F.get(fields, i) for i in range(len(ACTION_LOG_FIELDS))]
     ints_ok = is_long_text(f[_INTEGER_POSITIONS[0]])
     for i in _INTEGER_POSITIONS[1:]:
@@ -48,8 +51,7 @@ def line_reason(value: Column, sep: str = "_") -> Column:
     )
 
 
-def _typed_fields(value: Column, valid: Column) -> list[Column]:
-    fields = split_keep_inner(value, "_")
+def _typed_fields(fields: Column, valid: Column) -> list[Column]:
     f = [F.get(fields, i) for i in range(len(ACTION_LOG_FIELDS))]
 
     def guarded(c: Column) -> Column:
@@ -80,7 +82,9 @@ def parse_action_lines(lines: DataFrame, column: str = "value", strict: bool = F
     to the driver.
     """
     value = F.col(column)
-    staged = lines.select(value.alias("value")).withColumn("reason", line_reason(F.col("value")))
+    staged = lines.select(value.alias("value"), split_keep_inner(value, "_").alias("_f")).withColumn(
+        "reason", _reason(F.col("value"), F.col("_f"))
+    )
     if strict:
         staged = staged.where(
             F.coalesce(
@@ -94,7 +98,7 @@ def parse_action_lines(lines: DataFrame, column: str = "value", strict: bool = F
         )
     valid = F.col("reason") == "valid"
     return staged.select(
-        *_typed_fields(F.col("value"), valid),
+        *_typed_fields(F.col("_f"), valid),
         F.when(~valid, F.col("value")).alias("value"),
         "reason",
         F.when(valid, F.lit(landing.VALID)).otherwise(F.lit(landing.QUARANTINED)).alias("status"),

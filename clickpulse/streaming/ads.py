@@ -81,18 +81,23 @@ def daily_counts_upsert(messages: DataFrame, out: str, checkpoint: str,
 
 
 def click_trend(messages: DataFrame, out: str, checkpoint: str, hourly: bool = False,
-                trigger: dict = runner.every(10)) -> StreamingQuery:
+                trigger: dict = runner.every(10), lateness: str | None = None) -> StreamingQuery:
     """Sliding-window click trend per ad on event time.
 
     One-minute windows every 10 s with ``mm:s0`` buckets, or with ``hourly`` one-hour
     windows every minute with minute buckets.  The checkpointed state holds one
     count per (ad, slot), where a slot is one slide long; each batch spreads the
-    slots it changed over their windows and the sink replaces those rows.  No
-    watermark is set, so no click is dropped for lateness.
+    slots it changed over their windows and the sink replaces those rows.  By
+    default no watermark is set, so no click is dropped for lateness and slot
+    state lives as long as the query; ``lateness`` (e.g. ``"2 hours"``) bounds the
+    state by dropping clicks later than that.
     """
     slot_ms, length_ms = (60_000, 3_600_000) if hourly else (10_000, 60_000)
     bucket = instant_from_millis if hourly else ten_second_label
-    counts = ads.slot_counts(ad_topic.ad_clicks(messages), slot_ms)
+    clicks = ad_topic.ad_clicks(messages)
+    if lateness:
+        clicks = clicks.withWatermark("event_time", lateness)
+    counts = ads.slot_counts(clicks, slot_ms)
     sink = UpsertSink(
         out, ["window_start", "window_end", "ad_id", "bucket"], ["click_count"], combine="replace",
         prepare=lambda b: ads.slots_to_windows(b, length_ms, slot_ms, bucket),
