@@ -63,6 +63,39 @@ def approx_distinct_sessions_per_category(actions: DataFrame, rsd: float = 0.01)
     )
 
 
+
+def hot_sessions(actions: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Sessions holding at least ``min_share`` of all actions, such as crawlers.
+
+    Columns: ``session_id``, ``actions``, ``share`` of all actions,
+    ``first_action_time`` and ``last_action_time`` (as stored) and
+    ``distinct_pages``.  The total is a scalar subquery, computed once and
+    handed to the filter, so no row is joined to it.
+    """
+    total = actions.select(F.count(F.lit(1))).scalar()
+    per_session = actions.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("actions"),
+        F.min("action_time").alias("first_action_time"),
+        F.max("action_time").alias("last_action_time"),
+        F.count_distinct("page_id").alias("distinct_pages"),
+    )
+    return per_session.select(
+        "session_id", "actions", (F.col("actions") / total).alias("share"),
+        "first_action_time", "last_action_time", "distinct_pages",
+    ).where(F.col("share") >= F.lit(min_share))
+
+
+def daily_activity(actions: DataFrame) -> DataFrame:
+    """Per ``action_date`` (as stored): actions, distinct sessions, distinct users, clicks, searches."""
+    kw = F.col("search_keyword")
+    return actions.groupBy("action_date").agg(
+        F.count(F.lit(1)).alias("actions"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_if(F.col("click_category_id") != -1).alias("clicks"),
+        F.count_if(kw.isNotNull() & (kw != "null")).alias("searches"),
+    )
+
 # Reference SQL (DuckDB, over the raw ``user_actions`` table) --------------------------------------
 
 def _ranked_sessions_sql(top_filter: str, limit_filter: str) -> str:
@@ -94,3 +127,21 @@ SESSION_CATEGORY_CLICKS_SQL = """
 SELECT CAST(click_category_id AS VARCHAR) AS category_id, session_id, count(*)::BIGINT AS click_count
 FROM user_actions WHERE click_category_id <> -1 GROUP BY ALL
 """
+
+HOT_SESSIONS_SQL = """
+WITH per_session AS (
+    SELECT session_id, count(*)::BIGINT AS actions, min(action_time) AS first_action_time,
+        max(action_time) AS last_action_time, count(DISTINCT page_id)::BIGINT AS distinct_pages
+    FROM user_actions GROUP BY session_id)
+SELECT session_id, actions, actions / (SELECT count(*) FROM user_actions) AS share,
+    first_action_time, last_action_time, distinct_pages
+FROM per_session WHERE actions / (SELECT count(*) FROM user_actions) >= 0.01
+"""
+
+DAILY_ACTIVITY_SQL = """
+SELECT action_date, count(*)::BIGINT AS actions, count(DISTINCT session_id)::BIGINT AS sessions,
+    count(DISTINCT user_id)::BIGINT AS users,
+    count(*) FILTER (WHERE click_category_id <> -1)::BIGINT AS clicks,
+    count(*) FILTER (WHERE search_keyword IS NOT NULL AND search_keyword <> 'null')::BIGINT AS searches
+FROM user_actions GROUP BY action_date
+"""

@@ -88,6 +88,14 @@ def approx_distinct_sessions_per_category(spark: SparkSession, folder: str) -> D
     return sessions.approx_distinct_sessions_per_category(_actions(spark, folder))
 
 
+def hot_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.hot_sessions(_actions(spark, folder), 0.01)
+
+
+def daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.daily_activity(_actions(spark, folder))
+
+
 def page_visits(spark: SparkSession, folder: str) -> DataFrame:
     return pages.page_visits(_actions(spark, folder))
 

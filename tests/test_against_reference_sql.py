@@ -28,6 +28,8 @@ CASES = {
     "top_category_sessions_all": (batch.top_category_sessions_all, sessions.TOP_CATEGORY_SESSIONS_ALL_SQL),
     "top_sessions_every_category": (batch.top_sessions_every_category, sessions.TOP_SESSIONS_EVERY_CATEGORY_SQL),
     "session_category_clicks": (batch.session_category_clicks, sessions.SESSION_CATEGORY_CLICKS_SQL),
+    "hot_sessions": (batch.hot_sessions, sessions.HOT_SESSIONS_SQL),
+    "daily_activity": (batch.daily_activity, sessions.DAILY_ACTIVITY_SQL),
     "page_visits": (batch.page_visits, pages.PAGE_VISITS_SQL),
     "page_transitions": (batch.page_transitions, pages.PAGE_TRANSITIONS_SQL),
     "page_transition_matrix": (batch.page_transition_matrix, pages.PAGE_TRANSITION_MATRIX_SQL),
