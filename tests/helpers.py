@@ -16,7 +16,7 @@ def raw_actions(spark, lines: list[str]):
     return spark.createDataFrame(rows, RAW_ACTIONS)
 
 
-# A small action log: a search, an out-of-order order with a repeated category, a click that also
+# A small action log made up for the tests: a search, an out-of-order order with a repeated category, a click that also
 # orders, a detour off the funnel, a trailing comma, a reload from an unknown city and a surplus field.
 ACTION_LINES = [
     "2024-03-01_1_aa-01_1_2024-03-01 10:00:00_lamp_-1_-1_null_null_null_null_1",

@@ -31,6 +31,7 @@ def test_valid_lines_parse_to_typed_rows(spark):
 
 
 def test_invalid_lines_are_quarantined_with_reasons(spark):
+    # Deliberately broken lines, made up for the test.
     bad = [
         "2024-03-01_1_aa-01_1_2024-03-01 10:00:00_lamp_-1_-1_null_null_null",  # 12 fields
         "2024-03-01_x1_aa-01_1_2024-03-01 10:00:00_lamp_-1_-1_null_null_null_null_1",  # user id

@@ -16,8 +16,8 @@ from clickpulse.streaming import ads as ad_streams
 from clickpulse.streaming import runner, sinks
 from clickpulse.streaming import words as word_streams
 
-# Two micro-batches of ad clicks: the second starts exactly at midnight and then
-# brings two late clicks for the day before.
+# Two micro-batches of ad clicks, made up for the tests: the second starts exactly at
+# midnight and then brings two late clicks for the day before.
 BATCH_1 = [
     "1709337588000,North,Alpha,100,1",
     "1709337591000,North,Alpha,101,1",
@@ -156,9 +156,12 @@ def _lines_file(folder, name, rows):
 T0 = dt.datetime(2024, 3, 14, 18, 0, 0, tzinfo=dt.timezone.utc)
 
 
+def sec(s):
+    return T0 + dt.timedelta(seconds=s)
+
+
 def test_batch_word_counts_do_not_accumulate(spark, tmp_path):
     src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
-    sec = lambda s: T0 + dt.timedelta(seconds=s)
     _lines_file(src, "a", [("a b", sec(0.5)), ("a", sec(2.9))])
     _lines_file(src, "b", [("a", sec(2.95)), ("b  c", sec(3.1))])
     lines = text.timed_lines_stream(spark, src, max_files_per_trigger=1)
@@ -169,9 +172,11 @@ def test_batch_word_counts_do_not_accumulate(spark, tmp_path):
 
 def test_running_and_windowed_word_counts_resume(spark, tmp_path):
     src = str(tmp_path / "in")
-    sec = lambda s: T0 + dt.timedelta(seconds=s)
     _lines_file(src, "a", [("x y", sec(1)), ("x", sec(3))])
-    lines = lambda: text.timed_lines_stream(spark, src, max_files_per_trigger=1)
+
+    def lines():
+        return text.timed_lines_stream(spark, src, max_files_per_trigger=1)
+
     run(word_streams.running_word_counts(lines(), str(tmp_path / "r"), str(tmp_path / "rc"), runner.AVAILABLE_NOW))
     run(word_streams.windowed_word_counts(lines(), str(tmp_path / "w"), str(tmp_path / "wc"), 4, 2, runner.AVAILABLE_NOW))
     _lines_file(src, "b", [("x", sec(5))])
