@@ -66,19 +66,39 @@ def read_all(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return spark.read.parquet(*[snapshot_path(root, i) for i in ids])
 
 
+class _CommitLog:
+    """Committed batch ids of one sink: listed once when the query (re)starts, then tracked."""
+
+    def __init__(self, root: str):
+        self.root = root
+        self._ids: list[int] | None = None
+
+    def ids(self, spark: SparkSession) -> list[int]:
+        if self._ids is None:
+            self._ids = committed_batches(spark, self.root)
+        return self._ids
+
+    def add(self, batch_id: int) -> None:
+        if self._ids is not None and batch_id not in self._ids:
+            self._ids.append(batch_id)
+            self._ids.sort()
+
+
 class SnapshotSink:
     """Writes each batch frame, as given, as the snapshot of that batch."""
 
     def __init__(self, root: str, transform=None):
         self.root = root
         self.transform = transform
+        self.log = _CommitLog(root)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in committed_batches(spark, self.root):
+        if batch_id in self.log.ids(spark):
             return
         out = self.transform(batch) if self.transform else batch
         out.write.mode("overwrite").parquet(snapshot_path(self.root, batch_id))
+        self.log.add(batch_id)
 
 
 class UpsertSink:
@@ -93,10 +113,11 @@ class UpsertSink:
         self.values = list(values)
         self.combine = combine
         self.prepare = prepare
+        self.log = _CommitLog(root)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = committed_batches(spark, self.root)
+        done = self.log.ids(spark)
         if batch_id in done:
             return
         rows = self.prepare(batch) if self.prepare else batch
@@ -108,6 +129,7 @@ class UpsertSink:
         else:
             merged = self._merge(None, rows)
         merged.write.mode("overwrite").parquet(snapshot_path(self.root, batch_id))
+        self.log.add(batch_id)
 
     def _merge(self, previous: DataFrame | None, rows: DataFrame) -> DataFrame:
         if self.combine == "add":
