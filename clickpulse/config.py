@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Rows above which a lookup side is never broadcast; beyond it Spark plans a shuffle join.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def work_root(spark: SparkSession) -> str:
