@@ -75,15 +75,17 @@ def slot_counts(clicks: DataFrame, slot_ms: int) -> DataFrame:
 def slots_to_windows(counts: DataFrame, length_ms: int, slide_ms: int, bucket) -> DataFrame:
     """Spread per-slot counts over the sliding windows that contain each slot.
 
-    With slots as long as the slide, every click of a slot lies in the same
-    ``length_ms / slide_ms`` windows, so the per-slot count is the window's count
-    for that (ad, bucket) and no second aggregation is needed.
+    Windows start at multiples of ``slide_ms``; the slot length must divide the
+    slide and the slide must divide the length.  Then every click of a slot lies
+    in the same ``length_ms / slide_ms`` windows, so the per-slot count is the
+    window's count for that (ad, bucket) and no second aggregation is needed.
     """
     if length_ms % slide_ms:
         raise ValueError("window length must be a multiple of the slide")
     k = F.explode(F.sequence(F.lit(0), F.lit(length_ms // slide_ms - 1))).alias("_k")
     spread = counts.select("*", k)
-    start = F.col("slot_ms") - F.col("_k").cast("bigint") * F.lit(slide_ms)
+    first = F.floor(F.col("slot_ms") / F.lit(slide_ms)) * F.lit(slide_ms)
+    start = (first - F.col("_k").cast("bigint") * F.lit(slide_ms)).cast("bigint")
     return spread.select(
         instant_from_millis(start).alias("window_start"),
         instant_from_millis(start + F.lit(length_ms)).alias("window_end"),
@@ -93,13 +95,16 @@ def slots_to_windows(counts: DataFrame, length_ms: int, slide_ms: int, bucket) -
     )
 
 
-def ad_click_trend(clicks: DataFrame) -> DataFrame:
-    """Clicks per (60 s window sliding by 10 s, ad, 10-second ``mm:s0`` bucket) on event time.
+def ad_click_trend(clicks: DataFrame, length_s: int = 60, slide_s: int = 10) -> DataFrame:
+    """Clicks per (sliding window, ad, 10-second ``mm:s0`` bucket) on event time.
 
-    Clicks are first counted per (ad, 10-second slot); only those counts are
-    spread over the six windows of each slot.
+    Clicks are first counted per (ad, 10-second bucket); only those counts are
+    spread over the ``length_s / slide_s`` windows of each bucket.  ``slide_s``
+    must be a multiple of 10 and ``length_s`` a multiple of ``slide_s``.
     """
-    return slots_to_windows(slot_counts(clicks, 10_000), 60_000, 10_000, ten_second_label)
+    if slide_s % 10:
+        raise ValueError("the slide must be a multiple of the 10-second bucket")
+    return slots_to_windows(slot_counts(clicks, 10_000), length_s * 1000, slide_s * 1000, ten_second_label)
 
 
 def hourly_ad_click_trend(clicks: DataFrame) -> DataFrame:

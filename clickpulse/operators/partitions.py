@@ -19,3 +19,8 @@ def partition_sizes(df: DataFrame, column: str = "partition_id") -> DataFrame:
 def preview(df: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` rows of a table for inspection, without reading the rest."""
     return df.limit(n)
+
+
+def show_preview(df: DataFrame, n: int = 20) -> None:
+    """Print the first ``n`` rows on the console; only those rows are computed."""
+    df.show(n, truncate=False)

@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from clickpulse.functions import udfs
 
 
+def typed_profiles(df: DataFrame) -> DataFrame:
+    """The frame as ``(id bigint, name string, age bigint)`` records, reordering and casting columns."""
+    from clickpulse.schemas import PROFILES
+
+    return df.to(PROFILES)
+
+
 def adult_profiles(profiles: DataFrame, min_age_exclusive: int = 19) -> DataFrame:
     """Profiles with ``age`` above the limit; a NULL age never passes."""
     return profiles.where(F.col("age") > min_age_exclusive)

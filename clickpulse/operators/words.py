@@ -67,6 +67,12 @@ def windowed_word_count(lines: DataFrame, length_s: int = 4, slide_s: int | None
     not every word occurrence, are spread over the windows and summed.
     """
     slide_s = slide_s or length_s
+    if length_s % slide_s:
+        # Windows that do not tile by the slide (e.g. 6 s every 4 s) are assigned directly.
+        w = F.window("arrival_ts", f"{length_s} seconds", f"{slide_s} seconds")
+        return word_count(lines.select(w.alias("w"), "value"), ["w"]).select(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"
+        )
     spread = slots_to_windows(slot_word_counts(lines, slide_s), length_s, slide_s)
     return spread.groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
 

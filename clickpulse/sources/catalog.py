@@ -12,3 +12,8 @@ def save_and_read(df: DataFrame, database: str, table: str) -> DataFrame:
     qualified = f"`{database}`.`{table}`"
     df.write.mode("overwrite").format("parquet").saveAsTable(qualified)
     return spark.table(qualified)
+
+
+def read_table(spark, database: str, table: str) -> DataFrame:
+    """A catalog table by its qualified name."""
+    return spark.table(f"`{database}`.`{table}`")

@@ -82,6 +82,11 @@ def read_with_inferred_schema(lines: DataFrame, column: str = "value") -> DataFr
     )
 
 
+def read_json_files(spark: SparkSession, path: str) -> DataFrame:
+    """JSON Lines files with the schema Spark infers from them (malformed lines land in ``_corrupt_record``)."""
+    return spark.read.option("mode", "PERMISSIVE").json(path)
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType = PROFILES) -> DataFrame:
     """Read JSON Lines files with a declared schema, keeping each line's text for quarantine."""
     return parse_json_lines(spark.read.text(path), schema)
