@@ -7,8 +7,10 @@ all rows before any filtering, so a detour 1 -> 9 -> 2 holds no 1 -> 2 step.
 Sessions are skewed (a crawler can hold a large share of all rows), so steps are
 found in two levels instead of one window per session:
 
-1. rows are cut into chunks by the hour prefix of ``action_time``; a window per
-   (session, chunk) pairs each row with the next one inside its chunk;
+1. rows are cut into chunks by the hour prefix of ``action_time`` (the minute
+   prefix for hot sessions, those with more than ``HOT_ROWS`` rows, found by a
+   cheap count per session); a window per (session, chunk) pairs each row with
+   the next one inside its chunk;
 2. only the first and last row of each chunk go on to a second, tiny window per
    session that links each chunk's last row to the next chunk's first row.
 
@@ -24,9 +26,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpulse.config import bounded_broadcast
+
 
 FUNNEL_PAGES = (1, 2, 3, 4, 5, 6, 7)
 CHUNK_PREFIX = 13  # 'yyyy-MM-dd HH': one chunk per session and hour
+HOT_CHUNK_PREFIX = 16  # 'yyyy-MM-dd HH:mm': one chunk per minute for sessions above HOT_ROWS
+HOT_ROWS = 100_000
 
 
 def page_visits(actions: DataFrame) -> DataFrame:
@@ -34,25 +40,40 @@ def page_visits(actions: DataFrame) -> DataFrame:
     return actions.groupBy("page_id").agg(F.count(F.lit(1)).alias("visits"))
 
 
+def _chunks(actions: DataFrame, keys: list[str], chunk_prefix: int, hot_rows: int | None) -> DataFrame:
+    """Rows as (keys, _t, _p, _chunk) with finer chunks for groups of more than ``hot_rows`` rows."""
+    t = F.col("action_time")
+    coarse = F.substring(t, 1, chunk_prefix)
+    base = actions.select(*keys, t.alias("_t"), F.col("page_id").alias("_p"))
+    if not hot_rows:
+        return base.withColumn("_chunk", coarse)
+    hot = (
+        actions.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > hot_rows)
+        .select(*keys, F.lit(True).alias("_hot"))
+    )
+    # At most (rows / hot_rows) groups are hot; the broadcast is still checked.
+    marked = base.join(bounded_broadcast(hot), keys, "left")
+    fine = F.substring(F.col("_t"), 1, max(HOT_CHUNK_PREFIX, chunk_prefix))
+    return marked.select(*keys, "_t", "_p", F.when(F.col("_hot"), fine).otherwise(F.substring("_t", 1, chunk_prefix)).alias("_chunk"))
+
+
 def page_steps(
     actions: DataFrame,
     keys: Sequence[str] = ("session_id",),
     chunk_prefix: int = CHUNK_PREFIX,
+    hot_rows: int | None = HOT_ROWS,
 ) -> DataFrame:
     """Every direct step inside each ``keys`` group: ``*keys, from_page, to_page``.
 
     A group of n rows gives n - 1 steps.  Steps inside a chunk come from one
     window pass; the first and last row of every chunk come from a partial
     aggregate (min and max of ``(action_time, page_id)``), and a window over
-    those few rows per group links consecutive chunks.
+    those few rows per group links consecutive chunks.  ``hot_rows=None``
+    skips the search for hot groups.
     """
     keys = list(keys)
-    rows = actions.select(
-        *keys,
-        F.col("action_time").alias("_t"),
-        F.col("page_id").alias("_p"),
-        F.substring("action_time", 1, chunk_prefix).alias("_chunk"),
-    )
+    rows = _chunks(actions, keys, chunk_prefix, hot_rows)
     w = Window.partitionBy(*keys, "_chunk").orderBy("_t", "_p")
     inside = (
         rows.select(*keys, F.col("_p").alias("from_page"), F.lead("_p").over(w).alias("to_page"))
