@@ -48,6 +48,13 @@ def test_catalog_roundtrip_keeps_rows(spark):
     assert again.count() == 5
 
 
+def test_partition_tagging_of_a_local_range(spark):
+    df = spark.range(1, 6, numPartitions=2).withColumnRenamed("id", "value")
+    tagged = partitions.tag_partitions(df).collect()
+    groups = {p: sorted(r.value for r in tagged if r.partition_id == p) for p in (0, 1)}
+    assert groups == {0: [1, 2], 1: [3, 4, 5]}
+
+
 def test_partition_tagging_covers_every_row(spark):
     df = spark.range(0, 100, numPartitions=4)
     sizes = {r.partition_id: r.rows for r in partitions.partition_sizes(df).collect()}
