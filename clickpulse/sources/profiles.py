@@ -19,17 +19,22 @@ from pyspark.sql import types as T
 from clickpulse.schemas import PROFILES
 from clickpulse.sources import landing
 
-_VARIANT_TYPE = {
-    T.LongType: ("BIGINT", "bigint"),
-    T.StringType: ("STRING", "string"),
+# JSON value kinds (as ``schema_of_variant`` names them) accepted for each declared type.
+_ACCEPTED_KINDS = {
+    T.LongType: (["BIGINT"], "bigint"),
+    T.StringType: (["STRING"], "string"),
+    T.BooleanType: (["BOOLEAN"], "boolean"),
+    T.DoubleType: (["BIGINT", "DOUBLE", "DECIMAL"], "double"),
 }
 
 
 def _typed_field(v: Column, name: str, dtype: T.DataType) -> Column:
-    kind, sql_type = _VARIANT_TYPE[type(dtype)]
+    if type(dtype) not in _ACCEPTED_KINDS:
+        raise TypeError(f"unsupported declared type for {name}: {dtype.simpleString()}")
+    kinds, sql_type = _ACCEPTED_KINDS[type(dtype)]
     path = f"$.{name}"
-    field = F.variant_get(v, path, "variant")
-    return F.when(F.schema_of_variant(field) == F.lit(kind), F.try_variant_get(v, path, sql_type))
+    kind = F.regexp_extract(F.schema_of_variant(F.variant_get(v, path, "variant")), r"^[A-Z]+", 0)
+    return F.when(kind.isin(kinds), F.try_variant_get(v, path, sql_type))
 
 
 def parse_json_lines(lines: DataFrame, schema: T.StructType = PROFILES, column: str = "value") -> DataFrame:

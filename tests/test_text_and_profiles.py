@@ -106,3 +106,14 @@ def test_text_roundtrip(spark, tmp_path):
 
     with pytest.raises(PySparkException):
         text.write_lines(df, str(tmp_path / "lines"))
+
+
+def test_declared_boolean_and_double_fields(spark):
+    from pyspark.sql import types as T
+
+    # Made-up records for the test.
+    lines = ['{"ok": true, "score": 1.5}', '{"ok": "yes", "score": 2}', '{"ok": false, "score": "3"}']
+    schema = T.StructType([T.StructField("ok", T.BooleanType()), T.StructField("score", T.DoubleType())])
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    got = [tuple(r)[:2] for r in profiles.parse_json_lines(df, schema).collect()]
+    assert got == [(True, 1.5), (None, 2.0), (False, None)]
