@@ -133,6 +133,34 @@ def approx_distinct_users_per_ad_day(clicks: DataFrame, rsd: float = 0.01) -> Da
     )
 
 
+
+def windowed_ad_reach(clicks: DataFrame, length_s: int = 3600, slide_s: int = 60, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct users per ad over sliding event-time windows.
+
+    Users are folded into one HyperLogLog sketch per (ad, slide-long slot); each
+    slot's sketch is spread over the ``length_s / slide_s`` windows holding it and
+    the sketches of a window are merged.  Sketches are small and mergeable, so
+    no window re-reads clicks and a hot ad costs one sketch per slot.
+    ``lg_k`` sets the sketch size (2^lg_k buckets, about 1.6% error at 12).
+    """
+    if length_s % slide_s:
+        raise ValueError("window length must be a multiple of the slide")
+    slide_ms = slide_s * 1000
+    slots = clicks.where(F.col("event_time").isNotNull()).groupBy(
+        F.window("event_time", f"{slide_s} seconds"), "ad_id"
+    ).agg(F.hll_sketch_agg("user_id", lg_k).alias("_sketch"))
+    k = F.explode(F.sequence(F.lit(0), F.lit(length_s // slide_s - 1))).alias("_k")
+    start = (F.unix_millis("window.start") - F.col("_k").cast("bigint") * F.lit(slide_ms)).cast("bigint")
+    spread = slots.select("window", "ad_id", "_sketch", k).select(
+        instant_from_millis(start).alias("window_start"),
+        instant_from_millis(start + F.lit(length_s * 1000)).alias("window_end"),
+        "ad_id",
+        "_sketch",
+    )
+    return spread.groupBy("window_start", "window_end", "ad_id").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias("distinct_users")
+    )
+
 # Reference SQL (DuckDB, over ``ad_log_lines`` and ``ad_stream``) ----------------------------------
 
 def _ad_log_sql() -> str:

@@ -204,6 +204,10 @@ def approx_distinct_users_per_ad_day(spark: SparkSession, folder: str) -> DataFr
     return ads.approx_distinct_users_per_ad_day(_clicks(spark, folder))
 
 
+def windowed_ad_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return ads.windowed_ad_reach(_clicks(spark, folder), 3600, 60)
+
+
 def kafka_publish_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """The messages a publish writes: each valid click as an unkeyed comma-separated value."""
     return ad_topic.click_messages(_clicks(spark, folder))

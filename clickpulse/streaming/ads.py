@@ -81,7 +81,7 @@ def daily_counts_upsert(messages: DataFrame, out: str, checkpoint: str,
 
 
 def click_trend(messages: DataFrame, out: str, checkpoint: str, hourly: bool = False,
-                trigger: dict = runner.every(10), lateness: str | None = None) -> StreamingQuery:
+                trigger: dict | None = None, lateness: str | None = None) -> StreamingQuery:
     """Sliding-window click trend per ad on event time.
 
     One-minute windows every 10 s with ``mm:s0`` buckets, or with ``hourly`` one-hour
@@ -94,6 +94,7 @@ def click_trend(messages: DataFrame, out: str, checkpoint: str, hourly: bool = F
     """
     slot_ms, length_ms = (60_000, 3_600_000) if hourly else (10_000, 60_000)
     bucket = instant_from_millis if hourly else ten_second_label
+    trigger = trigger or runner.every(60 if hourly else 10)
     clicks = ad_topic.ad_clicks(messages)
     if lateness:
         clicks = clicks.withWatermark("event_time", lateness)

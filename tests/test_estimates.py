@@ -39,3 +39,14 @@ def test_distinct_users_per_ad_day(spark):
         .agg(F.countDistinct("user_id").alias("n")).collect()
     }
     _within(est, exact)
+
+
+def test_windowed_reach_within_tolerance(spark):
+    clicks = ad_topic.ad_clicks(read_table(spark, os.path.join(data_root(), "sf0.01"), "ad_stream"))
+    est = {(r.window_start, r.ad_id): r.distinct_users for r in ads.windowed_ad_reach(clicks, 3600, 600).collect()}
+    w = F.window("event_time", "3600 seconds", "600 seconds")
+    exact = {
+        (r.w.start, r.ad_id): r.n
+        for r in clicks.groupBy(w.alias("w"), "ad_id").agg(F.countDistinct("user_id").alias("n")).collect()
+    }
+    _within(est, exact)
