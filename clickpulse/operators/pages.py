@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.config import bounded_broadcast
+from clickpulse.config import bounded_broadcast, work_root
 
 
 FUNNEL_PAGES = (1, 2, 3, 4, 5, 6, 7)
@@ -42,20 +42,22 @@ def page_visits(actions: DataFrame) -> DataFrame:
 
 def _chunks(actions: DataFrame, keys: list[str], chunk_prefix: int, hot_rows: int | None) -> DataFrame:
     """Rows as (keys, _t, _p, _chunk) with finer chunks for groups of more than ``hot_rows`` rows."""
-    t = F.col("action_time")
-    coarse = F.substring(t, 1, chunk_prefix)
-    base = actions.select(*keys, t.alias("_t"), F.col("page_id").alias("_p"))
+    base = actions.select(*keys, F.col("action_time").alias("_t"), F.col("page_id").alias("_p"))
+    coarse = F.substring("_t", 1, chunk_prefix)
     if not hot_rows:
         return base.withColumn("_chunk", coarse)
+    work_root(actions.sparkSession)
+    # The hot set is materialised once, so its size check and the join read the same result.
     hot = (
         actions.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > hot_rows)
         .select(*keys, F.lit(True).alias("_hot"))
+        .checkpoint()
     )
     # At most (rows / hot_rows) groups are hot; the broadcast is still checked.
     marked = base.join(bounded_broadcast(hot), keys, "left")
     fine = F.substring(F.col("_t"), 1, max(HOT_CHUNK_PREFIX, chunk_prefix))
-    return marked.select(*keys, "_t", "_p", F.when(F.col("_hot"), fine).otherwise(F.substring("_t", 1, chunk_prefix)).alias("_chunk"))
+    return marked.select(*keys, "_t", "_p", F.when(F.col("_hot"), fine).otherwise(coarse).alias("_chunk"))
 
 
 def page_steps(
