@@ -161,20 +161,19 @@ def page_conversion_by_day(actions: DataFrame, pages: Sequence[int] = FUNNEL_PAG
     return _with_rates(hops, visits, ["day"])
 
 
-def session_page_paths(actions: DataFrame, chunk_prefix: int = CHUNK_PREFIX) -> DataFrame:
+def session_page_paths(
+    actions: DataFrame, chunk_prefix: int = CHUNK_PREFIX, hot_rows: int | None = HOT_ROWS
+) -> DataFrame:
     """Each session's visited pages in order (``session_id``, ``pages``).
 
-    Pages are first gathered and sorted per (session, hour chunk) in parallel;
-    the per-session step only concatenates the already sorted chunk lists.  The
-    final list of a session is one row, so it must fit in a task's memory.
+    Pages are first gathered and sorted per (session, chunk) in parallel, with
+    minute chunks for hot sessions; the per-session step only concatenates the
+    already sorted chunk lists.  The final list of a session is one row, so it
+    must fit in a task's memory.
     """
-    chunked = actions.select(
-        "session_id",
-        F.substring("action_time", 1, chunk_prefix).alias("_chunk"),
-        F.struct(F.col("action_time").alias("t"), F.col("page_id").alias("p")).alias("_row"),
-    )
-    pieces = chunked.groupBy("session_id", "_chunk").agg(
-        F.transform(F.array_sort(F.collect_list("_row")), lambda r: r["p"]).alias("_pages")
+    rows = _chunks(actions, ["session_id"], chunk_prefix, hot_rows)
+    pieces = rows.groupBy("session_id", "_chunk").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_t", "_p"))), lambda r: r["_p"]).alias("_pages")
     )
     return pieces.groupBy("session_id").agg(
         F.flatten(
@@ -185,7 +184,6 @@ def session_page_paths(actions: DataFrame, chunk_prefix: int = CHUNK_PREFIX) ->
         ).alias("pages")
     )
 
-
 # Reference SQL (DuckDB, over the raw ``user_actions`` table) --------------------------------------
 
 _STEPS_SQL = """

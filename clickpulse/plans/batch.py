@@ -36,102 +36,127 @@ def ingest_action_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def action_log_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of raw action-log lines per validation outcome."""
     return action_log.quality_report(read_table(spark, folder, "action_lines"))
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten leading categories by clicks, then orders, then payments."""
     return categories.top_categories(_actions(spark, folder), 10)
 
 
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Click, order and payment counts of every category in the action log."""
     return categories.category_counts(_actions(spark, folder))
 
 
 def top_categories_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten leading categories of each logged day, with their rank."""
     return categories.top_categories_per_day(_actions(spark, folder), 10)
 
 
 def top_categories_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten leading categories of each area of the city dimension, with their rank."""
     return categories.top_categories_by_area(_actions(spark, folder), read_table(spark, folder, "city_info"), 10)
 
 
 def category_funnel_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Category counts with order-per-click and pay-per-order ratios."""
     return categories.category_funnel_rates(_actions(spark, folder))
 
 
 def category_action_events(spark: SparkSession, folder: str) -> DataFrame:
+    """One event per category an action touches, labelled click, order or pay."""
     return categories.category_action_events(_actions(spark, folder))
 
 
 def clicks_in_top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The click actions whose category is among the ten leading ones."""
     return categories.clicks_in_top_categories(_actions(spark, folder), 10)
 
 
 def top_category_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten sessions that clicked most in each of the ten leading categories."""
     return sessions.top_sessions(_actions(spark, folder), 10, 10)
 
 
 def top_category_sessions_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Every session of each of the ten leading categories, numbered by clicks."""
     return sessions.top_sessions(_actions(spark, folder), 10, None)
 
 
 def top_sessions_every_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten sessions that clicked most in every clicked category."""
     return sessions.top_sessions(_actions(spark, folder), None, 10)
 
 
 def session_category_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per (category, session)."""
     return sessions.session_category_clicks(_actions(spark, folder))
 
 
 def approx_distinct_sessions_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct sessions per clicked category (HyperLogLog++)."""
     return sessions.approx_distinct_sessions_per_category(_actions(spark, folder))
 
 
 def hot_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions holding at least 1% of all actions, such as crawlers."""
     return sessions.hot_sessions(_actions(spark, folder), 0.01)
 
 
 def daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Actions, sessions, users, clicks and searches per logged day."""
     return sessions.daily_activity(_actions(spark, folder))
 
 
 def page_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Actions per page."""
     return pages.page_visits(_actions(spark, folder))
 
 
 def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every direct page-to-page step inside each session."""
     return pages.page_transitions(_actions(spark, folder))
 
 
 def page_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversion rates along the funnel pages 1 to 7."""
     return pages.page_conversion(_actions(spark, folder))
 
 
 def page_conversion_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel conversion rates for pages 1 to 7, per calendar day."""
     return pages.page_conversion_by_day(_actions(spark, folder))
 
 
 def page_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Hops, visits and rates of every observed page-to-page step."""
     return pages.page_transition_matrix(_actions(spark, folder))
 
 
 def session_page_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Each session's pages in visiting order."""
     return pages.session_page_paths(_actions(spark, folder))
 
 
 def keyword_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches per distinct keyword, compared exactly."""
     return keywords.keyword_frequency(_actions(spark, folder))
 
 
 def top_search_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most searched keywords."""
     return keywords.top_search_keywords(_actions(spark, folder), 10)
 
 
 def total_ordered_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Total number of product entries over all order lists."""
     return keywords.total_ordered_items(_actions(spark, folder))
 
 
 def catalog_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the action log as a catalog table and read it back by its qualified name."""
     return catalog.save_and_read(_actions(spark, folder), "clickstream", "user_actions_copy")
 
 
@@ -139,26 +164,31 @@ def catalog_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Product clicks with city, area and product name."""
     return products.enrich_clicks(
         _actions(spark, folder), read_table(spark, folder, "city_info"), read_table(spark, folder, "product_info")
     )
 
 
 def enrich_actions_with_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Every action with its city name and area (NULL when unknown)."""
     return products.enrich_actions_with_city(_actions(spark, folder), read_table(spark, folder, "city_info"))
 
 
 def area_city_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Product clicks per area with the two largest city shares and the rest as text."""
     return products.area_city_share(_actions(spark, folder), read_table(spark, folder, "city_info"))
 
 
 def top_products_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most clicked product names per area (ties kept) with city-share remarks."""
     return products.top_products_by_area(
         _actions(spark, folder), read_table(spark, folder, "city_info"), read_table(spark, folder, "product_info"), 3
     )
 
 
 def top_products_overall(spark: SparkSession, folder: str) -> DataFrame:
+    """The most clicked product names overall, ties kept."""
     return products.top_products_overall(_actions(spark, folder), read_table(spark, folder, "product_info"), 10)
 
 
@@ -166,16 +196,19 @@ def top_products_overall(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_ad_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the batch ad log, land typed rows and rejects in one pass, return the typed table."""
     out = run_folder(spark, "ad_log")
     landing.land(ad_log.parse_ad_log(read_table(spark, folder, "ad_log_lines")), out)
     return landing.read_valid(spark, out, ad_log.AD_LOG_COLUMNS)
 
 
 def province_ad_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per province and ad of the batch ad log."""
     return ads.province_ad_counts(ad_log.ad_log_fields(read_table(spark, folder, "ad_log_lines")))
 
 
 def top_ads_by_province(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most clicked ads of each province."""
     return ads.top_ads_by_province(ad_log.ad_log_fields(read_table(spark, folder, "ad_log_lines")), 3)
 
 
@@ -187,24 +220,29 @@ def _clicks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_ad_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the ad-click topic dump, land clicks and malformed messages, return the clicks."""
     out = run_folder(spark, "ad_topic")
     landing.land(ad_topic.parse_messages(read_table(spark, folder, "ad_stream")), out)
     return landing.read_valid(spark, out, [*ad_topic.TOPIC_COLUMNS, *ad_topic.CLICK_COLUMNS])
 
 
 def daily_top_ads_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill of the top three ads per day, area and city over the whole topic dump."""
     return ads.daily_top_ads(_clicks(spark, folder), 3)
 
 
 def ad_click_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ad, its click counts in 10-second buckets as one ordered list."""
     return ads.ad_click_series(_clicks(spark, folder))
 
 
 def approx_distinct_users_per_ad_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct users per ad and UTC day (HyperLogLog++)."""
     return ads.approx_distinct_users_per_ad_day(_clicks(spark, folder))
 
 
 def windowed_ad_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct users per ad over one-hour windows sliding by a minute."""
     return ads.windowed_ad_reach(_clicks(spark, folder), 3600, 60)
 
 
@@ -221,36 +259,44 @@ def _profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_profiles_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse profile JSON Lines with a declared schema, land rows and rejects, return the rows."""
     out = run_folder(spark, "profiles")
     landing.land(profiles.parse_json_lines(read_table(spark, folder, "profile_json")), out)
     return landing.read_valid(spark, out, PROFILES.fieldNames())
 
 
 def infer_profile_json_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles with columns and types inferred from the records themselves."""
     return profiles.read_with_inferred_schema(read_table(spark, folder, "profile_json"))
 
 
 def filter_adult_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles of users older than nineteen."""
     return profile_ops.adult_profiles(_profiles(spark, folder))
 
 
 def mean_profile_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean age over all profiles."""
     return profile_ops.mean_age(_profiles(spark, folder))
 
 
 def sql_mean_age_function(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean age through a user-defined aggregate called from SQL."""
     return profile_ops.mean_age_sql(_profiles(spark, folder))
 
 
 def sql_upper_function(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile names upper-cased through a user-defined function called from SQL."""
     return profile_ops.upper_names_sql(_profiles(spark, folder))
 
 
 def batch_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first twenty profiles, for inspection."""
     return partitions.preview(_profiles(spark, folder), 20)
 
 
 def partition_tagging(spark: SparkSession, folder: str) -> DataFrame:
+    """Student rows tagged with the index of the partition holding them."""
     return partitions.tag_partitions(read_table(spark, folder, "student"))
 
 
@@ -258,13 +304,16 @@ def partition_tagging(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every word over all text lines."""
     return words.word_count(read_table(spark, folder, "socket_lines"))
 
 
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per word occurrence with its position in the line."""
     return words.tokenize_lines(read_table(spark, folder, "socket_lines"))
 
 
 def text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the text lines to a new folder of text files and read them back."""
     lines = read_table(spark, folder, "socket_lines").select("value")
     return text.text_roundtrip(lines, run_folder(spark, "text_lines"))

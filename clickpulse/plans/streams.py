@@ -35,30 +35,35 @@ def _run(spark: SparkSession, name: str, start) -> str:
 
 
 def stream_ingest_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the topic dump as a stream and land its clicks exactly once."""
     out = _run(spark, "ad_clicks", lambda o, c: ad_streams.land_clicks(
         _messages(spark, folder), o, c, runner.AVAILABLE_NOW))
     return landing.read_valid(spark, out, ad_streams.LANDED_CLICK_COLUMNS)
 
 
 def daily_top_ads_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Live top three ads per day, area and city, re-ranked after every batch."""
     out = _run(spark, "daily_top_ads", lambda o, c: ad_streams.daily_top_ads(
         _messages(spark, folder), o, c, 3, runner.AVAILABLE_NOW))
     return sinks.read_latest(spark, out, f"{_COUNTS}, rank int")
 
 
 def running_ad_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Running click counts per day, area, city and ad kept in stream state."""
     out = _run(spark, "running_ad_counts", lambda o, c: ad_streams.running_ad_counts(
         _messages(spark, folder), o, c, runner.AVAILABLE_NOW))
     return sinks.read_latest(spark, out, _COUNTS)
 
 
 def daily_ad_counts_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily ad click counts merged batch by batch into a table, safe to replay."""
     out = _run(spark, "daily_ad_counts", lambda o, c: ad_streams.daily_counts_upsert(
         _messages(spark, folder), o, c, runner.AVAILABLE_NOW))
     return sinks.read_latest(spark, out, _COUNTS)
 
 
 def ad_click_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute windows every ten seconds: clicks per ad and 10-second bucket."""
     out = _run(spark, "ad_click_trend", lambda o, c: ad_streams.click_trend(
         _messages(spark, folder), o, c, False, runner.AVAILABLE_NOW))
     return sinks.read_latest(
@@ -66,6 +71,7 @@ def ad_click_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_ad_click_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """One-hour windows every minute: clicks per ad and minute bucket."""
     out = _run(spark, "hourly_ad_click_trend", lambda o, c: ad_streams.click_trend(
         _messages(spark, folder), o, c, True, runner.AVAILABLE_NOW))
     return sinks.read_latest(
@@ -73,12 +79,14 @@ def hourly_ad_click_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ad_counts_watermarked_stream(spark: SparkSession, folder: str, lateness: str = "1 hour") -> DataFrame:
+    """Running daily ad counts that drop clicks later than ``lateness``."""
     out = _run(spark, "ad_counts_watermarked", lambda o, c: ad_streams.watermarked_counts(
         _messages(spark, folder), o, c, lateness, runner.AVAILABLE_NOW))
     return sinks.read_latest(spark, out, _COUNTS)
 
 
 def batch_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of each 3-second arrival interval, never carried forward."""
     out = _run(spark, "batch_word_counts", lambda o, c: word_streams.batch_word_counts(
         _lines(spark, folder), o, c, 3, runner.AVAILABLE_NOW))
     return word_streams.read_batch_word_counts(spark, out)
@@ -89,30 +97,35 @@ def _window_schema() -> str:
 
 
 def windowed_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts over 4-second windows sliding every 2 seconds."""
     out = _run(spark, "windowed_word_counts", lambda o, c: word_streams.windowed_word_counts(
         _lines(spark, folder), o, c, 4, 2, runner.AVAILABLE_NOW))
     return sinks.read_latest(spark, out, _window_schema())
 
 
 def tumbling_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts over non-overlapping 4-second windows."""
     out = _run(spark, "tumbling_word_counts", lambda o, c: word_streams.windowed_word_counts(
         _lines(spark, folder), o, c, 4, None, runner.AVAILABLE_NOW))
     return sinks.read_latest(spark, out, _window_schema())
 
 
 def running_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts accumulated from the start of the line stream."""
     out = _run(spark, "running_word_counts", lambda o, c: word_streams.running_word_counts(
         _lines(spark, folder), o, c, runner.AVAILABLE_NOW))
     return sinks.read_latest(spark, out, "word string, count bigint")
 
 
 def socket_line_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every line of the feed with its arrival time, exactly once."""
     out = _run(spark, "landed_lines", lambda o, c: word_streams.land_lines(
         _lines(spark, folder), o, c, runner.AVAILABLE_NOW))
     return spark.read.parquet(out).select("value", "arrival_ts")
 
 
 def stream_console_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Print and keep the first ten lines of every micro-batch."""
     out = _run(spark, "line_preview", lambda o, c: word_streams.recorded_preview(
         _lines(spark, folder), o, c, 10, runner.AVAILABLE_NOW))
     return sinks.read_all(spark, out, "value string, arrival_ts timestamp")
