@@ -64,7 +64,7 @@ def number_within_groups(
     ``order`` must be a total order within a group.  Lineage is cut with
     ``checkpoint()``, so the session needs a checkpoint folder.
     """
-    from clickpulse.config import work_root
+    from clickpulse.config import bounded_broadcast, work_root
 
     spark = df.sparkSession
     work_root(spark)
@@ -87,12 +87,13 @@ def number_within_groups(
         "_first_row",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
-    # One row per (partition, group): bounded by partitions + groups, independent of the data size.
+    # One row per (partition, group): at most partitions + groups rows, independent of the row count;
+    # with very many groups the size check falls back to a shuffle join.
     # Group keys match null-safely, so a NULL group is numbered like any other.
     cond = [F.col("_pid") == F.col("_o_pid")] + [
         F.col(c).eqNullSafe(F.col(f"_o_{i}")) for i, c in enumerate(group_cols)
     ]
-    numbered = ordered.join(F.broadcast(offsets), cond, "inner")
+    numbered = ordered.join(bounded_broadcast(offsets), cond, "inner")
     return numbered.withColumn(
         rank_col, (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).cast("int")
     ).drop("_pid", "_row", "_first_row", "_offset", "_o_pid", *[f"_o_{i}" for i in range(len(group_cols))])
