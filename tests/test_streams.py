@@ -205,3 +205,18 @@ def test_line_feed_reads_every_line_once_across_ranges_and_restarts(spark, tmp_p
     ingest()
     got = sorted(r.value for r in spark.read.parquet(out).collect())
     assert got == sorted(["alpha", "", "beta gamma", "δέλτα", "last line without newline\r", "x", "y"])
+
+
+def test_running_counts_on_the_rocksdb_state_store(spark, tmp_path):
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    key = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        write_messages(src, "b1", BATCH_1)
+        run(ad_streams.running_ad_counts(replay(spark, src), out, ck, runner.AVAILABLE_NOW))
+        write_messages(src, "b2", BATCH_2)
+        run(ad_streams.running_ad_counts(replay(spark, src), out, ck, runner.AVAILABLE_NOW))
+    finally:
+        spark.conf.unset(key)
+    got = sorted((r.day, r.ad_id, r.click_count) for r in sinks.read_latest(spark, out).collect())
+    assert got == WANT_COUNTS
