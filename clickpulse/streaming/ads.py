@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickpulse.functions.times import instant_from_millis, ten_second_label, utc_day_text
+from clickpulse.functions.times import instant_from_millis, ten_second_label, utc_day_of, utc_day_text
 from clickpulse.operators import ads
 from clickpulse.sources import ad_topic
 from clickpulse.streaming import runner
@@ -60,7 +60,7 @@ def running_ad_counts(messages: DataFrame, out: str, checkpoint: str,
     """
     counts = ads.daily_ad_counts(ad_topic.ad_clicks(messages))
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        UpsertSink(out, DAY_KEYS, ["click_count"], combine="replace")
+        UpsertSink(out, DAY_KEYS, ["click_count"], combine="replace", partition=F.col("day"))
     )
     return runner.start(writer, checkpoint, trigger)
 
@@ -76,6 +76,7 @@ def daily_counts_upsert(messages: DataFrame, out: str, checkpoint: str,
     sink = UpsertSink(
         out, DAY_KEYS, ["click_count"], combine="add",
         prepare=lambda b: b.groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("click_count")),
+        partition=F.col("day"),
     )
     return runner.start(clicks.writeStream.foreachBatch(sink), checkpoint, trigger)
 
@@ -102,6 +103,7 @@ def click_trend(messages: DataFrame, out: str, checkpoint: str, hourly: bool = F
     sink = UpsertSink(
         out, ["window_start", "window_end", "ad_id", "bucket"], ["click_count"], combine="replace",
         prepare=lambda b: ads.slots_to_windows(b, length_ms, slot_ms, bucket),
+        partition=utc_day_of(F.col("window_start")),
     )
     return runner.start(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
 
@@ -123,5 +125,6 @@ def watermarked_counts(messages: DataFrame, out: str, checkpoint: str, lateness:
         out, DAY_KEYS, ["click_count"], combine="replace",
         prepare=lambda b: b.select(utc_day_text(F.unix_millis("window.start")).alias("day"), "area", "city",
                                    "ad_id", "click_count"),
+        partition=F.col("day"),
     )
     return runner.start(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)

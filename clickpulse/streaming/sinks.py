@@ -1,12 +1,18 @@
 """Idempotent ``foreachBatch`` sinks for keyed results.
 
-Each micro-batch writes one complete snapshot folder ``<root>/batch_id=<n>``.
-A folder counts once its ``_SUCCESS`` marker exists, and a replayed batch (after
-a failure between the sink write and the checkpoint commit) finds its folder
-committed and leaves it alone, so replays never change the table.  Readers
-take the newest committed snapshot.
-
-``UpsertSink`` merges each batch into the previous snapshot by key: with
+``SnapshotSink`` writes each micro-batch's frame as one complete snapshot folder
+``<root>/batch_id=<n>``, for results that are whole in every batch (a
+complete-mode ranking, a preview).  A folder counts once its ``_SUCCESS`` marker
+exists, and a replayed batch (after a failure between the sink write and the
+checkpoint commit) finds its folder committed and leaves it alone.
+
+``UpsertSink`` keeps a keyed table split into partitions by a column such as
+the day.  A batch merges its rows into the partitions it touches only, writing
+each as a new version ``<root>/part=<p>/batch_id=<n>``; partitions it does not
+touch are neither read nor copied.  After the write, an empty commit marker
+``<root>/_commits/<n>`` is created; readers use, per partition, the newest
+version whose batch has a marker, and a replayed batch rewrites the same
+versions (dynamic partition overwrite) or, once marked, is skipped.  With
 ``combine="add"`` batch values are added to the stored ones, with
 ``combine="replace"`` batch rows (running values from a stateful aggregate in
 update mode) replace the stored rows of the same key.  The merge is a union and
@@ -17,10 +23,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _PREFIX = "batch_id="
+_PART = "part="
+_COMMITS = "_commits"
+_NO_PART = "none"
 
 
 def _fs(spark: SparkSession, root: str):
@@ -29,11 +38,26 @@ def _fs(spark: SparkSession, root: str):
     return jvm, path, path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def _children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``folder`` starting with ``prefix`` (empty when absent)."""
+    _, path, fs = _fs(spark, folder)
+    if not fs.exists(path):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith(prefix)]
+
+
+def _is_versioned(spark: SparkSession, root: str) -> bool:
+    _, path, fs = _fs(spark, root)
+    return fs.exists(spark._jvm.org.apache.hadoop.fs.Path(path, _COMMITS))
+
+
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the committed snapshot folders under ``root``, ascending."""
+    """Ids of the committed batches of the sink under ``root``, ascending."""
     jvm, path, fs = _fs(spark, root)
     if not fs.exists(path):
         return []
+    if _is_versioned(spark, root):
+        return sorted(int(n) for n in _children(spark, f"{root}/{_COMMITS}", ""))
     ids = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
@@ -46,18 +70,37 @@ def snapshot_path(root: str, batch_id: int) -> str:
     return f"{root}/{_PREFIX}{batch_id}"
 
 
+def _latest_versions(spark: SparkSession, root: str, committed: set[int], parts=None) -> list[str]:
+    """Paths of the newest committed version of each partition (of ``parts`` when given)."""
+    names = [f"{_PART}{p}" for p in parts] if parts is not None else _children(spark, root, _PART)
+    paths = []
+    for name in names:
+        versions = [int(v[len(_PREFIX):]) for v in _children(spark, f"{root}/{name}", _PREFIX)]
+        versions = [v for v in versions if v in committed]
+        if versions:
+            paths.append(f"{root}/{name}/{_PREFIX}{max(versions)}")
+    return paths
+
+
 def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """The newest committed snapshot under ``root`` (empty with ``schema`` when none exists)."""
+    """The current table under ``root``: the newest committed snapshot, or for a
+    partitioned upsert table the newest committed version of every partition.
+    Empty with ``schema`` when nothing is committed yet."""
     ids = committed_batches(spark, root)
-    if not ids:
+    paths = []
+    if ids and _is_versioned(spark, root):
+        paths = _latest_versions(spark, root, set(ids))
+    elif ids:
+        paths = [snapshot_path(root, ids[-1])]
+    if not paths:
         if schema is None:
-            raise FileNotFoundError(f"no committed snapshot under {root}")
+            raise FileNotFoundError(f"nothing committed under {root}")
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(snapshot_path(root, ids[-1]))
+    return spark.read.parquet(*paths)
 
 
 def read_all(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """The union of every committed batch folder under ``root``."""
+    """The union of every committed snapshot folder under ``root``."""
     ids = committed_batches(spark, root)
     if not ids:
         if schema is None:
@@ -102,10 +145,15 @@ class SnapshotSink:
 
 
 class UpsertSink:
-    """Merges each batch into the previous snapshot by ``keys`` (see module doc)."""
+    """Merges each batch into the touched partitions of a keyed table (see module doc).
+
+    ``partition`` gives the column expression that splits the table, computed
+    from the key columns (for example the ``day`` key); without it the table is
+    one partition and every batch rewrites it whole.
+    """
 
     def __init__(self, root: str, keys: Sequence[str], values: Sequence[str], combine: str = "add",
-                 prepare=None):
+                 prepare=None, partition: Column | None = None):
         if combine not in ("add", "replace"):
             raise ValueError("combine must be 'add' or 'replace'")
         self.root = root
@@ -113,31 +161,51 @@ class UpsertSink:
         self.values = list(values)
         self.combine = combine
         self.prepare = prepare
+        self.partition = partition
         self.log = _CommitLog(root)
 
+    def _part(self) -> Column:
+        expr = self.partition if self.partition is not None else F.lit(_NO_PART)
+        return F.coalesce(expr.cast("string"), F.lit(_NO_PART))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         done = self.log.ids(spark)
         if batch_id in done:
             return
         rows = self.prepare(batch) if self.prepare else batch
-        rows = rows.select(*self.keys, *self.values)
-        earlier = [i for i in done if i < batch_id]
-        if earlier:
-            previous = spark.read.parquet(snapshot_path(self.root, earlier[-1])).select(*self.keys, *self.values)
-            merged = self._merge(previous, rows)
-        else:
-            merged = self._merge(None, rows)
-        merged.write.mode("overwrite").parquet(snapshot_path(self.root, batch_id))
+        rows = rows.select(*self.keys, *self.values).withColumn("part", self._part())
+        # The partitions a batch touches: a handful of days for a time-keyed table.
+        touched = [r[0] for r in rows.select("part").distinct().collect()]
+        earlier = {i for i in done if i < batch_id}
+        previous_paths = _latest_versions(spark, self.root, earlier, touched)
+        previous = None
+        if previous_paths:
+            previous = spark.read.parquet(*previous_paths).select(*self.keys, *self.values).withColumn(
+                "part", self._part()
+            )
+        merged = self._merge(previous, rows).withColumn("batch_id", F.lit(batch_id))
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("part", "batch_id")
+            .parquet(self.root)
+        )
+        self._mark(spark, batch_id)
         self.log.add(batch_id)
 
+    def _mark(self, spark: SparkSession, batch_id: int) -> None:
+        jvm, _, fs = _fs(spark, self.root)
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{_COMMITS}/{batch_id}"), True).close()
+
     def _merge(self, previous: DataFrame | None, rows: DataFrame) -> DataFrame:
+        keys = [*self.keys, "part"]
         if self.combine == "add":
             both = rows if previous is None else previous.unionByName(rows)
-            return both.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])
+            return both.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in self.values])
         if previous is None:
-            # Update-mode output holds each key once, so a first snapshot needs no merge.
+            # Update-mode output holds each key once, so a first version needs no merge.
             return rows
         tagged = previous.withColumn("_newer", F.lit(0)).unionByName(rows.withColumn("_newer", F.lit(1)))
         latest = F.max_by(F.struct(*self.values), F.col("_newer"))
-        return tagged.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*")
+        return tagged.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")

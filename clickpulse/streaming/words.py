@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickpulse.functions.times import utc_day_of
 from clickpulse.operators import words
 from clickpulse.streaming import runner
 from clickpulse.streaming.sinks import SnapshotSink, UpsertSink
 
 
+WORD_BUCKETS = 16
+
+
 def batch_word_counts(lines: DataFrame, out: str, checkpoint: str, interval_s: int = 3,
                       trigger: dict | None = None) -> StreamingQuery:
     """Word counts of each ``interval_s`` arrival interval, never carried forward.
@@ -53,7 +57,8 @@ def windowed_word_counts(lines: DataFrame, out: str, checkpoint: str, length_s:
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        UpsertSink(out, ["window_start", "window_end", "word"], ["count"], combine="replace")
+        UpsertSink(out, ["window_start", "window_end", "word"], ["count"], combine="replace",
+                   partition=utc_day_of(F.col("window_start")))
     )
     return runner.start(writer, checkpoint, trigger)
 
@@ -62,8 +67,10 @@ def running_word_counts(lines: DataFrame, out: str, checkpoint: str,
                         trigger: dict = runner.every(3)) -> StreamingQuery:
     """Word counts accumulated from the start of the stream in checkpointed state."""
     counts = words.word_count(lines)
+    # Words have no time; a hash bucket splits the table so each version stays small.
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        UpsertSink(out, ["word"], ["count"], combine="replace")
+        UpsertSink(out, ["word"], ["count"], combine="replace",
+                   partition=F.pmod(F.hash("word"), F.lit(WORD_BUCKETS)))
     )
     return runner.start(writer, checkpoint, trigger)
 

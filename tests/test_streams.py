@@ -220,3 +220,37 @@ def test_running_counts_on_the_rocksdb_state_store(spark, tmp_path):
         spark.conf.unset(key)
     got = sorted((r.day, r.ad_id, r.click_count) for r in sinks.read_latest(spark, out).collect())
     assert got == WANT_COUNTS
+
+
+def test_upsert_rewrites_only_touched_partitions_and_survives_a_crash(spark, tmp_path):
+    import pytest
+    from pyspark.sql import functions as F
+
+    out = str(tmp_path / "table")
+    schema = "day string, ad_id string, click_count bigint"
+
+    def sink():
+        return sinks.UpsertSink(out, ["day", "ad_id"], ["click_count"], combine="add", partition=F.col("day"))
+
+    sink()(spark.createDataFrame([("d1", "1", 2), ("d1", "2", 1)], schema), 0)
+    sink()(spark.createDataFrame([("d2", "1", 5)], schema), 1)
+    assert sorted(os.listdir(os.path.join(out, "part=d1"))) == ["batch_id=0"]
+
+    # A crash after the write and before the commit marker: readers ignore the unmarked version.
+    crashing = sink()
+
+    def crash(spark_, batch_id):
+        raise RuntimeError("simulated crash")
+
+    crashing._mark = crash
+    with pytest.raises(RuntimeError):
+        crashing(spark.createDataFrame([("d1", "1", 10)], schema), 2)
+    before = sorted(tuple(r) for r in sinks.read_latest(spark, out).collect())
+    assert before == [("d1", "1", 2), ("d1", "2", 1), ("d2", "1", 5)]
+
+    # The replay of batch 2 rewrites the same version and commits it; a second replay changes nothing.
+    sink()(spark.createDataFrame([("d1", "1", 10)], schema), 2)
+    sink()(spark.createDataFrame([("d1", "1", 10)], schema), 2)
+    after = sorted(tuple(r) for r in sinks.read_latest(spark, out).collect())
+    assert after == [("d1", "1", 12), ("d1", "2", 1), ("d2", "1", 5)]
+    assert sorted(os.listdir(os.path.join(out, "part=d2"))) == ["batch_id=1"]
