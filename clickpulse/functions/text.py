@@ -65,7 +65,7 @@ def id_list(c: Column | str) -> Column:
 
 
 def sql_split(expr: str, sep: str) -> str:
-    """The same splitting rule as SQL text for DuckDB, used by the reference queries."""
+    """The same splitting rule as SQL text for DuckDB, used by the equivalent SQL of the queries."""
     return (
         f"(CASE WHEN {expr} = '' THEN [''] WHEN rtrim({expr}, '{sep}') = '' THEN []::VARCHAR[] "
         f"ELSE string_split(rtrim({expr}, '{sep}'), '{sep}') END)"

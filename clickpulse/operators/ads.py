@@ -161,7 +161,7 @@ def windowed_ad_reach(clicks: DataFrame, length_s: int = 3600, slide_s: int = 60
         F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias("distinct_users")
     )
 
-# Reference SQL (DuckDB, over ``ad_log_lines`` and ``ad_stream``) ----------------------------------
+# Equivalent SQL (DuckDB, over ``ad_log_lines`` and ``ad_stream``) ----------------------------------
 
 def _ad_log_sql() -> str:
     from clickpulse.functions.text import sql_split

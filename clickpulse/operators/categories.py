@@ -134,7 +134,7 @@ def clicks_in_top_categories(actions: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the raw ``user_actions`` table) --------------------------------------
+# Equivalent SQL (DuckDB, over the raw ``user_actions`` table) --------------------------------------
 
 def _events_sql(keep: str) -> str:
     from clickpulse.functions.text import sql_split

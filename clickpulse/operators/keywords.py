@@ -32,7 +32,7 @@ def total_ordered_items(actions: DataFrame) -> DataFrame:
     return actions.agg(F.coalesce(F.sum(sizes), F.lit(0)).cast("bigint").alias("total_items"))
 
 
-# Reference SQL (DuckDB, over the raw ``user_actions`` table) --------------------------------------
+# Equivalent SQL (DuckDB, over the raw ``user_actions`` table) --------------------------------------
 
 KEYWORD_FREQUENCY_SQL = """
 SELECT search_keyword, count(*)::BIGINT AS search_count FROM user_actions

@@ -184,7 +184,7 @@ def session_page_paths(
         ).alias("pages")
     )
 
-# Reference SQL (DuckDB, over the raw ``user_actions`` table) --------------------------------------
+# Equivalent SQL (DuckDB, over the raw ``user_actions`` table) --------------------------------------
 
 _STEPS_SQL = """
 steps AS (

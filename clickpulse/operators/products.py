@@ -156,7 +156,7 @@ def top_products_by_area_sql(
     bounded_broadcast(products).createOrReplaceTempView(names["products"])
     return spark.sql(_AREA_RANKING_SQL.format(other=OTHER_LABEL, n=int(n), **names))
 
-# Reference SQL (DuckDB, over ``user_actions``, ``city_info`` and ``product_info``) ---------------
+# Equivalent SQL (DuckDB, over ``user_actions``, ``city_info`` and ``product_info``) ---------------
 
 def _remark_sql(cities: str, total: str) -> str:
     return f"""array_to_string(

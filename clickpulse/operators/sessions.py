@@ -96,7 +96,7 @@ def daily_activity(actions: DataFrame) -> DataFrame:
         F.count_if(kw.isNotNull() & (kw != "null")).alias("searches"),
     )
 
-# Reference SQL (DuckDB, over the raw ``user_actions`` table) --------------------------------------
+# Equivalent SQL (DuckDB, over the raw ``user_actions`` table) --------------------------------------
 
 def _ranked_sessions_sql(top_filter: str, limit_filter: str) -> str:
     from clickpulse.operators.categories import _KIND_COUNTS, _events_sql

@@ -77,7 +77,7 @@ def windowed_word_count(lines: DataFrame, length_s: int = 4, slide_s: int | None
     return spread.groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
 
 
-# Reference SQL (DuckDB, over ``socket_lines``) ----------------------------------------------------
+# Equivalent SQL (DuckDB, over ``socket_lines``) ----------------------------------------------------
 
 def _tokens_sql() -> str:
     from clickpulse.functions.text import sql_split

@@ -122,7 +122,7 @@ def quality_report(lines: DataFrame, column: str = "value") -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over ``action_lines``) ----------------------------------------------------
+# Equivalent SQL (DuckDB, over ``action_lines``) ----------------------------------------------------
 
 def _lines_sql() -> str:
     from clickpulse.functions.text import sql_is_long, sql_split

@@ -54,7 +54,7 @@ def valid_ad_clicks(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == landing.VALID).select(*AD_LOG_COLUMNS)
 
 
-# Reference SQL (DuckDB, over ``ad_log_lines``) ----------------------------------------------------
+# Equivalent SQL (DuckDB, over ``ad_log_lines``) ----------------------------------------------------
 
 def _ingest_sql() -> str:
     from clickpulse.functions.text import sql_is_long, sql_split

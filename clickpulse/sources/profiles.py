@@ -97,7 +97,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType = PROFI
     return parse_json_lines(spark.read.text(path), schema)
 
 
-# Reference SQL (DuckDB, over ``profile_json``) ----------------------------------------------------
+# Equivalent SQL (DuckDB, over ``profile_json``) ----------------------------------------------------
 
 _PROFILES_SQL = """
 objects AS (

@@ -1,6 +1,6 @@
 """Every batch job against an independent DuckDB formulation of the same question.
 
-The reference SQL constants live beside each operator; here both engines run
+The equivalent SQL constants live beside each operator; here both engines run
 over the same Parquet tables and must return the same multiset of rows.
 """
 
@@ -71,10 +71,10 @@ def dataset(request):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, dataset, name):
+def test_matches_equivalent_sql(spark, dataset, name):
     folder, con = dataset
     job, sql = CASES[name]
     got = spark_rows(job(spark, folder))
     want = duck_rows(con, sql)
-    assert len(got) == len(want), f"{name}: {len(got)} rows, reference {len(want)}"
+    assert len(got) == len(want), f"{name}: {len(got)} rows, SQL {len(want)}"
     assert got == want
