@@ -45,7 +45,7 @@ def daily_top_ads_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Live top three ads per day, area and city, re-ranked after every batch."""
     out = _run(spark, "daily_top_ads", lambda o, c: ad_streams.daily_top_ads(
         _messages(spark, folder), o, c, 3, runner.AVAILABLE_NOW))
-    return sinks.read_latest(spark, out, f"{_COUNTS}, rank int")
+    return sinks.read_latest(spark, f"{out}/ranking", f"{_COUNTS}, rank int")
 
 
 def running_ad_counts_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from clickpulse.functions.times import instant_from_millis, ten_second_label, ut
 from clickpulse.operators import ads
 from clickpulse.sources import ad_topic
 from clickpulse.streaming import runner
-from clickpulse.streaming.sinks import SnapshotSink, UpsertSink
+from clickpulse.streaming.sinks import UpsertSink
 
 DAY_KEYS = ["day", "area", "city", "ad_id"]
 LANDED_CLICK_COLUMNS = ["kafka_partition", "kafka_offset", "ts_ms", "event_time", "area", "city", "user_id", "ad_id"]
@@ -41,14 +41,19 @@ def daily_top_ads(messages: DataFrame, out: str, checkpoint: str, n: int = 3,
                   trigger: dict = runner.every(3)) -> StreamingQuery:
     """Running clicks per (day, area, city, ad) in checkpointed state, re-ranked every batch.
 
-    Complete mode hands every batch all counts so far, and each batch writes the
-    full top-``n`` ranking as its snapshot.  The state holds one row per key.
+    Update mode hands each batch only the keys it changed, with their running
+    totals.  The counts are upserted by day under ``<out>/counts`` and the top
+    ``n`` ranking of every touched day is recomputed from the stored counts and
+    written under ``<out>/ranking``; days a batch does not touch keep their
+    ranking, which cannot have changed.  Read the ranking with
+    ``sinks.read_latest(spark, f"{out}/ranking")``.
     """
     counts = ads.daily_ad_counts(ad_topic.ad_clicks(messages))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(
-        SnapshotSink(out, transform=lambda b: ads.rank_daily_ads(b, n))
+    sink = UpsertSink(
+        f"{out}/counts", DAY_KEYS, ["click_count"], combine="replace", partition=F.col("day"),
+        derived=(f"{out}/ranking", lambda stored: ads.rank_daily_ads(stored, n)),
     )
-    return runner.start(writer, checkpoint, trigger)
+    return runner.start(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
 
 
 def running_ad_counts(messages: DataFrame, out: str, checkpoint: str,

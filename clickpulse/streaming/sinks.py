@@ -1,8 +1,8 @@
 """Idempotent ``foreachBatch`` sinks for keyed results.
 
 ``SnapshotSink`` writes each micro-batch's frame as one complete snapshot folder
-``<root>/batch_id=<n>``, for results that are whole in every batch (a
-complete-mode ranking, a preview).  A folder counts once its ``_SUCCESS`` marker
+``<root>/batch_id=<n>``, for results that are whole in every batch (a preview,
+per-batch counts).  A folder counts once its ``_SUCCESS`` marker
 exists, and a replayed batch (after a failure between the sink write and the
 checkpoint commit) finds its folder committed and leaves it alone.
 
@@ -109,6 +109,22 @@ def read_all(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return spark.read.parquet(*[snapshot_path(root, i) for i in ids])
 
 
+def _write_versions(df: DataFrame, root: str) -> None:
+    """Write ``df`` (with ``part`` and ``batch_id`` columns) as partition versions under ``root``."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("part", "batch_id")
+        .parquet(root)
+    )
+
+
+def _mark(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Create the empty commit marker of ``batch_id`` under ``root``."""
+    jvm, _, fs = _fs(spark, root)
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{root}/{_COMMITS}/{batch_id}"), True).close()
+
+
 class _CommitLog:
     """Committed batch ids of one sink: listed once when the query (re)starts, then tracked."""
 
@@ -150,10 +166,16 @@ class UpsertSink:
     ``partition`` gives the column expression that splits the table, computed
     from the key columns (for example the ``day`` key); without it the table is
     one partition and every batch rewrites it whole.
+
+    ``derived=(root, transform)`` keeps a second table computed partition by
+    partition from the merged rows (for example a ranking per day): for every
+    touched partition, ``transform`` of its merged rows is written as a new
+    version under that root.  Its marker is written before the main one, so a
+    batch is either complete in both tables or replayed in both.
     """
 
     def __init__(self, root: str, keys: Sequence[str], values: Sequence[str], combine: str = "add",
-                 prepare=None, partition: Column | None = None):
+                 prepare=None, partition: Column | None = None, derived=None):
         if combine not in ("add", "replace"):
             raise ValueError("combine must be 'add' or 'replace'")
         self.root = root
@@ -162,6 +184,7 @@ class UpsertSink:
         self.combine = combine
         self.prepare = prepare
         self.partition = partition
+        self.derived = derived
         self.log = _CommitLog(root)
 
     def _part(self) -> Column:
@@ -185,18 +208,20 @@ class UpsertSink:
                 "part", self._part()
             )
         merged = self._merge(previous, rows).withColumn("batch_id", F.lit(batch_id))
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("part", "batch_id")
-            .parquet(self.root)
-        )
+        _write_versions(merged, self.root)
+        if self.derived is not None:
+            derived_root, transform = self.derived
+            # Read back the versions just written, so the derived table sees exactly the stored rows.
+            written = [f"{self.root}/{_PART}{p}/{_PREFIX}{batch_id}" for p in touched]
+            stored = spark.read.parquet(*written).withColumn("part", self._part())
+            out = transform(stored.drop("part")).withColumn("part", self._part())
+            _write_versions(out.withColumn("batch_id", F.lit(batch_id)), derived_root)
+            _mark(spark, derived_root, batch_id)
         self._mark(spark, batch_id)
         self.log.add(batch_id)
 
     def _mark(self, spark: SparkSession, batch_id: int) -> None:
-        jvm, _, fs = _fs(spark, self.root)
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{_COMMITS}/{batch_id}"), True).close()
+        _mark(spark, self.root, batch_id)
 
     def _merge(self, previous: DataFrame | None, rows: DataFrame) -> DataFrame:
         keys = [*self.keys, "part"]

@@ -65,11 +65,12 @@ def test_daily_top_ads_resume_and_rerank(spark, tmp_path):
     src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     write_messages(src, "b1", BATCH_1)
     run(ad_streams.daily_top_ads(replay(spark, src), out, ck, 3, runner.AVAILABLE_NOW))
-    first = sorted((r.day, r.ad_id, r.click_count, r.rank) for r in sinks.read_latest(spark, out).collect())
+    ranking = out + "/ranking"
+    first = sorted((r.day, r.ad_id, r.click_count, r.rank) for r in sinks.read_latest(spark, ranking).collect())
     assert first == [("2024-03-01", "1", 2, 1), ("2024-03-01", "2", 1, 2), ("2024-03-01", "3", 1, 3)]
     write_messages(src, "b2", BATCH_2)
     run(ad_streams.daily_top_ads(replay(spark, src), out, ck, 3, runner.AVAILABLE_NOW))
-    after = sorted((r.day, r.ad_id, r.click_count, r.rank) for r in sinks.read_latest(spark, out).collect())
+    after = sorted((r.day, r.ad_id, r.click_count, r.rank) for r in sinks.read_latest(spark, ranking).collect())
     assert after == [("2024-03-01", "1", 2, 1), ("2024-03-01", "2", 1, 3), ("2024-03-01", "4", 2, 2),
                      ("2024-03-02", "1", 1, 1)]
 
