@@ -11,7 +11,7 @@ import os
 import pytest
 
 from clickpulse.operators import ads, categories, keywords, pages, products, sessions, words
-from clickpulse.plans import batch
+from clickpulse.plans import batch, streams
 from clickpulse.sources import action_log, ad_log, profiles
 
 from .conftest import data_root, duck_rows, duck_views, spark_rows
@@ -58,6 +58,17 @@ CASES = {
     "mean_profile_age": (batch.mean_profile_age, profiles.MEAN_PROFILE_AGE_SQL),
     "sql_mean_age_function": (batch.sql_mean_age_function, profiles.MEAN_PROFILE_AGE_SQL),
     "word_count": (batch.word_count, words.WORD_COUNT_SQL),
+    "stream_ingest_ad_clicks": (streams.stream_ingest_ad_clicks, ads.LANDED_AD_CLICKS_SQL),
+    "daily_top_ads_stream": (streams.daily_top_ads_stream, ads.DAILY_TOP_ADS_SQL),
+    "running_ad_counts_stream": (streams.running_ad_counts_stream, ads.DAILY_AD_COUNTS_SQL),
+    "daily_ad_counts_upsert": (streams.daily_ad_counts_upsert, ads.DAILY_AD_COUNTS_SQL),
+    "ad_click_trend_stream": (streams.ad_click_trend_stream, ads.AD_CLICK_TREND_SQL),
+    "hourly_ad_click_trend_stream": (streams.hourly_ad_click_trend_stream, ads.HOURLY_AD_CLICK_TREND_SQL),
+    "batch_word_count_stream": (streams.batch_word_count_stream, words.BATCH_WORD_COUNT_SQL),
+    "windowed_word_count_stream": (streams.windowed_word_count_stream, words.WINDOWED_WORD_COUNT_SQL),
+    "tumbling_word_count_stream": (streams.tumbling_word_count_stream, words.TUMBLING_WORD_COUNT_SQL),
+    "running_word_count_stream": (streams.running_word_count_stream, words.WORD_COUNT_SQL),
+    "text_roundtrip": (batch.text_roundtrip, words.TEXT_ROUNDTRIP_SQL),
     "tokenize_lines": (batch.tokenize_lines, words.TOKENIZE_LINES_SQL),
 }
 
