@@ -161,6 +161,29 @@ def windowed_ad_reach(clicks: DataFrame, length_s: int = 3600, slide_s: int = 60
         F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias("distinct_users")
     )
 
+
+def topic_delivery_report(parsed_messages: DataFrame, late_after_s: int = 60) -> DataFrame:
+    """Delivery health per topic partition, from ``sources.ad_topic.parse_messages`` output.
+
+    Columns: ``messages`` delivered, ``distinct_offsets``, ``repeated_deliveries``
+    (messages beyond one per offset), ``malformed`` messages, ``late_clicks``
+    (valid clicks arriving more than ``late_after_s`` seconds after their event
+    time) and ``max_lateness_seconds``.  One partial aggregate per partition key.
+    """
+    valid = F.col("status") == "valid"
+    lateness = (F.unix_micros("kafka_timestamp") - F.col("ts_ms") * F.lit(1000)) / F.lit(1_000_000)
+    return parsed_messages.groupBy("kafka_partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("kafka_offset").alias("distinct_offsets"),
+        F.count_if(~valid).alias("malformed"),
+        F.count_if(valid & (lateness > late_after_s)).alias("late_clicks"),
+        F.max(F.when(valid, lateness)).alias("max_lateness_seconds"),
+    ).select(
+        "kafka_partition", "messages", "distinct_offsets",
+        (F.col("messages") - F.col("distinct_offsets")).alias("repeated_deliveries"),
+        "malformed", "late_clicks", "max_lateness_seconds",
+    )
+
 # Equivalent SQL (DuckDB, over ``ad_log_lines`` and ``ad_stream``) ----------------------------------
 
 def _ad_log_sql() -> str:
@@ -268,3 +291,20 @@ WITH {_topic_clicks_sql()}
 SELECT kafka_partition, kafka_offset, ts_ms, epoch_ms(ts_ms) AS event_time, area, city, user_id, ad_id
 FROM clicks
 """
+
+TOPIC_DELIVERY_REPORT_SQL = f"""
+WITH {_topic_clicks_sql()},
+all_msgs AS (SELECT kafka_partition, kafka_offset FROM ad_stream),
+per_partition AS (
+    SELECT kafka_partition, count(*)::BIGINT AS messages, count(DISTINCT kafka_offset)::BIGINT AS distinct_offsets
+    FROM all_msgs GROUP BY kafka_partition),
+valid AS (
+    SELECT kafka_partition, count(*) AS n_valid,
+        count(*) FILTER (WHERE (epoch_us(kafka_timestamp) - ts_ms * 1000) / 1e6 > 60)::BIGINT AS late_clicks,
+        max((epoch_us(kafka_timestamp) - ts_ms * 1000) / 1e6)::DOUBLE AS max_lateness_seconds
+    FROM clicks GROUP BY kafka_partition)
+SELECT p.kafka_partition, p.messages, p.distinct_offsets, p.messages - p.distinct_offsets AS repeated_deliveries,
+    (p.messages - coalesce(v.n_valid, 0))::BIGINT AS malformed, coalesce(v.late_clicks, 0)::BIGINT AS late_clicks,
+    v.max_lateness_seconds
+FROM per_partition p LEFT JOIN valid v ON p.kafka_partition IS NOT DISTINCT FROM v.kafka_partition
+"""

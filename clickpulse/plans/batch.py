@@ -246,6 +246,11 @@ def windowed_ad_reach(spark: SparkSession, folder: str) -> DataFrame:
     return ads.windowed_ad_reach(_clicks(spark, folder), 3600, 60)
 
 
+def topic_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: deliveries, repeats, malformed messages and late clicks."""
+    return ads.topic_delivery_report(ad_topic.parse_messages(read_table(spark, folder, "ad_stream")))
+
+
 def kafka_publish_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """The messages a publish writes: each valid click as an unkeyed comma-separated value."""
     return ad_topic.click_messages(_clicks(spark, folder))

@@ -30,6 +30,7 @@ CASES = {
     "session_category_clicks": (batch.session_category_clicks, sessions.SESSION_CATEGORY_CLICKS_SQL),
     "hot_sessions": (batch.hot_sessions, sessions.HOT_SESSIONS_SQL),
     "daily_activity": (batch.daily_activity, sessions.DAILY_ACTIVITY_SQL),
+    "topic_delivery_report": (batch.topic_delivery_report, ads.TOPIC_DELIVERY_REPORT_SQL),
     "page_visits": (batch.page_visits, pages.PAGE_VISITS_SQL),
     "page_transitions": (batch.page_transitions, pages.PAGE_TRANSITIONS_SQL),
     "page_transition_matrix": (batch.page_transition_matrix, pages.PAGE_TRANSITION_MATRIX_SQL),
