@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -197,7 +198,19 @@ class UpsertSink:
         if batch_id in done:
             return
         rows = self.prepare(batch) if self.prepare else batch
-        rows = rows.select(*self.keys, *self.values).withColumn("part", self._part())
+        # Kept for the call: the batch is used twice (touched partitions, then the merge), and
+        # each use would otherwise re-run the micro-batch's plan.
+        rows = rows.select(*self.keys, *self.values).withColumn("part", self._part()).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        try:
+            self._upsert(spark, rows, batch_id, done)
+        finally:
+            rows.unpersist()
+        self._mark(spark, batch_id)
+        self.log.add(batch_id)
+
+    def _upsert(self, spark: SparkSession, rows: DataFrame, batch_id: int, done: list[int]) -> None:
         # The partitions a batch touches: a handful of days for a time-keyed table.
         touched = [r[0] for r in rows.select("part").distinct().collect()]
         earlier = {i for i in done if i < batch_id}
@@ -213,12 +226,10 @@ class UpsertSink:
             derived_root, transform = self.derived
             # Read back the versions just written, so the derived table sees exactly the stored rows.
             written = [f"{self.root}/{_PART}{p}/{_PREFIX}{batch_id}" for p in touched]
-            stored = spark.read.parquet(*written).withColumn("part", self._part())
-            out = transform(stored.drop("part")).withColumn("part", self._part())
+            stored = spark.read.parquet(*written)
+            out = transform(stored).withColumn("part", self._part())
             _write_versions(out.withColumn("batch_id", F.lit(batch_id)), derived_root)
             _mark(spark, derived_root, batch_id)
-        self._mark(spark, batch_id)
-        self.log.add(batch_id)
 
     def _mark(self, spark: SparkSession, batch_id: int) -> None:
         _mark(spark, self.root, batch_id)
