@@ -88,18 +88,12 @@ def top_categories_per_day(actions: DataFrame, n: int = 10) -> DataFrame:
 def top_categories_by_area(actions: DataFrame, cities: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` leading categories of each area; actions without a known city drop.
 
-    The city dimension is joined after aggregating per city, so the join sees one
-    row per (city, category) instead of one per action.
+    The city dimension is a map-side broadcast lookup on the expanded events,
+    so counting by (area, category) takes a single shuffle of partial counts.
     """
-    per_city = _count_kinds(category_action_events(actions, keep=("city_id",)),
-                            ["city_id", "category_id"])
+    events = category_action_events(actions, keep=("city_id",))
     areas = bounded_broadcast(cities.select("city_id", "area"))
-    counts = (
-        per_city.join(areas, "city_id", "inner")
-        .groupBy("area", "category_id")
-        .agg(F.sum("click_count").alias("click_count"), F.sum("order_count").alias("order_count"),
-             F.sum("pay_count").alias("pay_count"))
-    )
+    counts = _count_kinds(events.join(areas, "city_id", "inner"), ["area", "category_id"])
     return top_per_group(counts, ["area"], _rank_order(), n).select(
         "area", "category_id", "click_count", "order_count", "pay_count",
         F.col("rank").cast("int").alias("rank"),
