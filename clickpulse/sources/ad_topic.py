@@ -24,17 +24,20 @@ CLICK_COLUMNS = ["ts_ms", "event_time", "area", "city", "user_id", "ad_id"]
 TOPIC_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_timestamp"]
 
 
+def kafka_options(brokers: str, topic: str, starting_offsets: str = "earliest", **extra: str) -> dict[str, str]:
+    """Reader options for subscribing to ``topic`` on ``brokers``."""
+    return {
+        "kafka.bootstrap.servers": brokers,
+        "subscribe": topic,
+        "startingOffsets": starting_offsets,
+        **{k: str(v) for k, v in extra.items()},
+    }
+
+
 def kafka_source(spark: SparkSession, brokers: str, topic: str, starting_offsets: str = "earliest",
                  **options: str) -> DataFrame:
     """A live stream of the topic with the dump's column names (needs the Kafka connector)."""
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", brokers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-    )
-    for k, v in options.items():
-        reader = reader.option(k, v)
+    reader = spark.readStream.format("kafka").options(**kafka_options(brokers, topic, starting_offsets, **options))
     return reader.load().select(
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
@@ -101,14 +104,14 @@ def click_messages(clicks: DataFrame) -> DataFrame:
     )
 
 
+def publish_options(brokers: str, topic: str) -> dict[str, str]:
+    """Writer options for publishing to ``topic`` on ``brokers``."""
+    return {"kafka.bootstrap.servers": brokers, "topic": topic}
+
+
 def publish(messages: DataFrame, brokers: str, topic: str) -> None:
     """Write ``key``/``value`` messages to a Kafka topic (needs the Kafka connector)."""
-    (
-        messages.write.format("kafka")
-        .option("kafka.bootstrap.servers", brokers)
-        .option("topic", topic)
-        .save()
-    )
+    messages.write.format("kafka").options(**publish_options(brokers, topic)).save()
 
 
 def publish_stream(messages: DataFrame, brokers: str, topic: str, checkpoint: str,
@@ -116,8 +119,7 @@ def publish_stream(messages: DataFrame, brokers: str, topic: str, checkpoint: st
     """Continuously publish a message stream to a Kafka topic."""
     return (
         messages.writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", brokers)
-        .option("topic", topic)
+        .options(**publish_options(brokers, topic))
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=f"{trigger_seconds} seconds")
         .start()

@@ -25,6 +25,11 @@ def text_roundtrip(lines: DataFrame, path: str, column: str = "value") -> DataFr
     return read_lines(lines.sparkSession, path)
 
 
+def socket_options(host: str, port: int) -> dict[str, str]:
+    """Reader options for a socket line feed that stamps each line with its arrival time."""
+    return {"host": host, "port": str(port), "includeTimestamp": "true"}
+
+
 def socket_source(spark: SparkSession, host: str, port: int) -> DataFrame:
     """A live text-line feed from a socket with each line's ``arrival_ts``.
 
@@ -33,9 +38,7 @@ def socket_source(spark: SparkSession, host: str, port: int) -> DataFrame:
     """
     return (
         spark.readStream.format("socket")
-        .option("host", host)
-        .option("port", port)
-        .option("includeTimestamp", True)
+        .options(**socket_options(host, port))
         .load()
         .select("value", F.col("timestamp").alias("arrival_ts"))
     )

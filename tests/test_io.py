@@ -68,3 +68,25 @@ def test_suggested_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "8"
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert "RocksDB" in big["spark.sql.streaming.stateStore.providerClass"]
+
+
+def test_connector_options():
+    from clickpulse.sources import ad_topic, text
+
+    assert ad_topic.kafka_options("b:9092", "ads", maxOffsetsPerTrigger=1000) == {
+        "kafka.bootstrap.servers": "b:9092", "subscribe": "ads", "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "1000",
+    }
+    assert ad_topic.publish_options("b:9092", "ads") == {"kafka.bootstrap.servers": "b:9092", "topic": "ads"}
+    assert text.socket_options("localhost", 9999) == {"host": "localhost", "port": "9999", "includeTimestamp": "true"}
+
+
+def test_publish_without_the_connector_fails_clearly(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from clickpulse.sources import ad_topic
+
+    messages = spark.createDataFrame([(None, "1,North,Alpha,1,1")], "key string, value string")
+    with pytest.raises(PySparkException, match="(?i)kafka"):
+        ad_topic.publish(messages, "localhost:9092", "ads")
