@@ -198,22 +198,32 @@ class UpsertSink:
         if batch_id in done:
             return
         rows = self.prepare(batch) if self.prepare else batch
-        # Kept for the call: the batch is used twice (touched partitions, then the merge), and
-        # each use would otherwise re-run the micro-batch's plan.
-        rows = rows.select(*self.keys, *self.values).withColumn("part", self._part()).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        try:
-            self._upsert(spark, rows, batch_id, done)
-        finally:
-            rows.unpersist()
+        rows = rows.select(*self.keys, *self.values).withColumn("part", self._part())
+        earlier = {i for i in done if i < batch_id}
+        if not earlier:
+            # Nothing stored yet: the batch alone is the table, written in a single pass.
+            _write_versions(self._merge(None, rows).withColumn("batch_id", F.lit(batch_id)), self.root)
+            touched = [
+                name[len(_PART):] for name in _children(spark, self.root, _PART)
+                if _children(spark, f"{self.root}/{name}", f"{_PREFIX}{batch_id}")
+            ]
+        else:
+            # Kept for the call: the batch is used twice (touched partitions, then the merge), and
+            # each use would otherwise re-run the micro-batch's plan.
+            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                touched = self._upsert(spark, rows, batch_id, earlier)
+            finally:
+                rows.unpersist()
+        if self.derived is not None:
+            self._derive(spark, batch_id, touched)
         self._mark(spark, batch_id)
         self.log.add(batch_id)
 
-    def _upsert(self, spark: SparkSession, rows: DataFrame, batch_id: int, done: list[int]) -> None:
+    def _upsert(self, spark: SparkSession, rows: DataFrame, batch_id: int, earlier: set[int]) -> list[str]:
+        """Merge ``rows`` into the newest committed versions of the partitions they touch."""
         # The partitions a batch touches: a handful of days for a time-keyed table.
         touched = [r[0] for r in rows.select("part").distinct().collect()]
-        earlier = {i for i in done if i < batch_id}
         previous_paths = _latest_versions(spark, self.root, earlier, touched)
         previous = None
         if previous_paths:
@@ -222,14 +232,17 @@ class UpsertSink:
             )
         merged = self._merge(previous, rows).withColumn("batch_id", F.lit(batch_id))
         _write_versions(merged, self.root)
-        if self.derived is not None:
-            derived_root, transform = self.derived
-            # Read back the versions just written, so the derived table sees exactly the stored rows.
-            written = [f"{self.root}/{_PART}{p}/{_PREFIX}{batch_id}" for p in touched]
+        return touched
+
+    def _derive(self, spark: SparkSession, batch_id: int, touched: list[str]) -> None:
+        """Recompute the derived table for the touched partitions from the stored rows."""
+        derived_root, transform = self.derived
+        written = [f"{self.root}/{_PART}{p}/{_PREFIX}{batch_id}" for p in touched]
+        if written:
             stored = spark.read.parquet(*written)
             out = transform(stored).withColumn("part", self._part())
             _write_versions(out.withColumn("batch_id", F.lit(batch_id)), derived_root)
-            _mark(spark, derived_root, batch_id)
+        _mark(spark, derived_root, batch_id)
 
     def _mark(self, spark: SparkSession, batch_id: int) -> None:
         _mark(spark, self.root, batch_id)
