@@ -95,16 +95,37 @@ def slots_to_windows(counts: DataFrame, length_ms: int, slide_ms: int, bucket) -
     )
 
 
-def ad_click_trend(clicks: DataFrame, length_s: int = 60, slide_s: int = 10) -> DataFrame:
-    """Clicks per (sliding window, ad, 10-second ``mm:s0`` bucket) on event time.
-
-    Clicks are first counted per (ad, 10-second bucket); only those counts are
-    spread over the ``length_s / slide_s`` windows of each bucket.  ``slide_s``
-    must be a multiple of 10 and ``length_s`` a multiple of ``slide_s``.
+def ad_click_trend(clicks: DataFrame, length_s: int = 60, slide_s: int = 10,
+                   window_on: str = "event_time") -> DataFrame:
+    """Clicks per (sliding window, ad, 10-second ``mm:s0`` bucket).
+
+    Windows follow event time by default, which makes replays reproducible;
+    ``window_on="kafka_timestamp"`` places clicks by arrival instead, while the
+    bucket label still comes from the event time.  Clicks are first counted per
+    (ad, slide-long slot[, bucket]); only those counts are spread over the
+    ``length_s / slide_s`` windows of each slot.  ``length_s`` must be a multiple
+    of ``slide_s``, and for event-time windows ``slide_s`` a multiple of 10.
     """
-    if slide_s % 10:
-        raise ValueError("the slide must be a multiple of the 10-second bucket")
-    return slots_to_windows(slot_counts(clicks, 10_000), length_s * 1000, slide_s * 1000, ten_second_label)
+    if window_on == "event_time":
+        if slide_s % 10:
+            raise ValueError("the slide must be a multiple of the 10-second bucket")
+        return slots_to_windows(slot_counts(clicks, 10_000), length_s * 1000, slide_s * 1000, ten_second_label)
+    if length_s % slide_s:
+        raise ValueError("window length must be a multiple of the slide")
+    per_slot = clicks.where(F.col(window_on).isNotNull()).groupBy(
+        F.window(window_on, f"{slide_s} seconds"), "ad_id", ten_second_label(F.col("ts_ms")).alias("bucket")
+    ).agg(F.count(F.lit(1)).alias("click_count"))
+    k = F.explode(F.sequence(F.lit(0), F.lit(length_s // slide_s - 1))).alias("_k")
+    start = F.unix_millis("window.start") - F.col("_k").cast("bigint") * F.lit(slide_s * 1000)
+    spread = per_slot.select("window", "ad_id", "bucket", "click_count", k).select(
+        instant_from_millis(start).alias("window_start"),
+        instant_from_millis(start + F.lit(length_s * 1000)).alias("window_end"),
+        "ad_id", "bucket", "click_count",
+    )
+    # A bucket's clicks may arrive in several slots of one window, so counts are summed.
+    return spread.groupBy("window_start", "window_end", "ad_id", "bucket").agg(
+        F.sum("click_count").alias("click_count")
+    )
 
 
 def hourly_ad_click_trend(clicks: DataFrame) -> DataFrame:

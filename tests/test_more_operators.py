@@ -84,3 +84,14 @@ def test_windows_that_do_not_tile(spark):
         "value", F.timestamp_seconds("s").alias("arrival_ts"))
     got = sorted((r.window_start.second, r.word, r["count"]) for r in words.windowed_word_count(df, 6, 4).collect())
     assert got == [(0, "a", 2), (0, "b", 1), (4, "a", 1), (56, "a", 1), (56, "b", 1)]
+
+
+def test_trend_on_arrival_time_matches_direct_windows(spark):
+    clicks = ad_topic.ad_clicks(read_table(spark, os.path.join(data_root(), "odd"), "ad_stream"))
+    got = ads.ad_click_trend(clicks, 60, 10, window_on="kafka_timestamp")
+    want = clicks.groupBy(
+        F.window("kafka_timestamp", "60 seconds", "10 seconds").alias("w"), "ad_id",
+        F.date_format("event_time", "mm:ss").substr(1, 4).alias("b"),
+    ).count().select("w.start", "w.end", "ad_id", F.concat("b", F.lit("0")), "count")
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
