@@ -161,6 +161,21 @@ def page_conversion_by_day(actions: DataFrame, pages: Sequence[int] = FUNNEL_PAG
     return _with_rates(hops, visits, ["day"])
 
 
+def session_page_path_chunks(
+    actions: DataFrame, chunk_prefix: int = CHUNK_PREFIX, hot_rows: int | None = HOT_ROWS
+) -> DataFrame:
+    """Each session's visited pages in order, one row per time chunk (``session_id, chunk, pages``).
+
+    The chunk is the hour prefix of ``action_time`` (the minute prefix for hot
+    sessions); concatenating a session's rows in ``chunk`` order gives its full
+    path, while no single row has to hold a whole crawler session.
+    """
+    rows = _chunks(actions, ["session_id"], chunk_prefix, hot_rows)
+    return rows.groupBy("session_id", F.col("_chunk").alias("chunk")).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_t", "_p"))), lambda r: r["_p"]).alias("pages")
+    )
+
+
 def session_page_paths(
     actions: DataFrame, chunk_prefix: int = CHUNK_PREFIX, hot_rows: int | None = HOT_ROWS
 ) -> DataFrame:
@@ -169,16 +184,13 @@ def session_page_paths(
     Pages are first gathered and sorted per (session, chunk) in parallel, with
     minute chunks for hot sessions; the per-session step only concatenates the
     already sorted chunk lists.  The final list of a session is one row, so it
-    must fit in a task's memory.
+    must fit in a task's memory; ``session_page_path_chunks`` keeps rows bounded.
     """
-    rows = _chunks(actions, ["session_id"], chunk_prefix, hot_rows)
-    pieces = rows.groupBy("session_id", "_chunk").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_t", "_p"))), lambda r: r["_p"]).alias("_pages")
-    )
+    pieces = session_page_path_chunks(actions, chunk_prefix, hot_rows)
     return pieces.groupBy("session_id").agg(
         F.flatten(
             F.transform(
-                F.array_sort(F.collect_list(F.struct(F.col("_chunk").alias("c"), F.col("_pages").alias("ps")))),
+                F.array_sort(F.collect_list(F.struct(F.col("chunk").alias("c"), F.col("pages").alias("ps")))),
                 lambda x: x["ps"],
             )
         ).alias("pages")
@@ -234,3 +246,12 @@ SESSION_PAGE_PATHS_SQL = """
 SELECT session_id, list(page_id ORDER BY action_time, page_id) AS pages
 FROM user_actions GROUP BY session_id
 """
+
+SESSION_PAGE_PATH_CHUNKS_SQL = f"""
+WITH sizes AS (SELECT session_id, count(*) AS n FROM user_actions GROUP BY session_id)
+SELECT a.session_id,
+    substr(a.action_time, 1, CASE WHEN s.n > {HOT_ROWS} THEN {HOT_CHUNK_PREFIX} ELSE {CHUNK_PREFIX} END) AS chunk,
+    list(a.page_id ORDER BY a.action_time, a.page_id) AS pages
+FROM user_actions a JOIN sizes s ON a.session_id IS NOT DISTINCT FROM s.session_id
+GROUP BY ALL
+"""

@@ -140,6 +140,11 @@ def session_page_paths(spark: SparkSession, folder: str) -> DataFrame:
     return pages.session_page_paths(_actions(spark, folder))
 
 
+def session_page_path_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each session's pages in visiting order, one row per hour of the session."""
+    return pages.session_page_path_chunks(_actions(spark, folder))
+
+
 def keyword_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Searches per distinct keyword, compared exactly."""
     return keywords.keyword_frequency(_actions(spark, folder))

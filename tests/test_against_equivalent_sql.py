@@ -37,6 +37,7 @@ CASES = {
     "page_conversion": (batch.page_conversion, pages.PAGE_CONVERSION_SQL),
     "page_conversion_by_day": (batch.page_conversion_by_day, pages.PAGE_CONVERSION_BY_DAY_SQL),
     "session_page_paths": (batch.session_page_paths, pages.SESSION_PAGE_PATHS_SQL),
+    "session_page_path_chunks": (batch.session_page_path_chunks, pages.SESSION_PAGE_PATH_CHUNKS_SQL),
     "top_products_by_area": (batch.top_products_by_area, products.TOP_PRODUCTS_BY_AREA_SQL),
     "area_city_share": (batch.area_city_share, products.AREA_CITY_SHARE_SQL),
     "top_products_overall": (batch.top_products_overall, products.TOP_PRODUCTS_OVERALL_SQL),
