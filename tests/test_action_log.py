@@ -104,7 +104,12 @@ def test_steps_link_chunks_of_a_long_session(spark):
     want = [(1, 1), (1, 2), (2, 3), (3, 3), (3, 4), (4, 4)]
     assert sorted(steps) == want and sorted(one_chunk) == want and sorted(hot) == want and sorted(plain) == want
     path = pages.session_page_paths(actions).collect()[0].pages
-    assert path == [1, 1, 2, 3, 3, 4, 4]
+    hot_path = pages.session_page_paths(actions, hot_rows=2).collect()[0].pages
+    assert path == hot_path == [1, 1, 2, 3, 3, 4, 4]
+    chunks = sorted((r.chunk, r.pages) for r in pages.session_page_path_chunks(actions, hot_rows=2).collect())
+    assert [c for c, _ in chunks] == ["2024-03-01 09:59", "2024-03-01 10:00", "2024-03-01 10:59",
+                                      "2024-03-01 11:05", "2024-03-01 12:00"]
+    assert [p for _, ps in chunks for p in ps] == path
 
 
 def test_top_products_by_area_and_remarks(spark):
