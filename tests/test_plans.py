@@ -93,3 +93,14 @@ def _with_shuffled_tables(spark, folder, name):
         "ad_click_trend": lambda: ads.ad_click_trend(clicks),
     }
     return jobs[name]().collect()
+
+
+def test_skew_designs_show_in_the_plans(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    actions = read_table(spark, folder, "user_actions")
+    steps = plan_text(pages.page_steps(actions))
+    # The row-level window is keyed by (session, chunk); only chunk boundaries see a per-session window.
+    first_window = [line for line in steps.splitlines() if "Window [lead(_p" in line]
+    assert first_window and all("_chunk" in line for line in first_window)
+    overall = plan_text(products.top_products_overall(actions, read_table(spark, folder, "product_info")))
+    assert "WindowGroupLimit" in overall and "Partial" in overall
