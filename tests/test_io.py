@@ -90,3 +90,41 @@ def test_publish_without_the_connector_fails_clearly(spark):
     messages = spark.createDataFrame([(None, "1,North,Alpha,1,1")], "key string, value string")
     with pytest.raises(PySparkException, match="(?i)kafka"):
         ad_topic.publish(messages, "localhost:9092", "ads")
+
+
+HIVE_SCRIPT = r"""
+import sys
+from pyspark.sql import SparkSession
+scratch, folder, repo = sys.argv[1], sys.argv[2], sys.argv[3]
+sys.path.insert(0, repo)
+spark = (
+    SparkSession.builder.master("local[2]")
+    .config("spark.ui.enabled", "false")
+    .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
+    .config("javax.jdo.option.ConnectionURL", f"jdbc:derby:;databaseName={scratch}/metastore;create=true")
+    .enableHiveSupport()
+    .getOrCreate()
+)
+from clickpulse.plans.tables import read_table
+from clickpulse.sources import catalog
+actions = read_table(spark, folder, "user_actions")
+back = catalog.save_and_read(actions, "clickstream_hive", "actions")
+same = back.exceptAll(actions).count() == 0 and actions.exceptAll(back).count() == 0
+print("HIVE", spark.conf.get("spark.sql.catalogImplementation"), same, catalog.read_table(spark, "clickstream_hive", "actions").count())
+"""
+
+
+def test_catalog_roundtrip_in_a_hive_session(tmp_path):
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    folder = os.path.join(data_root(), "sf0.001")
+    result = subprocess.run(
+        [sys.executable, "-c", HIVE_SCRIPT, str(tmp_path), folder, repo],
+        cwd=tmp_path, capture_output=True, text=True, timeout=600,
+    )
+    line = [x for x in result.stdout.splitlines() if x.startswith("HIVE")]
+    assert line, result.stderr[-2000:]
+    _, impl, same, count = line[0].split()
+    assert impl == "hive" and same == "True" and int(count) > 0
