@@ -128,3 +128,14 @@ def test_catalog_roundtrip_in_a_hive_session(tmp_path):
     assert line, result.stderr[-2000:]
     _, impl, same, count = line[0].split()
     assert impl == "hive" and same == "True" and int(count) > 0
+
+
+def test_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
+    from clickpulse.__main__ import jobs, main
+
+    assert {"top_categories", "daily_top_ads_stream", "page_conversion"} <= set(jobs())
+    assert main(["--list"]) == 0
+    assert "top_categories" in capsys.readouterr().out
+    out = str(tmp_path / "top")
+    assert main(["top_categories", os.path.join(data_root(), "sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 10
