@@ -12,20 +12,28 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, landed tables and lineage cuts all live below it, so
     on a cluster it must be a shared file system (HDFS, S3, ...).  When the
     session has none and runs in local mode, a fresh scratch folder is created
-    and registered; a cluster session without the setting is an error, because
-    a machine-local folder would not survive the loss of an executor.
+    and registered as the context's checkpoint folder; a cluster session
+    without the setting is an error, because a machine-local folder would not
+    survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
         return str(root).rstrip("/")
+    app = spark.sparkContext.applicationId
+    if app in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[app]
+    registered = spark.sparkContext.getCheckpointDir()
+    if registered:
+        return str(registered).rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
@@ -33,7 +41,7 @@ def work_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="clickpulse-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
+    _LOCAL_ROOTS[app] = root
     return root
 
 

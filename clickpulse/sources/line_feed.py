@@ -36,8 +36,12 @@ class ByteRange(InputPartition):
 
 
 def _filesystem(folder: str):
+    from urllib.parse import urlparse
+
     from pyarrow import fs as pafs
 
+    if folder.startswith("file:"):
+        folder = urlparse(folder).path  # a local URI as Spark writes it: file:/path
     return pafs.FileSystem.from_uri(folder)
 
 

@@ -139,3 +139,34 @@ def test_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
     out = str(tmp_path / "top")
     assert main(["top_categories", os.path.join(data_root(), "sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+NO_CHECKPOINT_SCRIPT = r"""
+import sys
+from pyspark.sql import SparkSession
+folder, repo = sys.argv[1], sys.argv[2]
+sys.path.insert(0, repo)
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+from clickpulse.config import work_root
+from clickpulse.plans import batch, streams
+unset = spark.conf.get("spark.checkpoint.dir", None) is None
+root = work_root(spark)
+ranked = batch.top_category_sessions_all(spark, folder).count()
+counted = streams.running_word_count_stream(spark, folder).count()
+print("ROOT", unset, root == work_root(spark), ranked > 0, counted > 0)
+"""
+
+
+def test_jobs_run_without_a_configured_checkpoint_folder(tmp_path):
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, SPARK_CONF_DIR=str(tmp_path))  # no spark-defaults.conf here
+    result = subprocess.run(
+        [sys.executable, "-c", NO_CHECKPOINT_SCRIPT, os.path.join(data_root(), "sf0.001"), repo],
+        cwd=tmp_path, capture_output=True, text=True, timeout=600, env=env,
+    )
+    line = [x for x in result.stdout.splitlines() if x.startswith("ROOT")]
+    assert line, result.stderr[-2000:]
+    assert line[0].split()[1:] == ["True", "True", "True", "True"]
