@@ -53,11 +53,18 @@ def topic_dump(spark: SparkSession, path: str) -> DataFrame:
 
 
 def topic_dump_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay Parquet dump files of the topic found in ``folder`` as a stream."""
+                      max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+    """Replay Parquet dump files of the topic found in ``folder`` as a stream.
+
+    Files are taken oldest first; with ``max_files_per_trigger`` each
+    micro-batch reads that many files, and ``recursive`` also finds files in
+    sub-folders.
+    """
     reader = spark.readStream.schema(TOPIC_MESSAGES).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(folder)
 
 
