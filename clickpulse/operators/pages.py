@@ -9,8 +9,9 @@ found in two levels instead of one window per session:
 
 1. rows are cut into chunks by the hour prefix of ``action_time`` (the minute
    prefix for hot sessions, those with more than ``HOT_ROWS`` rows, found by a
-   cheap count per session); a window per (session, chunk) pairs each row with
-   the next one inside its chunk;
+   cheap count per session, and the second for sessions a hundred times
+   larger); a window per (session, chunk) pairs each row with the next one
+   inside its chunk;
 2. only the first and last row of each chunk go on to a second, tiny window per
    session that links each chunk's last row to the next chunk's first row.
 
@@ -32,6 +33,7 @@ from clickpulse.config import bounded_broadcast, work_root
 FUNNEL_PAGES = (1, 2, 3, 4, 5, 6, 7)
 CHUNK_PREFIX = 13  # 'yyyy-MM-dd HH': one chunk per session and hour
 HOT_CHUNK_PREFIX = 16  # 'yyyy-MM-dd HH:mm': one chunk per minute for sessions above HOT_ROWS
+VERY_HOT_CHUNK_PREFIX = 19  # 'yyyy-MM-dd HH:mm:ss': one chunk per second above 100 x HOT_ROWS
 HOT_ROWS = 100_000
 
 
@@ -41,7 +43,11 @@ def page_visits(actions: DataFrame) -> DataFrame:
 
 
 def _chunks(actions: DataFrame, keys: list[str], chunk_prefix: int, hot_rows: int | None) -> DataFrame:
-    """Rows as (keys, _t, _p, _chunk) with finer chunks for groups of more than ``hot_rows`` rows."""
+    """Rows as (keys, _t, _p, _chunk) with finer chunks for large groups.
+
+    Groups of more than ``hot_rows`` rows are chunked by minute, and groups of
+    more than 100 times that by second.
+    """
     base = actions.select(*keys, F.col("action_time").alias("_t"), F.col("page_id").alias("_p"))
     coarse = F.substring("_t", 1, chunk_prefix)
     if not hot_rows:
@@ -51,13 +57,18 @@ def _chunks(actions: DataFrame, keys: list[str], chunk_prefix: int, hot_rows: in
     hot = (
         actions.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > hot_rows)
-        .select(*keys, F.lit(True).alias("_hot"))
         .checkpoint()
     )
     # At most (rows / hot_rows) groups are hot; the broadcast is still checked.
     marked = base.join(bounded_broadcast(hot), keys, "left")
-    fine = F.substring(F.col("_t"), 1, max(HOT_CHUNK_PREFIX, chunk_prefix))
-    return marked.select(*keys, "_t", "_p", F.when(F.col("_hot"), fine).otherwise(coarse).alias("_chunk"))
+    minute = F.substring(F.col("_t"), 1, max(HOT_CHUNK_PREFIX, chunk_prefix))
+    second = F.substring(F.col("_t"), 1, max(VERY_HOT_CHUNK_PREFIX, chunk_prefix))
+    chunk = (
+        F.when(F.col("_n") > F.lit(hot_rows * 100), second)
+        .when(F.col("_n").isNotNull(), minute)
+        .otherwise(coarse)
+    )
+    return marked.select(*keys, "_t", "_p", chunk.alias("_chunk"))
 
 
 def page_steps(
@@ -250,7 +261,8 @@ FROM user_actions GROUP BY session_id
 SESSION_PAGE_PATH_CHUNKS_SQL = f"""
 WITH sizes AS (SELECT session_id, count(*) AS n FROM user_actions GROUP BY session_id)
 SELECT a.session_id,
-    substr(a.action_time, 1, CASE WHEN s.n > {HOT_ROWS} THEN {HOT_CHUNK_PREFIX} ELSE {CHUNK_PREFIX} END) AS chunk,
+    substr(a.action_time, 1, CASE WHEN s.n > {HOT_ROWS * 100} THEN {VERY_HOT_CHUNK_PREFIX}
+                                  WHEN s.n > {HOT_ROWS} THEN {HOT_CHUNK_PREFIX} ELSE {CHUNK_PREFIX} END) AS chunk,
     list(a.page_id ORDER BY a.action_time, a.page_id) AS pages
 FROM user_actions a JOIN sizes s ON a.session_id IS NOT DISTINCT FROM s.session_id
 GROUP BY ALL

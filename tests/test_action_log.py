@@ -100,6 +100,9 @@ def test_steps_link_chunks_of_a_long_session(spark):
     steps = [(r.from_page, r.to_page) for r in pages.page_steps(actions).collect()]
     one_chunk = [(r.from_page, r.to_page) for r in pages.page_steps(actions, chunk_prefix=4).collect()]
     hot = [(r.from_page, r.to_page) for r in pages.page_steps(actions, hot_rows=2).collect()]
+    # With 7 rows and hot_rows=0.05 the session is "very hot" and chunked by second.
+    very_hot = [(r.from_page, r.to_page) for r in pages.page_steps(actions, hot_rows=0.05).collect()]
+    assert sorted(very_hot) == [(1, 1), (1, 2), (2, 3), (3, 3), (3, 4), (4, 4)]
     plain = [(r.from_page, r.to_page) for r in pages.page_steps(actions, hot_rows=None).collect()]
     want = [(1, 1), (1, 2), (2, 3), (3, 3), (3, 4), (4, 4)]
     assert sorted(steps) == want and sorted(one_chunk) == want and sorted(hot) == want and sorted(plain) == want
