@@ -170,3 +170,14 @@ def test_jobs_run_without_a_configured_checkpoint_folder(tmp_path):
     line = [x for x in result.stdout.splitlines() if x.startswith("ROOT")]
     assert line, result.stderr[-2000:]
     assert line[0].split()[1:] == ["True", "True", "True", "True"]
+
+
+def test_command_line_prints_rows_and_rejects_unknown_jobs(spark, capsys):
+    import pytest
+
+    from clickpulse.__main__ import main
+
+    assert main(["page_visits", os.path.join(data_root(), "sf0.001"), "--show", "3"]) == 0
+    assert "page_id" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["no_such_job", os.path.join(data_root(), "sf0.001")])
