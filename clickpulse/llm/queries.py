@@ -2,15 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickpulse.llm import quality
+from clickpulse.llm import bpe, decontamination, quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    return _table(spark, folder, "documents").select("doc_id", "text")
+
+
+def _list_digest(values: Column) -> Column:
+    return F.sha2(F.array_join(values, ",").cast("binary"), 256)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that benchmark passages cover, the items they come from, and the verdict."""
+    judged = decontamination.judge_contamination(_documents(spark, folder), _table(spark, folder, "benchmark"))
+    return judged.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        _list_digest(F.col("items")).alias("items_sha256"), "contaminated")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, broken rules and verdict of every document."""
-    return quality.judge_quality(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    return quality.judge_quality(_documents(spark, folder)).drop("text")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document, with digests of the token ids and of the bytes they decode to."""
+    encoded = bpe.encode_documents(_documents(spark, folder), keep_text=False)
+    return encoded.select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -9,11 +9,17 @@ byte of a longer character is an ASCII byte.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from clickpulse.config import ship_package
 
 # Blank, tab, line feed, vertical tab, form feed and carriage return.
 BLANKS = b" \t\n\x0b\x0c\r"
@@ -142,3 +148,28 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
         keep = len(power) - width
         power = power[:keep] * np.uint64(pow(int(_MULTIPLIER), width, 1 << 64)) + power[width : width + keep]
         width *= 2
+
+
+def add_columns(documents: DataFrame, columns: str, compute: Callable[[pa.Array], list], drop: Sequence[str] = ()
+                ) -> DataFrame:
+    """Add columns that ``compute`` derives from each document's ``text``.
+
+    ``columns`` is their DDL.  ``compute`` gets the texts of about
+    ``PIECE_BYTES`` and returns one array for each column.  Rows stay where
+    they are; an input column with the name of a new one is replaced, those in
+    ``drop`` are left out of the result.
+    """
+    ship_package(documents.sparkSession)
+    added = StructType.fromDDL(columns)
+    gone = {name.lower() for name in (*added.fieldNames(), *drop)} - {"text"}
+    documents = documents.select(*[F.col(f"`{c}`") for c in documents.columns if c.lower() not in gone])
+    kept = [c for c in documents.columns if c not in drop]
+    types = to_arrow_schema(added)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            made = [pa.array(values, kind) for values, kind in
+                    zip(compute(piece.column("text")), types.types, strict=True)]
+            yield pa.RecordBatch.from_arrays([*[piece.column(c) for c in kept], *made], [*kept, *types.names])
+
+    return documents.mapInArrow(run, StructType([documents.schema[c] for c in kept] + added.fields))
