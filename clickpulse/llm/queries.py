@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import bpe, decontamination, quality
+from clickpulse.llm import bpe, decontamination, language, quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,6 +28,19 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         _list_digest(F.col("items")).alias("items_sha256"), "contaminated")
 
 
+def _remainder(divisor: int) -> Column:
+    """Deals documents to parts by their id alone; a document without an id counts as 0."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor, F.lit(0))
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from four fifths of the labelled ones."""
+    documents = _table(spark, folder, "documents")
+    model = language.learn_languages(documents.where(_remainder(5) != 0))
+    held_out = documents.select("doc_id", "text", (_remainder(5) == 0).alias("held_out"))
+    return language.predict_language(held_out, model, keep_text=False)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, broken rules and verdict of every document."""
     return quality.judge_quality(_documents(spark, folder)).drop("text")
