@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import bpe, decontamination, language, quality
+from clickpulse.llm import bpe, decontamination, language, personal_data, quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +51,17 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     encoded = bpe.encode_documents(_documents(spark, folder), keep_text=False)
     return encoded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts and a digest of what the patterns find, and all spans as text."""
+    found = personal_data.find_personal_data(_documents(spark, folder), keep_text=False)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    by_rule = F.filter("spans", lambda s: s["by_rule"])
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["by_rule"] & (s["kind"] == kind))).cast("bigint")
+              .alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(listed(by_rule).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
