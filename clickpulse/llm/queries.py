@@ -61,7 +61,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     by_rule = F.filter("spans", lambda s: s["by_rule"])
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["by_rule"] & (s["kind"] == kind))).cast("bigint")
-              .alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    kinds = F.transform(by_rule, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}")
+              for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, F.sha2(listed(by_rule).cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
