@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import bpe, decontamination, language, personal_data, quality
+from clickpulse.llm import boilerplate, bpe, decontamination, language, personal_data, quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +66,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
               for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, F.sha2(listed(by_rule).cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that many sources share, with the number of lines removed."""
+    return boilerplate.remove_boilerplate(_table(spark, folder, "documents").select("doc_id", "source", "text"))
