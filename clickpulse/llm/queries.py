@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import boilerplate, bpe, decontamination, language, personal_data, quality
+from clickpulse.llm import boilerplate, bpe, decontamination, language, near_duplicates, personal_data, quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +71,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that many sources share, with the number of lines removed."""
     return boilerplate.remove_boilerplate(_table(spark, folder, "documents").select("doc_id", "source", "text"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, on runs of four words."""
+    return near_duplicates.group_near_duplicates(_documents(spark, folder), words=4)
