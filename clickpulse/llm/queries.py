@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import boilerplate, bpe, decontamination, language, near_duplicates, personal_data, quality
+from clickpulse.llm import boilerplate, bpe, decontamination, language, near_duplicates, personal_data, quality, repeated_passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +76,9 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, on runs of four words."""
     return near_duplicates.group_near_duplicates(_documents(spark, folder), words=4)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, how many of them repeat an earlier passage, and a digest of the others."""
+    left = repeated_passages.remove_repeated_passages(_documents(spark, folder))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

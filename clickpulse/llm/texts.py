@@ -150,26 +150,43 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
         width *= 2
 
 
-def add_columns(documents: DataFrame, columns: str, compute: Callable[[pa.Array], list], drop: Sequence[str] = ()
-                ) -> DataFrame:
+def add_columns(documents: DataFrame, columns: str, compute: Callable[..., list], drop: Sequence[str] = (),
+                reads: Sequence[str] = ("text",)) -> DataFrame:
     """Add columns that ``compute`` derives from each document's ``text``.
 
-    ``columns`` is their DDL.  ``compute`` gets the texts of about
-    ``PIECE_BYTES`` and returns one array for each column.  Rows stay where
-    they are; an input column with the name of a new one is replaced, those in
-    ``drop`` are left out of the result.
+    ``columns`` is their DDL.  ``compute`` gets the columns named in ``reads``
+    for about ``PIECE_BYTES`` of text and returns one array for each new column.
+    Rows stay where they are; an input column with the name of a new one is
+    replaced, those in ``drop`` are left out of the result.
     """
     ship_package(documents.sparkSession)
     added = StructType.fromDDL(columns)
-    gone = {name.lower() for name in (*added.fieldNames(), *drop)} - {"text"}
+    gone = {name.lower() for name in (*added.fieldNames(), *drop)} - {name.lower() for name in reads}
     documents = documents.select(*[F.col(f"`{c}`") for c in documents.columns if c.lower() not in gone])
-    kept = [c for c in documents.columns if c not in drop]
+    kept = [c for c in documents.columns if c not in drop and c not in added.fieldNames()]
     types = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            made = [pa.array(values, kind) for values, kind in
-                    zip(compute(piece.column("text")), types.types, strict=True)]
+            made = _arrays(compute(*[piece.column(c) for c in reads]), types)
             yield pa.RecordBatch.from_arrays([*[piece.column(c) for c in kept], *made], [*kept, *types.names])
 
     return documents.mapInArrow(run, StructType([documents.schema[c] for c in kept] + added.fields))
+
+
+def rows_from_texts(documents: DataFrame, columns: str, compute: Callable[[pa.RecordBatch], list]) -> DataFrame:
+    """New rows made from documents: ``compute`` turns about ``PIECE_BYTES`` of text into equally long arrays."""
+    ship_package(documents.sparkSession)
+    made = StructType.fromDDL(columns)
+    types = to_arrow_schema(made)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            yield pa.RecordBatch.from_arrays(_arrays(compute(piece), types), types.names)
+
+    return documents.mapInArrow(run, made)
+
+
+def _arrays(values: list, types: pa.Schema) -> list[pa.Array]:
+    return [own.cast(kind) if isinstance(own, pa.Array) else pa.array(own, kind)
+            for own, kind in zip(values, types.types, strict=True)]
