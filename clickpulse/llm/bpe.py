@@ -167,12 +167,13 @@ class BytePairEncoder:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
-def encode_documents(documents: DataFrame, ranks: dict[bytes, int] | None = None, keep_text: bool = True) -> DataFrame:
+def encode_documents(documents: DataFrame, ranks: dict[bytes, int] | None = None, keep_text: bool = True,
+                     decode: bool = True) -> DataFrame:
     """Add ``n_tokens``, ``token_ids`` and ``decoded`` to documents with a ``text`` column.
 
     ``token_ids`` packs the ids as little-endian unsigned 32-bit integers, the
     layout of training files; ``decoded`` holds the bytes that these ids decode
-    to.  Null and empty texts have no tokens; repeated rows get equal tokens.
+    to, and is left out without ``decode``.  Null and empty texts have no tokens; repeated rows get equal tokens.
     The vocabulary is broadcast: a fixed file, whatever the size of the corpus.
     """
     encoder = documents.sparkSession.sparkContext.broadcast(BytePairEncoder(ranks or read_ranks()))
@@ -180,7 +181,8 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int] | None = None
     def compute(column: pa.Array) -> list:
         own = encoder.value
         ids = [own.encode(text) if text else b"" for text in column.to_pylist()]
-        return [[len(each) // 4 for each in ids], ids, [own.decode(each) for each in ids]]
+        found = [[len(each) // 4 for each in ids], ids]
+        return [*found, [own.decode(each) for each in ids]] if decode else found
 
-    return texts.add_columns(documents, "n_tokens bigint, token_ids binary, decoded binary", compute,
+    return texts.add_columns(documents, "n_tokens bigint, token_ids binary" + ", decoded binary" * decode, compute,
                              drop=() if keep_text else ("text",))
