@@ -8,7 +8,7 @@ when it breaks none.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -46,67 +46,85 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
 
-def _shift(name: str, value: Column) -> Column:
-    return F.call_function(name, value, F.col("_bits"))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` refers to it."""
+    return F.get(F.transform(F.array(value), lambda x: body(x)), F.lit(0))
 
 
-def _neighbours(name: str, join) -> Column:
-    """``join(a, b)`` for each element of an array and the next one."""
-    return F.zip_with(name, F.slice(name, F.lit(2), F.greatest(F.size(name), F.lit(1))), join)
+def _neighbours(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """``join(a, b)`` for each element of an array and the next one; null after the last."""
+    return F.zip_with(values, F.slice(values, F.lit(2), F.greatest(F.size(values), F.lit(1))), join)
 
 
-def _window_repeats(documents: DataFrame) -> DataFrame:
-    """Add ``n_repeat_words``: words inside a three-word window that the text holds at least twice.
+def _repeated_window_words(words: Column) -> Column:
+    """Number of words inside a three-word window that the text holds at least twice.
 
     A window becomes one integer, its hash above its position.  Sorted, equal
-    windows are neighbours, so the cost stays near-linear in a long text.  Each
-    step is a column that the next one refers to several times; Spark therefore
-    computes it once.
+    windows are neighbours, so the cost stays near-linear in a long text.
     """
-    place = (1 << 31) - 1
-    return (
-        documents
-        .withColumn("_bits", F.length(F.bin(F.size("_words"))))
-        .withColumn("_codes", F.transform("_words", lambda word: F.xxhash64(word)))
-        .withColumn("_windows", F.sort_array(F.transform(
-            F.slice("_codes", F.lit(1), F.greatest(F.size("_codes") - 2, F.lit(0))),
-            lambda code, i: _shift("shiftleft", F.xxhash64(code, F.get("_codes", i + 1), F.get("_codes", i + 2)))
-            .bitwiseOR(i))))
-        # The positions of two equal neighbours, side by side in one integer; -1 for all others.
-        .withColumn("_pairs", F.array_distinct(_neighbours("_windows", lambda a, b: F.when(
-            _shift("shiftrightunsigned", a.bitwiseXOR(b)) == 0,
-            F.shiftleft(_position(a), 31).bitwiseOR(_position(b))).otherwise(F.lit(-1)))))
-        .withColumn("_repeats", F.sort_array(F.array_distinct(F.flatten(F.transform(
-            F.filter("_pairs", lambda pair: pair >= 0),
-            lambda pair: F.array(F.shiftright(pair, 31), pair.bitwiseAND(F.lit(place))))))))
-        .withColumn("n_repeat_words", F.coalesce(F.aggregate(
-            _neighbours("_repeats", lambda at, after: F.least(F.lit(3), F.coalesce(after - at, F.lit(3)))),
-            F.lit(0).cast("bigint"), lambda total, n: total + n), F.lit(0)))
-    )
-
-
-def _position(window: Column) -> Column:
-    return window.bitwiseAND(_shift("shiftleft", F.lit(1).cast("bigint")) - 1)
-
-
-def _ratios() -> dict[str, Column]:
+
+    def windows(codes: Column, bits: Column) -> Column:
+        return F.sort_array(F.transform(
+            F.slice(codes, F.lit(1), F.greatest(F.size(codes) - 2, F.lit(0))),
+            lambda code, i: F.call_function(
+                "shiftleft", F.xxhash64(code, F.get(codes, i + 1), F.get(codes, i + 2)), bits).bitwiseOR(i)))
+
+    def places(sorted_windows: Column, bits: Column) -> Column:
+        """The positions of all windows that equal a neighbour."""
+        position = F.call_function("shiftleft", F.lit(1).cast("bigint"), bits) - 1
+        pairs = _neighbours(sorted_windows, lambda a, b: F.when(
+            F.call_function("shiftrightunsigned", a.bitwiseXOR(b), bits) == 0,
+            F.shiftleft(a.bitwiseAND(position), 31).bitwiseOR(b.bitwiseAND(position))))
+        both = F.transform(F.array_compact(pairs), lambda pair: F.array(
+            F.shiftright(pair, 31), pair.bitwiseAND(F.lit((1 << 31) - 1))))
+        return F.sort_array(F.array_distinct(F.flatten(both)))
+
+    def covered(starts: Column) -> Column:
+        return F.aggregate(
+            _neighbours(starts, lambda at, after: F.least(F.lit(3), F.coalesce(after - at, F.lit(3)))),
+            F.lit(0).cast("bigint"), lambda total, n: total + n)
+
+    return _let(F.length(F.bin(F.size(words))), lambda bits: _let(
+        F.transform(words, lambda word: F.xxhash64(word)), lambda codes: _let(
+            windows(codes, bits), lambda found: _let(places(found, bits), covered))))
+
+
+def measures(text: Column) -> Column:
+    """All counts that rules and results are made of, as one structure."""
+    text = F.coalesce(text, F.lit(""))
+    inner = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
+    words = F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, BLANKS))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]")))
+    counts = {
+        "n_words": lambda w, _: F.size(w),
+        "word_chars": lambda w, _: F.char_length(F.array_join(w, "")),
+        "n_symbols": lambda *_: F.regexp_count(text, F.lit(SYMBOLS)),
+        "n_dup_lines": lambda _, own: F.size(own) - F.size(F.array_distinct(own)),
+        "n_repeat_words": lambda w, _: _repeated_window_words(w),
+        "n_lines": lambda _, own: F.size(own),
+        "n_stop_words": lambda w, _: F.size(F.filter(w, lambda word: word.isin(*STOP_WORDS))),
+    }
+    return _let(words, lambda w: _let(lines, lambda own: F.struct(
+        *[count(w, own).cast("bigint").alias(name) for name, count in counts.items()])))
+
+
+def _ratios(found: Column) -> dict[str, Column]:
     """The measures that rules may name, from the counts of a document."""
-    words = F.greatest(F.col("n_words"), F.lit(1))
+    words = F.greatest(found["n_words"], F.lit(1))
     return {
-        "mean_word_length": F.col("word_chars") / words,
-        "symbols_per_word": F.col("n_symbols") / words,
-        "stop_word_share": F.col("n_stop_words") / words,
-        "duplicate_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
+        "mean_word_length": found["word_chars"] / words,
+        "symbols_per_word": found["n_symbols"] / words,
+        "stop_word_share": found["n_stop_words"] / words,
+        "duplicate_line_share": found["n_dup_lines"] / F.greatest(found["n_lines"], F.lit(1)),
     }
 
 
-def compile_rules(rules: Sequence[Rule]) -> Column:
+def compile_rules(found: Column, rules: Sequence[Rule]) -> Column:
     """One expression giving the names of the rules that a measured document breaks."""
-    ratios = _ratios()
+    ratios = _ratios(found)
     broken = []
     for rule in rules:
-        value = ratios[rule.measure]
-        outside = F.lit(False)
+        value, outside = ratios[rule.measure], F.lit(False)
         if rule.least is not None:
             outside = outside | (value < rule.least)
         if rule.most is not None:
@@ -115,46 +133,31 @@ def compile_rules(rules: Sequence[Rule]) -> Column:
     return F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
 
 
-def judge_quality(documents: DataFrame, rules: Sequence[Rule] = RULES, min_words: int = MIN_WORDS,
-                  max_repeated_percent: int = MAX_REPEATED_PERCENT) -> DataFrame:
+def _base_failed(found: Column) -> Column:
+    """Too few words, or too many of them in repeated windows."""
+    return (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
+
+
+def judge_quality(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Measure every document and add its counts, ``broken_rules``, ``base_failed`` and ``kept``.
 
-    ``base_failed`` marks texts of fewer than ``min_words`` words and texts with
-    more than ``max_repeated_percent`` percent of their words in repeated
-    three-word windows.  All input columns stay, except that a column with the
-    name of a result is replaced; names of results don't clash with ``text``,
-    the only column read.  A null or empty text has no words and fails; rows
-    are judged one by one, so repeated rows get the same verdict and an empty
-    table gives an empty result.
+    ``base_failed`` marks texts of fewer than ``MIN_WORDS`` words and texts with
+    more than ``MAX_REPEATED_PERCENT`` percent of their words in repeated
+    three-word windows.  Only ``text`` is read; an input column with the name of
+    a result is replaced.  A null or empty text has no words and fails; rows are
+    judged one by one, so repeated rows get the same verdict and an empty table
+    gives an empty result.
     """
     results = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_stop_words",
                "broken_rules", "base_failed", "kept")
     keep = [F.col(f"`{name}`") for name in documents.columns if name.lower() not in results]
-    text = F.coalesce(F.col("text"), F.lit(""))
-    inner = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
-    measured = (
-        documents.select(
-            *keep, text.alias("_text"),
-            F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, BLANKS)).alias("_words"),
-            F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]"))).alias("_lines"))
-        .select(
-            *keep, "_words",
-            F.size("_words").cast("bigint").alias("n_words"),
-            F.char_length(F.array_join("_words", "")).cast("bigint").alias("word_chars"),
-            F.regexp_count("_text", F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
-            F.size("_lines").cast("bigint").alias("n_lines"),
-            (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
-            F.size(F.filter("_words", lambda word: word.isin(*STOP_WORDS))).cast("bigint").alias("n_stop_words"))
-    )
-    counted = _window_repeats(measured)
-    base_failed = (F.col("n_words") < min_words) | (
-        100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
-    return counted.select(
-        *keep, *results[:7], compile_rules(rules).alias("broken_rules"), base_failed.alias("base_failed"),
-        (~base_failed & (F.size(compile_rules(rules)) == 0)).alias("kept"))
+    found = F.col("_measures")
+    return documents.select(*keep, measures(F.col("text")).alias("_measures")).select(
+        *keep, "_measures.*", compile_rules(found, rules).alias("broken_rules"), _base_failed(found).alias("base_failed"),
+        (~_base_failed(found) & (F.size(compile_rules(found, rules)) == 0)).alias("kept"))
 
 
 def keep_good_documents(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The documents that pass every rule, with their own columns."""
-    marked = documents.withColumn("_input", F.struct(*[F.col(f"`{c}`") for c in documents.columns]))
-    return judge_quality(marked.select("_input", "text"), rules).where("kept").select("_input.*")
+    """The documents that pass every rule; see ``judge_quality`` for odd rows."""
+    return documents.where(_let(measures(F.col("text")), lambda found: ~_base_failed(found) & (
+        F.size(compile_rules(found, rules)) == 0)))
