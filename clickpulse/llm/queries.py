@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import boilerplate, bpe, decontamination, language, near_duplicates, personal_data, quality, repeated_passages
+from clickpulse.llm import (
+    boilerplate,
+    bpe,
+    decontamination,
+    language,
+    language_model,
+    near_duplicates,
+    personal_data,
+    quality,
+    repeated_passages,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +92,12 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document, how many of them repeat an earlier passage, and a digest of the others."""
     left = repeated_passages.remove_repeated_passages(_documents(spark, folder))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, by a model learnt from six sevenths of them."""
+    documents = _documents(spark, folder)
+    model = language_model.KatzModel(documents.where(_remainder(7) != 2))
+    scored = language_model.score_documents(documents.withColumn("held_out", _remainder(7) == 2), model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known",
+                         F.lit(model.vocabulary.total).cast("bigint").alias("train_tokens"), "base_score", "score")
