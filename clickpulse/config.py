@@ -87,29 +87,3 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
-
-
-def suggested_settings(input_bytes: int, target_partition_bytes: int = 256 << 20,
-                       streaming: bool = False) -> dict[str, str]:
-    """Session settings sized for ``input_bytes`` of input, to apply when building a session.
-
-    Shuffle partitions are sized so each holds about ``target_partition_bytes``
-    of the largest input (adaptive execution coalesces them when aggregation
-    shrinks the data and splits skewed join partitions); file splits match the
-    same size.  Stream jobs with large state get the RocksDB state store, which
-    keeps state off the JVM heap.
-    """
-    partitions = max(8, -(-input_bytes // target_partition_bytes))
-    settings = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
-    }
-    if streaming:
-        settings["spark.sql.streaming.stateStore.providerClass"] = (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        )
-    return settings

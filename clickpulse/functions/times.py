@@ -14,12 +14,12 @@ _MAX_MILLIS = 9_223_372_036_854_775  # beyond this, microseconds overflow 64 bit
 
 def instant_from_millis(ms: Column) -> Column:
     """Epoch milliseconds as a timestamp; NULL when the value cannot be represented."""
-    return F.when(F.abs(ms) <= F.lit(_MAX_MILLIS), F.timestamp_millis(ms))
+    return F.when(ms.between(-_MAX_MILLIS, _MAX_MILLIS), F.timestamp_millis(ms))
 
 
 def utc_date(ms: Column) -> Column:
-    """The UTC calendar date of an epoch-millisecond instant."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))
+    """The UTC calendar date of an epoch-millisecond instant; NULL beyond the calendar."""
+    return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).try_cast("int"))
 
 
 def utc_day_text(ms: Column) -> Column:
@@ -29,7 +29,7 @@ def utc_day_text(ms: Column) -> Column:
 
 def truncate_millis(ms: Column, step_ms: int) -> Column:
     """The instant truncated down to a multiple of ``step_ms`` since the epoch."""
-    return instant_from_millis(F.floor(ms / F.lit(step_ms)) * F.lit(step_ms))
+    return instant_from_millis(F.try_multiply(F.floor(ms / F.lit(step_ms)), F.lit(step_ms)))
 
 
 def ten_second_label(ms: Column) -> Column:

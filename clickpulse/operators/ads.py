@@ -112,20 +112,21 @@ def ad_click_trend(clicks: DataFrame, length_s: int = 60, slide_s: int = 10,
         return slots_to_windows(slot_counts(clicks, 10_000), length_s * 1000, slide_s * 1000, ten_second_label)
     if length_s % slide_s:
         raise ValueError("window length must be a multiple of the slide")
-    per_slot = clicks.where(F.col(window_on).isNotNull()).groupBy(
-        F.window(window_on, f"{slide_s} seconds"), "ad_id", ten_second_label(F.col("ts_ms")).alias("bucket")
-    ).agg(F.count(F.lit(1)).alias("click_count"))
-    k = F.explode(F.sequence(F.lit(0), F.lit(length_s // slide_s - 1))).alias("_k")
-    start = F.unix_millis("window.start") - F.col("_k").cast("bigint") * F.lit(slide_s * 1000)
-    spread = per_slot.select("window", "ad_id", "bucket", "click_count", k).select(
-        instant_from_millis(start).alias("window_start"),
-        instant_from_millis(start + F.lit(length_s * 1000)).alias("window_end"),
-        "ad_id", "bucket", "click_count",
-    )
-    # A bucket's clicks may arrive in several slots of one window, so counts are summed.
-    return spread.groupBy("window_start", "window_end", "ad_id", "bucket").agg(
-        F.sum("click_count").alias("click_count")
-    )
+    return arrival_slots_to_windows(arrival_slot_counts(clicks, slide_s * 1000), length_s * 1000, slide_s * 1000)
+
+
+def arrival_slot_counts(clicks: DataFrame, slot_ms: int) -> DataFrame:
+    """Clicks per (``ad_id``, arrival slot ``slot_ms``, ten-second ``bucket`` of the event time)."""
+    return clicks.groupBy(
+        F.window("kafka_timestamp", f"{slot_ms // 1000} seconds"), "ad_id", ten_second_label(F.col("ts_ms")).alias("bucket")
+    ).agg(F.count(F.lit(1)).alias("click_count")).select(
+        "ad_id", F.unix_millis("window.start").alias("slot_ms"), "bucket", "click_count")
+
+
+def arrival_slots_to_windows(counts: DataFrame, length_ms: int, slide_ms: int) -> DataFrame:
+    """Spread arrival slots over their sliding windows; a bucket's clicks may come from several slots."""
+    return slots_to_windows(counts, length_ms, slide_ms, lambda _: F.col("bucket")).groupBy(
+        "window_start", "window_end", "ad_id", "bucket").agg(F.sum("click_count").alias("click_count"))
 
 
 def hourly_ad_click_trend(clicks: DataFrame) -> DataFrame:
@@ -192,7 +193,7 @@ def topic_delivery_report(parsed_messages: DataFrame, late_after_s: int = 60) ->
     time) and ``max_lateness_seconds``.  One partial aggregate per partition key.
     """
     valid = F.col("status") == "valid"
-    lateness = (F.unix_micros("kafka_timestamp") - F.col("ts_ms") * F.lit(1000)) / F.lit(1_000_000)
+    lateness = (F.unix_micros("kafka_timestamp") - F.unix_micros("event_time")) / F.lit(1_000_000)
     return parsed_messages.groupBy("kafka_partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("kafka_offset").alias("distinct_offsets"),
@@ -329,3 +330,28 @@ SELECT p.kafka_partition, p.messages, p.distinct_offsets, p.messages - p.distinc
     v.max_lateness_seconds
 FROM per_partition p LEFT JOIN valid v ON p.kafka_partition IS NOT DISTINCT FROM v.kafka_partition
 """
+
+AD_CLICKS_WITH_CITY_ID_SQL = f"""
+WITH {_topic_clicks_sql()},
+cities AS (SELECT city_name, max(city_id) AS city_id FROM city_info GROUP BY city_name)
+SELECT kafka_partition, kafka_offset, ts_ms, city, user_id, ad_id, coalesce(c.city_id, 0)::BIGINT AS city_id
+FROM clicks LEFT JOIN cities c ON city = c.city_name
+"""
+
+AD_CLICK_ARRIVAL_TREND_SQL = f"""
+WITH {_topic_clicks_sql()},
+windows AS (
+    SELECT ad_id, (epoch_ms(kafka_timestamp) // 10000) * 10000 - k * 10000 AS start_ms,
+        printf('%02d:%d0', (ts_ms // 60000) % 60, (ts_ms // 10000) % 6) AS bucket
+    FROM clicks, range(0, 6) AS r(k))
+SELECT epoch_ms(start_ms) AS window_start, epoch_ms(start_ms + 60000) AS window_end, ad_id, bucket,
+    count(*)::BIGINT AS click_count
+FROM windows GROUP BY ALL
+"""
+
+# Clicks that arrive at most an hour after their own time.
+PUNCTUAL_AD_COUNTS_SQL = f"""
+WITH {_topic_clicks_sql()}
+SELECT strftime(epoch_ms(ts_ms), '%Y-%m-%d') AS day, area, city, ad_id, count(*)::BIGINT AS click_count
+FROM clicks WHERE epoch_us(kafka_timestamp) <= (ts_ms + 3600000) * 1000 GROUP BY ALL
+"""

@@ -38,24 +38,6 @@ def with_observed_sum(df: DataFrame, column: str, name: str = "side_total") -> t
     return df.observe(obs, F.coalesce(F.sum(column), F.lit(0)).alias("total")), obs
 
 
-def frequency_map(df: DataFrame, column: str, max_keys: int = 10_000) -> DataFrame:
-    """One row holding ``map<key, count>`` of ``column``; for small key sets only.
-
-    Counting is a partial aggregate.  Gathering the counts into one map puts
-    every distinct key in a single row, so at most ``max_keys + 1`` counted keys
-    are gathered and the job fails when there are more than ``max_keys``; use
-    the grouped counts for larger key sets.
-    """
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n")).limit(max_keys + 1)
-    return counts.agg(
-        F.when(
-            F.count(F.lit(1)) <= max_keys,
-            F.map_from_entries(F.collect_list(F.struct(F.col(column), F.col("n")))),
-        ).otherwise(F.raise_error(F.lit(f"more than {max_keys} distinct keys for a frequency map")))
-        .alias("frequencies")
-    )
-
-
 def mean_of(c: Column | str) -> Column:
     """Mean of the non-NULL values as a column: sum over count, NULL when there are none."""
     col = F.col(c) if isinstance(c, str) else c

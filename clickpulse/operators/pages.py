@@ -7,17 +7,13 @@ all rows before any filtering, so a detour 1 -> 9 -> 2 holds no 1 -> 2 step.
 Sessions are skewed (a crawler can hold a large share of all rows), so steps are
 found in two levels instead of one window per session:
 
-1. rows are cut into chunks by the hour prefix of ``action_time`` (the minute
-   prefix for hot sessions, those with more than ``HOT_ROWS`` rows, found by a
-   cheap count per session, and the second for sessions a hundred times
-   larger); a window per (session, chunk) pairs each row with the next one
-   inside its chunk;
-2. only the first and last row of each chunk go on to a second, tiny window per
+1. rows are cut into chunks by the minute of ``action_time``; a window per
+   (session, chunk) pairs each row with the next one inside its chunk;
+2. only the first and last row of each chunk go on to a second, small window per
    session that links each chunk's last row to the next chunk's first row.
 
-A session spanning many hours is thus spread over many tasks, while the second
-level sees two rows per chunk.  Because the chunk is a prefix of the sort key,
-chunk order and row order agree for any text in ``action_time``.
+A long session is thus spread over many tasks.  Because the chunk is a prefix of
+the sort key, chunk order and row order agree for any text in ``action_time``.
 """
 
 from __future__ import annotations
@@ -27,14 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.config import bounded_broadcast, work_root
-
 
 FUNNEL_PAGES = (1, 2, 3, 4, 5, 6, 7)
-CHUNK_PREFIX = 13  # 'yyyy-MM-dd HH': one chunk per session and hour
-HOT_CHUNK_PREFIX = 16  # 'yyyy-MM-dd HH:mm': one chunk per minute for sessions above HOT_ROWS
-VERY_HOT_CHUNK_PREFIX = 19  # 'yyyy-MM-dd HH:mm:ss': one chunk per second above 100 x HOT_ROWS
-HOT_ROWS = 100_000
+CHUNK_PREFIX = 16  # 'yyyy-MM-dd HH:mm'
 
 
 def page_visits(actions: DataFrame) -> DataFrame:
@@ -42,51 +33,22 @@ def page_visits(actions: DataFrame) -> DataFrame:
     return actions.groupBy("page_id").agg(F.count(F.lit(1)).alias("visits"))
 
 
-def _chunks(actions: DataFrame, keys: list[str], chunk_prefix: int, hot_rows: int | None) -> DataFrame:
-    """Rows as (keys, _t, _p, _chunk) with finer chunks for large groups.
-
-    Groups of more than ``hot_rows`` rows are chunked by minute, and groups of
-    more than 100 times that by second.
-    """
-    base = actions.select(*keys, F.col("action_time").alias("_t"), F.col("page_id").alias("_p"))
-    coarse = F.substring("_t", 1, chunk_prefix)
-    if not hot_rows:
-        return base.withColumn("_chunk", coarse)
-    work_root(actions.sparkSession)
-    # The hot set is materialised once, so its size check and the join read the same result.
-    hot = (
-        actions.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > hot_rows)
-        .checkpoint()
-    )
-    # At most (rows / hot_rows) groups are hot; the broadcast is still checked.
-    marked = base.join(bounded_broadcast(hot), keys, "left")
-    minute = F.substring(F.col("_t"), 1, max(HOT_CHUNK_PREFIX, chunk_prefix))
-    second = F.substring(F.col("_t"), 1, max(VERY_HOT_CHUNK_PREFIX, chunk_prefix))
-    chunk = (
-        F.when(F.col("_n") > F.lit(hot_rows * 100), second)
-        .when(F.col("_n").isNotNull(), minute)
-        .otherwise(coarse)
-    )
-    return marked.select(*keys, "_t", "_p", chunk.alias("_chunk"))
+def _chunks(actions: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows as (keys, _t, _p, _chunk), one chunk per minute."""
+    return actions.select(*keys, F.col("action_time").alias("_t"), F.col("page_id").alias("_p"),
+                          F.substring("action_time", 1, CHUNK_PREFIX).alias("_chunk"))
 
 
-def page_steps(
-    actions: DataFrame,
-    keys: Sequence[str] = ("session_id",),
-    chunk_prefix: int = CHUNK_PREFIX,
-    hot_rows: int | None = HOT_ROWS,
-) -> DataFrame:
+def page_steps(actions: DataFrame, keys: Sequence[str] = ("session_id",)) -> DataFrame:
     """Every direct step inside each ``keys`` group: ``*keys, from_page, to_page``.
 
     A group of n rows gives n - 1 steps.  Steps inside a chunk come from one
     window pass; the first and last row of every chunk come from a partial
     aggregate (min and max of ``(action_time, page_id)``), and a window over
-    those few rows per group links consecutive chunks.  ``hot_rows=None``
-    skips the search for hot groups.
+    those few rows per group links consecutive chunks.
     """
     keys = list(keys)
-    rows = _chunks(actions, keys, chunk_prefix, hot_rows)
+    rows = _chunks(actions, keys)
     w = Window.partitionBy(*keys, "_chunk").orderBy("_t", "_p")
     inside = (
         rows.select(*keys, F.col("_p").alias("from_page"), F.lead("_p").over(w).alias("to_page"))
@@ -172,32 +134,27 @@ def page_conversion_by_day(actions: DataFrame, pages: Sequence[int] = FUNNEL_PAG
     return _with_rates(hops, visits, ["day"])
 
 
-def session_page_path_chunks(
-    actions: DataFrame, chunk_prefix: int = CHUNK_PREFIX, hot_rows: int | None = HOT_ROWS
-) -> DataFrame:
-    """Each session's visited pages in order, one row per time chunk (``session_id, chunk, pages``).
+def session_page_path_chunks(actions: DataFrame) -> DataFrame:
+    """Each session's visited pages in order, one row per minute (``session_id, chunk, pages``).
 
-    The chunk is the hour prefix of ``action_time`` (the minute prefix for hot
-    sessions); concatenating a session's rows in ``chunk`` order gives its full
-    path, while no single row has to hold a whole crawler session.
+    Concatenating a session's rows in ``chunk`` order gives its full path, while
+    no single row has to hold a whole crawler session.
     """
-    rows = _chunks(actions, ["session_id"], chunk_prefix, hot_rows)
+    rows = _chunks(actions, ["session_id"])
     return rows.groupBy("session_id", F.col("_chunk").alias("chunk")).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_t", "_p"))), lambda r: r["_p"]).alias("pages")
     )
 
 
-def session_page_paths(
-    actions: DataFrame, chunk_prefix: int = CHUNK_PREFIX, hot_rows: int | None = HOT_ROWS
-) -> DataFrame:
+def session_page_paths(actions: DataFrame) -> DataFrame:
     """Each session's visited pages in order (``session_id``, ``pages``).
 
-    Pages are first gathered and sorted per (session, chunk) in parallel, with
-    minute chunks for hot sessions; the per-session step only concatenates the
-    already sorted chunk lists.  The final list of a session is one row, so it
-    must fit in a task's memory; ``session_page_path_chunks`` keeps rows bounded.
+    Pages are first gathered and sorted per (session, minute) in parallel; the
+    per-session step only concatenates the sorted lists.  The list of a session
+    is one row, so it must fit in a task's memory; ``session_page_path_chunks``
+    keeps rows bounded.
     """
-    pieces = session_page_path_chunks(actions, chunk_prefix, hot_rows)
+    pieces = session_page_path_chunks(actions)
     return pieces.groupBy("session_id").agg(
         F.flatten(
             F.transform(
@@ -259,11 +216,6 @@ FROM user_actions GROUP BY session_id
 """
 
 SESSION_PAGE_PATH_CHUNKS_SQL = f"""
-WITH sizes AS (SELECT session_id, count(*) AS n FROM user_actions GROUP BY session_id)
-SELECT a.session_id,
-    substr(a.action_time, 1, CASE WHEN s.n > {HOT_ROWS * 100} THEN {VERY_HOT_CHUNK_PREFIX}
-                                  WHEN s.n > {HOT_ROWS} THEN {HOT_CHUNK_PREFIX} ELSE {CHUNK_PREFIX} END) AS chunk,
-    list(a.page_id ORDER BY a.action_time, a.page_id) AS pages
-FROM user_actions a JOIN sizes s ON a.session_id IS NOT DISTINCT FROM s.session_id
-GROUP BY ALL
+SELECT session_id, substr(action_time, 1, {CHUNK_PREFIX}) AS chunk, list(page_id ORDER BY action_time, page_id) AS pages
+FROM user_actions GROUP BY ALL
 """

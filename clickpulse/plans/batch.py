@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpulse.config import run_folder
 from clickpulse.operators import (
     ads,
     categories,
     keywords,
+    lookup,
     pages,
     partitions,
     products,
@@ -31,8 +33,9 @@ def _actions(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_action_log(spark: SparkSession, folder: str) -> DataFrame:
     """Parse ``action_lines``, land typed rows and rejects in one pass, return the typed table."""
     out = run_folder(spark, "action_log")
-    landing.land(action_log.parse_action_lines(read_table(spark, folder, "action_lines")), out)
-    return landing.read_valid(spark, out, ACTION_LOG_FIELDS)
+    parsed = action_log.parse_action_lines(read_table(spark, folder, "action_lines"))
+    landing.land(parsed, out)
+    return landing.read_valid(spark, out, ACTION_LOG_FIELDS, parsed.schema)
 
 
 def action_log_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +144,7 @@ def session_page_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_page_path_chunks(spark: SparkSession, folder: str) -> DataFrame:
-    """Each session's pages in visiting order, one row per hour of the session."""
+    """Each session's pages in visiting order, one row per minute of the session."""
     return pages.session_page_path_chunks(_actions(spark, folder))
 
 
@@ -203,8 +206,9 @@ def top_products_overall(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_ad_log(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the batch ad log, land typed rows and rejects in one pass, return the typed table."""
     out = run_folder(spark, "ad_log")
-    landing.land(ad_log.parse_ad_log(read_table(spark, folder, "ad_log_lines")), out)
-    return landing.read_valid(spark, out, ad_log.AD_LOG_COLUMNS)
+    parsed = ad_log.parse_ad_log(read_table(spark, folder, "ad_log_lines"))
+    landing.land(parsed, out)
+    return landing.read_valid(spark, out, ad_log.AD_LOG_COLUMNS, parsed.schema)
 
 
 def province_ad_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,8 +231,9 @@ def _clicks(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_ad_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the ad-click topic dump, land clicks and malformed messages, return the clicks."""
     out = run_folder(spark, "ad_topic")
-    landing.land(ad_topic.parse_messages(read_table(spark, folder, "ad_stream")), out)
-    return landing.read_valid(spark, out, [*ad_topic.TOPIC_COLUMNS, *ad_topic.CLICK_COLUMNS])
+    parsed = ad_topic.parse_messages(read_table(spark, folder, "ad_stream"))
+    landing.land(parsed, out)
+    return landing.read_valid(spark, out, [*ad_topic.TOPIC_COLUMNS, *ad_topic.CLICK_COLUMNS], parsed.schema)
 
 
 def daily_top_ads_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,8 +276,9 @@ def _profiles(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_profiles_json(spark: SparkSession, folder: str) -> DataFrame:
     """Parse profile JSON Lines with a declared schema, land rows and rejects, return the rows."""
     out = run_folder(spark, "profiles")
-    landing.land(profiles.parse_json_lines(read_table(spark, folder, "profile_json")), out)
-    return landing.read_valid(spark, out, PROFILES.fieldNames())
+    parsed = profiles.parse_json_lines(read_table(spark, folder, "profile_json"))
+    landing.land(parsed, out)
+    return landing.read_valid(spark, out, PROFILES.fieldNames(), parsed.schema)
 
 
 def infer_profile_json_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,3 +333,18 @@ def text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the text lines to a new folder of text files and read them back."""
     lines = read_table(spark, folder, "socket_lines").select("value")
     return text.text_roundtrip(lines, run_folder(spark, "text_lines"))
+
+
+def top_products_by_area_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """The top three products of each area, as chained Spark SQL over named views."""
+    return products.top_products_by_area_sql(
+        _actions(spark, folder), read_table(spark, folder, "city_info"), read_table(spark, folder, "product_info"))
+
+
+def ad_clicks_with_city_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks of the ad topic with the id of the city they name: the last id of a shared name, 0 for unknown ones."""
+    clicks = ad_topic.ad_clicks(read_table(spark, folder, "ad_stream"))
+    cities = read_table(spark, folder, "city_info").select(
+        F.col("city_name").alias("city"), "city_id", F.col("city_id").alias("position"))
+    found = lookup.broadcast_lookup(clicks, cities, "city", "city_id", "city_id", position="position")
+    return found.select("kafka_partition", "kafka_offset", "ts_ms", "city", "user_id", "ad_id", "city_id")

@@ -3,7 +3,8 @@
 The folder's ``ad_stream`` and ``socket_lines`` tables are replayed as streams
 with an ``availableNow`` trigger: the job consumes everything present, stops,
 and the result is read back from its sink.  Every call uses fresh checkpoint
-and output folders below the session's work root.
+and output folders below the session's work root.  A table may be one file or a
+folder of part files: the path pattern makes Spark list what it finds in both.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.config import run_folder
+from clickpulse.functions.times import instant_from_millis
+from clickpulse.schemas import TIMED_LINES
 from clickpulse.sources import ad_topic, landing, text
 from clickpulse.sources.line_feed import register_line_feed
 from clickpulse.streaming import ads as ad_streams
@@ -21,11 +24,11 @@ _COUNTS = "day string, area string, city string, ad_id string, click_count bigin
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return ad_topic.topic_dump_stream(spark, folder, "ad_stream.parquet")
+    return ad_topic.topic_dump_stream(spark, f"{folder}/ad_stream.parque[t]")
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return text.timed_lines_stream(spark, folder, "socket_lines.parquet")
+    return text.timed_lines_stream(spark, f"{folder}/socket_lines.parque[t]")
 
 
 def _run(spark: SparkSession, name: str, start) -> str:
@@ -38,7 +41,8 @@ def stream_ingest_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the topic dump as a stream and land its clicks exactly once."""
     out = _run(spark, "ad_clicks", lambda o, c: ad_streams.land_clicks(
         _messages(spark, folder), o, c, runner.AVAILABLE_NOW))
-    return landing.read_valid(spark, out, ad_streams.LANDED_CLICK_COLUMNS)
+    return landing.read_valid(spark, out, ad_streams.LANDED_CLICK_COLUMNS,
+                              ad_topic.parse_messages(_messages(spark, folder)).schema)
 
 
 def daily_top_ads_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,21 +69,26 @@ def daily_ad_counts_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def ad_click_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
     """One-minute windows every ten seconds: clicks per ad and 10-second bucket."""
     out = _run(spark, "ad_click_trend", lambda o, c: ad_streams.click_trend(
-        _messages(spark, folder), o, c, False, runner.AVAILABLE_NOW))
-    return sinks.read_latest(
-        spark, out, "window_start timestamp, window_end timestamp, ad_id string, bucket string, click_count bigint")
+        _messages(spark, folder), o, c, trigger=runner.AVAILABLE_NOW))
+    return ad_streams.read_click_trend(spark, out)
+
+
+def ad_click_arrival_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks that arrived in one-minute windows every ten seconds, per ad and bucket of their own time."""
+    out = _run(spark, "ad_click_arrival_trend", lambda o, c: ad_streams.click_trend(
+        _messages(spark, folder), o, c, window_on="kafka_timestamp", trigger=runner.AVAILABLE_NOW))
+    return ad_streams.read_click_trend(spark, out, window_on="kafka_timestamp")
 
 
 def hourly_ad_click_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
     """One-hour windows every minute: clicks per ad and minute bucket."""
     out = _run(spark, "hourly_ad_click_trend", lambda o, c: ad_streams.click_trend(
-        _messages(spark, folder), o, c, True, runner.AVAILABLE_NOW))
-    return sinks.read_latest(
-        spark, out, "window_start timestamp, window_end timestamp, ad_id string, bucket timestamp, click_count bigint")
+        _messages(spark, folder), o, c, slot_s=60, trigger=runner.AVAILABLE_NOW))
+    return ad_streams.read_click_trend(spark, out, 3600, 60, bucket=instant_from_millis)
 
 
 def ad_counts_watermarked_stream(spark: SparkSession, folder: str, lateness: str = "1 hour") -> DataFrame:
-    """Running daily ad counts that drop clicks later than ``lateness``."""
+    """Running daily ad counts without clicks that arrive more than ``lateness`` after their time."""
     out = _run(spark, "ad_counts_watermarked", lambda o, c: ad_streams.watermarked_counts(
         _messages(spark, folder), o, c, lateness, runner.AVAILABLE_NOW))
     return sinks.read_latest(spark, out, _COUNTS)
@@ -114,14 +123,14 @@ def running_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts accumulated from the start of the line stream."""
     out = _run(spark, "running_word_counts", lambda o, c: word_streams.running_word_counts(
         _lines(spark, folder), o, c, runner.AVAILABLE_NOW))
-    return sinks.read_latest(spark, out, "word string, count bigint")
+    return word_streams.read_running_word_counts(spark, out)
 
 
 def socket_line_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land every line of the feed with its arrival time, exactly once."""
     out = _run(spark, "landed_lines", lambda o, c: word_streams.land_lines(
         _lines(spark, folder), o, c, runner.AVAILABLE_NOW))
-    return spark.read.parquet(out).select("value", "arrival_ts")
+    return spark.read.schema(TIMED_LINES).parquet(out)
 
 
 def stream_console_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,4 +148,4 @@ def line_feed_ingest(spark: SparkSession, spool: str) -> DataFrame:
     query = word_streams.land_lines(source, f"{run}/out", f"{run}/checkpoint", runner.AVAILABLE_NOW,
                                     columns=("value",))
     runner.run_to_end(query)
-    return spark.read.parquet(f"{run}/out").select("value")
+    return spark.read.schema("value string").parquet(f"{run}/out")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 VALID = "valid"
 QUARANTINED = "quarantined"
@@ -22,9 +23,9 @@ def land(parsed: DataFrame, path: str, mode: str = "errorifexists") -> None:
     parsed.write.mode(mode).partitionBy("status").parquet(path)
 
 
-def read_valid(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The typed table of a landing: valid rows with their typed columns."""
-    return spark.read.parquet(path).where(F.col("status") == VALID).select(*columns)
+def read_valid(spark: SparkSession, path: str, columns: Sequence[str], schema: StructType) -> DataFrame:
+    """The typed table of a landing with the parsed frame's ``schema``: valid rows with their typed columns."""
+    return spark.read.schema(schema).parquet(path).where(F.col("status") == VALID).select(*columns)
 
 
 def read_quarantine(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

@@ -107,18 +107,22 @@ class LineFeedStreamReader(DataSourceStreamReader):
         self.split_bytes = int(options.get("splitBytes", DEFAULT_SPLIT_BYTES))
 
     def initialOffset(self) -> dict:
-        return {"file": "", "pos": 0}
+        return {"file": "", "pos": 0, "files": 0}
 
     def latestOffset(self) -> dict:
         files = _spool_files(self.folder)
         if not files:
             return self.initialOffset()
         name, _, size = files[-1]
-        return {"file": name, "pos": size}
+        return {"file": name, "pos": size, "files": len(files)}
 
     def partitions(self, start: dict, end: dict) -> list[ByteRange]:
         parts: list[ByteRange] = []
-        for name, path, size in _spool_files(self.folder):
+        files = _spool_files(self.folder)
+        if sum(name <= start["file"] for name, _, _ in files) > start["files"]:
+            raise ValueError(f"a file was added to {self.folder} whose name sorts before {start['file']}, "
+                             "which was already read; give new files greater names")
+        for name, path, size in files:
             if name < start["file"] or name > end["file"]:
                 continue
             lo = start["pos"] if name == start["file"] else 0

@@ -10,15 +10,15 @@ the state store, and sinks ignore batches they already committed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickpulse.functions.times import instant_from_millis, ten_second_label, utc_day_of, utc_day_text
+from clickpulse.functions.times import ten_second_label, utc_day_text
 from clickpulse.operators import ads
 from clickpulse.sources import ad_topic
 from clickpulse.streaming import runner
-from clickpulse.streaming.sinks import UpsertSink
+from clickpulse.streaming.sinks import UpsertSink, read_latest
 
 DAY_KEYS = ["day", "area", "city", "ad_id"]
 LANDED_CLICK_COLUMNS = ["kafka_partition", "kafka_offset", "ts_ms", "event_time", "area", "city", "user_id", "ad_id"]
@@ -86,42 +86,54 @@ def daily_counts_upsert(messages: DataFrame, out: str, checkpoint: str,
     return runner.start(clicks.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
-def click_trend(messages: DataFrame, out: str, checkpoint: str, hourly: bool = False,
+def click_trend(messages: DataFrame, out: str, checkpoint: str, slot_s: int = 10, window_on: str = "event_time",
                 trigger: dict | None = None, lateness: str | None = None) -> StreamingQuery:
-    """Sliding-window click trend per ad on event time.
-
-    One-minute windows every 10 s with ``mm:s0`` buckets, or with ``hourly`` one-hour
-    windows every minute with minute buckets.  The checkpointed state holds one
-    count per (ad, slot), where a slot is one slide long; each batch spreads the
-    slots it changed over their windows and the sink replaces those rows.  By
-    default no watermark is set, so no click is dropped for lateness and slot
-    state lives as long as the query; ``lateness`` (e.g. ``"2 hours"``) bounds the
-    state by dropping clicks later than that.
+    """Clicks per ad and ``slot_s``-second slot, from which sliding trends are made.
+
+    The state and the stored table hold one count per (ad, slot), split by hour,
+    so a batch rewrites only the hours it touches; ``read_click_trend`` spreads
+    the slots over windows of any length.  Slots follow the event time, or with
+    ``window_on="kafka_timestamp"`` the arrival, and then keep the ten-second
+    label of the event time.  By default no click is dropped for lateness and
+    slots live as long as the query; ``lateness`` (e.g. ``"2 hours"``) bounds the
+    state of event-time slots by dropping clicks later than that.
     """
-    slot_ms, length_ms = (60_000, 3_600_000) if hourly else (10_000, 60_000)
-    bucket = instant_from_millis if hourly else ten_second_label
-    trigger = trigger or runner.every(60 if hourly else 10)
     clicks = ad_topic.ad_clicks(messages)
     if lateness:
         clicks = clicks.withWatermark("event_time", lateness)
-    counts = ads.slot_counts(clicks, slot_ms)
+    by_event = window_on == "event_time"
+    counts = ads.slot_counts(clicks, slot_s * 1000) if by_event else ads.arrival_slot_counts(clicks, slot_s * 1000)
     sink = UpsertSink(
-        out, ["window_start", "window_end", "ad_id", "bucket"], ["click_count"], combine="replace",
-        prepare=lambda b: ads.slots_to_windows(b, length_ms, slot_ms, bucket),
-        partition=utc_day_of(F.col("window_start")),
+        out, ["ad_id", "slot_ms"] if by_event else ["ad_id", "slot_ms", "bucket"], ["click_count"], combine="replace",
+        partition=F.floor(F.col("slot_ms") / F.lit(3_600_000)),
     )
-    return runner.start(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
+    return runner.start(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint,
+                        trigger or runner.every(slot_s))
+
+
+def read_click_trend(spark: SparkSession, out: str, length_s: int = 60, slide_s: int = 10,
+                     window_on: str = "event_time", bucket=ten_second_label) -> DataFrame:
+    """Clicks per (sliding window, ad, ``bucket``) from the slots that ``click_trend`` keeps.
+
+    ``slide_s`` must be a multiple of the slot length and divide ``length_s``.
+    """
+    if window_on == "event_time":
+        slots = read_latest(spark, out, "ad_id string, slot_ms bigint, click_count bigint")
+        return ads.slots_to_windows(slots, length_s * 1000, slide_s * 1000, bucket)
+    slots = read_latest(spark, out, "ad_id string, slot_ms bigint, bucket string, click_count bigint")
+    return ads.arrival_slots_to_windows(slots, length_s * 1000, slide_s * 1000)
 
 
 def watermarked_counts(messages: DataFrame, out: str, checkpoint: str, lateness: str = "1 hour",
                        trigger: dict = runner.every(3)) -> StreamingQuery:
-    """Running clicks per (day, area, city, ad), dropping clicks later than ``lateness``.
+    """Running clicks per (day, area, city, ad), without those that arrive more than ``lateness`` after their time.
 
-    Days are one-day event-time windows behind a watermark, so the state of a
-    day is dropped once the watermark passes its end and clicks arriving after
-    that no longer count.  This bounds state for jobs that run indefinitely.
+    Each click is judged by its own arrival, so the counts don't depend on how
+    the stream is cut into batches.  Days are event-time windows behind a
+    watermark, which only clears the state of days that can't change any more.
     """
-    clicks = ad_topic.ad_clicks(messages).withWatermark("event_time", lateness)
+    punctual = F.col("kafka_timestamp") <= F.col("event_time") + F.expr(f"INTERVAL '{lateness}'")
+    clicks = ad_topic.ad_clicks(messages).where(punctual).withWatermark("event_time", lateness)
     # The window keeps its default name: renaming it drops the event-time mark the watermark needs.
     counts = clicks.groupBy(F.window("event_time", "1 day"), "area", "city", "ad_id").agg(
         F.count(F.lit(1)).alias("click_count")

@@ -4,7 +4,7 @@
 ``<root>/batch_id=<n>``, for results that are whole in every batch (a preview,
 per-batch counts).  A folder counts once its ``_SUCCESS`` marker
 exists, and a replayed batch (after a failure between the sink write and the
-checkpoint commit) finds its folder committed and leaves it alone.
+checkpoint commit) writes the same folder again.
 
 ``UpsertSink`` keeps a keyed table split into partitions by a column such as
 the day.  A batch merges its rows into the partitions it touches only, writing
@@ -12,7 +12,8 @@ each as a new version ``<root>/part=<p>/batch_id=<n>``; partitions it does not
 touch are neither read nor copied.  After the write, an empty commit marker
 ``<root>/_commits/<n>`` is created; readers use, per partition, the newest
 version whose batch has a marker, and a replayed batch rewrites the same
-versions (dynamic partition overwrite) or, once marked, is skipped.  With
+versions (dynamic partition overwrite) from earlier batches only, which also
+renews the query's state.  With
 ``combine="add"`` batch values are added to the stored ones, with
 ``combine="replace"`` batch rows (running values from a stateful aggregate in
 update mode) replace the stored rows of the same key.  The merge is a union and
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 _PREFIX = "batch_id="
 _PART = "part="
 _COMMITS = "_commits"
+_OWNER = "_query"
 _NO_PART = "none"
 
 
@@ -132,6 +134,25 @@ class _CommitLog:
     def __init__(self, root: str):
         self.root = root
         self._ids: list[int] | None = None
+        self._claimed = False
+
+    def claim(self, spark: SparkSession) -> None:
+        """Note the streaming query that writes here, and refuse any other.
+
+        A query's id lives in its checkpoint.  With a new checkpoint its batches
+        are numbered from 0 again, and would replace those of the old query.
+        """
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if self._claimed or not query:
+            return
+        owners = _children(spark, f"{self.root}/{_OWNER}", "")
+        if owners and query not in owners:
+            raise ValueError(f"{self.root} was written by a query with another checkpoint; "
+                             "restart with that checkpoint, or give the new one a new output folder")
+        if not owners:
+            jvm, _, fs = _fs(spark, self.root)
+            fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{_OWNER}/{query}"), True).close()
+        self._claimed = True
 
     def ids(self, spark: SparkSession) -> list[int]:
         if self._ids is None:
@@ -154,8 +175,8 @@ class SnapshotSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in self.log.ids(spark):
-            return
+        self.log.claim(spark)
+        self.log.ids(spark)
         out = self.transform(batch) if self.transform else batch
         out.write.mode("overwrite").parquet(snapshot_path(self.root, batch_id))
         self.log.add(batch_id)
@@ -194,9 +215,8 @@ class UpsertSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        self.log.claim(spark)
         done = self.log.ids(spark)
-        if batch_id in done:
-            return
         rows = self.prepare(batch) if self.prepare else batch
         rows = rows.select(*self.keys, *self.values).withColumn("part", self._part())
         earlier = {i for i in done if i < batch_id}

@@ -9,13 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickpulse.functions.times import utc_day_of
 from clickpulse.operators import words
 from clickpulse.streaming import runner
-from clickpulse.streaming.sinks import SnapshotSink, UpsertSink
-
-
-WORD_BUCKETS = 16
+from clickpulse.streaming.sinks import SnapshotSink, UpsertSink, read_all
 
 
 def batch_word_counts(lines: DataFrame, out: str, checkpoint: str, interval_s: int = 3,
@@ -38,8 +34,6 @@ def batch_word_counts(lines: DataFrame, out: str, checkpoint: str, interval_s: i
 
 def read_batch_word_counts(spark, out: str) -> DataFrame:
     """Per (batch_start, word) counts written by ``batch_word_counts``."""
-    from clickpulse.streaming.sinks import read_all
-
     parts = read_all(spark, out, "batch_start timestamp, word string, count bigint")
     return parts.groupBy("batch_start", "word").agg(F.sum("count").alias("count"))
 
@@ -58,23 +52,27 @@ def windowed_word_counts(lines: DataFrame, out: str, checkpoint: str, length_s:
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(
         UpsertSink(out, ["window_start", "window_end", "word"], ["count"], combine="replace",
-                   partition=utc_day_of(F.col("window_start")))
+                   partition=F.floor(F.unix_seconds("window_start") / F.lit(60)))
     )
     return runner.start(writer, checkpoint, trigger)
 
 
 def running_word_counts(lines: DataFrame, out: str, checkpoint: str,
                         trigger: dict = runner.every(3)) -> StreamingQuery:
-    """Word counts accumulated from the start of the stream in checkpointed state."""
-    counts = words.word_count(lines)
-    # Words have no time; a hash bucket splits the table so each version stays small.
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        UpsertSink(out, ["word"], ["count"], combine="replace",
-                   partition=F.pmod(F.hash("word"), F.lit(WORD_BUCKETS)))
-    )
+    """Word counts accumulated from the start of the stream in checkpointed state.
+
+    Each batch writes only the words it changed, with their new totals; read the
+    current ones with ``read_running_word_counts``.
+    """
+    writer = words.word_count(lines).writeStream.outputMode("update").foreachBatch(SnapshotSink(out))
     return runner.start(writer, checkpoint, trigger)
 
 
+def read_running_word_counts(spark, out: str) -> DataFrame:
+    """The newest total of every word; totals never fall, so it is the greatest one."""
+    return read_all(spark, out, "word string, count bigint").groupBy("word").agg(F.max("count").alias("count"))
+
+
 def land_lines(lines: DataFrame, out: str, checkpoint: str, trigger: dict = runner.every(3),
                columns=("value", "arrival_ts")) -> StreamingQuery:
     """Append every line (with its arrival time) to a Parquet table, exactly once."""
@@ -94,7 +92,8 @@ def recorded_preview(lines: DataFrame, out: str, checkpoint: str, rows: int = 10
     """Like ``console_preview`` but also keeps each batch's previewed rows under ``out``."""
 
     def show_and_keep(batch: DataFrame) -> DataFrame:
-        head = batch.limit(rows)
+        # Taken once, so that the printed and the kept rows are the same.
+        head = batch.sparkSession.createDataFrame(batch.take(rows), batch.schema)
         head.show(rows, truncate=False)
         return head
 

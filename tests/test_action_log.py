@@ -98,18 +98,10 @@ def test_steps_link_chunks_of_a_long_session(spark):
     ]
     actions = raw_actions(spark, lines)
     steps = [(r.from_page, r.to_page) for r in pages.page_steps(actions).collect()]
-    one_chunk = [(r.from_page, r.to_page) for r in pages.page_steps(actions, chunk_prefix=4).collect()]
-    hot = [(r.from_page, r.to_page) for r in pages.page_steps(actions, hot_rows=2).collect()]
-    # With 7 rows and hot_rows=0.05 the session is "very hot" and chunked by second.
-    very_hot = [(r.from_page, r.to_page) for r in pages.page_steps(actions, hot_rows=0.05).collect()]
-    assert sorted(very_hot) == [(1, 1), (1, 2), (2, 3), (3, 3), (3, 4), (4, 4)]
-    plain = [(r.from_page, r.to_page) for r in pages.page_steps(actions, hot_rows=None).collect()]
-    want = [(1, 1), (1, 2), (2, 3), (3, 3), (3, 4), (4, 4)]
-    assert sorted(steps) == want and sorted(one_chunk) == want and sorted(hot) == want and sorted(plain) == want
+    assert sorted(steps) == [(1, 1), (1, 2), (2, 3), (3, 3), (3, 4), (4, 4)]
     path = pages.session_page_paths(actions).collect()[0].pages
-    hot_path = pages.session_page_paths(actions, hot_rows=2).collect()[0].pages
-    assert path == hot_path == [1, 1, 2, 3, 3, 4, 4]
-    chunks = sorted((r.chunk, r.pages) for r in pages.session_page_path_chunks(actions, hot_rows=2).collect())
+    assert path == [1, 1, 2, 3, 3, 4, 4]
+    chunks = sorted((r.chunk, r.pages) for r in pages.session_page_path_chunks(actions).collect())
     assert [c for c, _ in chunks] == ["2024-03-01 09:59", "2024-03-01 10:00", "2024-03-01 10:59",
                                       "2024-03-01 11:05", "2024-03-01 12:00"]
     assert [p for _, ps in chunks for p in ps] == path

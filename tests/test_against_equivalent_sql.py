@@ -70,6 +70,10 @@ CASES = {
     "windowed_word_count_stream": (streams.windowed_word_count_stream, words.WINDOWED_WORD_COUNT_SQL),
     "tumbling_word_count_stream": (streams.tumbling_word_count_stream, words.TUMBLING_WORD_COUNT_SQL),
     "running_word_count_stream": (streams.running_word_count_stream, words.WORD_COUNT_SQL),
+    "top_products_by_area_sql": (batch.top_products_by_area_sql, products.TOP_PRODUCTS_BY_AREA_SQL),
+    "ad_clicks_with_city_id": (batch.ad_clicks_with_city_id, ads.AD_CLICKS_WITH_CITY_ID_SQL),
+    "ad_click_arrival_trend_stream": (streams.ad_click_arrival_trend_stream, ads.AD_CLICK_ARRIVAL_TREND_SQL),
+    "ad_counts_watermarked_stream": (streams.ad_counts_watermarked_stream, ads.PUNCTUAL_AD_COUNTS_SQL),
     "text_roundtrip": (batch.text_roundtrip, words.TEXT_ROUNDTRIP_SQL),
     "tokenize_lines": (batch.tokenize_lines, words.TOKENIZE_LINES_SQL),
 }

@@ -61,15 +61,6 @@ def test_partition_tagging_covers_every_row(spark):
     assert sorted(sizes) == [0, 1, 2, 3] and sum(sizes.values()) == 100
 
 
-def test_suggested_settings_scale_with_input():
-    from clickpulse.config import suggested_settings
-
-    small, big = suggested_settings(1 << 20), suggested_settings(100 << 40, streaming=True)
-    assert small["spark.sql.shuffle.partitions"] == "8"
-    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
-    assert "RocksDB" in big["spark.sql.streaming.stateStore.providerClass"]
-
-
 def test_connector_options():
     from clickpulse.sources import ad_topic, text
 

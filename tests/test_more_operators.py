@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from clickpulse.operators import ads, lookup, products, words
@@ -36,13 +34,6 @@ def test_global_sum_and_observation(spark):
     assert obs.get["total"] == 15
 
 
-def test_frequency_map_is_bounded(spark):
-    w = spark.createDataFrame([(v,) for v in ["hello", "hi", "hello", "hi", "world"]], "word string")
-    assert lookup.frequency_map(w, "word").collect()[0].frequencies == {"hello": 2, "hi": 2, "world": 1}
-    with pytest.raises(PySparkException):
-        lookup.frequency_map(w, "word", max_keys=2).collect()
-
-
 def test_mean_of_skips_nulls(spark):
     df = spark.createDataFrame([(18,), (19,), (20,), (None,)], "age bigint")
     assert df.agg(lookup.mean_of("age").alias("m")).collect()[0].m == 19.0

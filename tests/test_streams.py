@@ -8,14 +8,19 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from clickpulse.operators import ads
+from clickpulse.plans import streams
 from clickpulse.sources import ad_topic, landing, text
 from clickpulse.sources.line_feed import register_line_feed
 from clickpulse.streaming import ads as ad_streams
 from clickpulse.streaming import runner, sinks
 from clickpulse.streaming import words as word_streams
 
+from .conftest import data_root, spark_rows
+
 # Two micro-batches of ad clicks, made up for the tests: the second starts exactly at
 # midnight and then brings two late clicks for the day before.
 BATCH_1 = [
@@ -99,7 +104,7 @@ def test_upsert_is_idempotent_on_batch_id(spark, tmp_path):
     # Replaying the last batch, as after a failure before the checkpoint commit, changes nothing.
     last = sinks.committed_batches(spark, out)[-1]
     batch = ads.with_day(ad_topic.ad_clicks(ad_topic.topic_dump(spark, os.path.join(src, "b2.parquet"))))
-    sink = sinks.UpsertSink(out, ad_streams.DAY_KEYS, ["click_count"], combine="add",
+    sink = sinks.UpsertSink(out, ad_streams.DAY_KEYS, ["click_count"], combine="add", partition=F.col("day"),
                             prepare=lambda b: b.groupBy(*ad_streams.DAY_KEYS).count().withColumnRenamed("count", "click_count"))
     sink(batch, last)
     again = sorted((r.day, r.ad_id, r.click_count) for r in sinks.read_latest(spark, out).collect())
@@ -113,7 +118,8 @@ def test_landed_clicks_exactly_once_across_restarts(spark, tmp_path):
     run(ad_streams.land_clicks(replay(spark, src), out, ck, runner.AVAILABLE_NOW))
     write_messages(src, "b2", BATCH_2)
     run(ad_streams.land_clicks(replay(spark, src), out, ck, runner.AVAILABLE_NOW))
-    valid = landing.read_valid(spark, out, ad_streams.LANDED_CLICK_COLUMNS).collect()
+    valid = landing.read_valid(
+        spark, out, ad_streams.LANDED_CLICK_COLUMNS, ad_topic.parse_messages(replay(spark, src)).schema).collect()
     assert sorted(r.ts_ms for r in valid) == sorted(int(v.split(",")[0]) for v in BATCH_1 + BATCH_2)
     bad = landing.read_quarantine(spark, out, ["kafka_offset", "value"]).collect()
     assert sorted(r.reason for r in bad) == ["bad_timestamp", "null_value"]
@@ -123,8 +129,8 @@ def test_click_trend_windows(spark, tmp_path):
     src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     write_messages(src, "b1", BATCH_1)
     write_messages(src, "b2", BATCH_2)
-    run(ad_streams.click_trend(replay(spark, src), out, ck, False, runner.AVAILABLE_NOW))
-    rows = sinks.read_latest(spark, out).collect()
+    run(ad_streams.click_trend(replay(spark, src), out, ck, trigger=runner.AVAILABLE_NOW))
+    rows = ad_streams.read_click_trend(spark, out).collect()
     assert len(rows) == 36
     start = dt.datetime(2024, 3, 1, 23, 59, 10)
     one = sorted((r.ad_id, r.bucket, r.click_count) for r in rows if r.window_start == start)
@@ -134,16 +140,87 @@ def test_click_trend_windows(spark, tmp_path):
     assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, rows))
 
 
-def test_watermark_drops_clicks_later_than_the_limit(spark, tmp_path):
+def test_clicks_count_only_if_they_arrive_within_the_limit(spark, tmp_path):
+    # write_messages stamps arrivals in 2024-03-02 00:00 plus one second for each message so far.
+    src = str(tmp_path / "in")
+    start = _offset[0]
+    arrival = 1709337600000 + start * 1000
+    late, early = f"{arrival - 5001},North,Alpha,1,1", f"{arrival + 1000 - 5000},North,Alpha,1,1"
+    write_messages(src, "b1", [late, early])
+    write_messages(src, "b2", [f"{arrival + 7_200_000},North,Alpha,1,2", f"{arrival - 2000},North,Alpha,1,3"])
+    for cut, files in ((1, "one"), (2, "both")):
+        out, ck = str(tmp_path / f"out-{files}"), str(tmp_path / f"ck-{files}")
+        stream = ad_topic.topic_dump_stream(spark, src, max_files_per_trigger=cut)
+        run(ad_streams.watermarked_counts(stream, out, ck, "5 seconds", runner.AVAILABLE_NOW))
+        got = sorted((r.ad_id, r.click_count) for r in sinks.read_latest(spark, out).collect())
+        assert got == [("1", 1), ("2", 1), ("3", 1)]
+
+
+def _fail_after_commit(monkeypatch):
+    """Let every upsert finish and then fail, as when a process dies before its checkpoint is written."""
+    plain = sinks.UpsertSink.__call__
+
+    def crash(self, batch, batch_id):
+        plain(self, batch, batch_id)
+        raise RuntimeError("simulated crash")
+
+    monkeypatch.setattr(sinks.UpsertSink, "__call__", crash)
+
+
+@pytest.mark.parametrize("job, table", [(ad_streams.running_ad_counts, ""), (ad_streams.daily_top_ads, "/counts"),
+                                        (ad_streams.daily_counts_upsert, "")])
+def test_jobs_survive_a_crash_between_sink_and_checkpoint(spark, tmp_path, monkeypatch, job, table):
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    write_messages(src, "b1", BATCH_1)
+    with monkeypatch.context() as patch:
+        _fail_after_commit(patch)
+        with pytest.raises(Exception):
+            run(job(replay(spark, src), out, ck, trigger=runner.AVAILABLE_NOW))
+    write_messages(src, "b2", BATCH_2)
+    run(job(replay(spark, src), out, ck, trigger=runner.AVAILABLE_NOW))
+    got = sorted((r.day, r.ad_id, r.click_count) for r in sinks.read_latest(spark, out + table).collect())
+    assert got == WANT_COUNTS
+
+
+def test_a_new_checkpoint_on_old_output_is_refused(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    write_messages(src, "b1", BATCH_1)
+    run(ad_streams.daily_counts_upsert(replay(spark, src), out, str(tmp_path / "ck1"), runner.AVAILABLE_NOW))
+    with pytest.raises(Exception, match="another checkpoint"):
+        run(ad_streams.daily_counts_upsert(replay(spark, src), out, str(tmp_path / "ck2"), runner.AVAILABLE_NOW))
+
+
+def test_trend_batches_leave_earlier_hours_alone(spark, tmp_path):
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    write_messages(src, "b1", BATCH_1)
+    write_messages(src, "b2", ["1709341300000,North,Alpha,1,1"])
+    run(ad_streams.click_trend(replay(spark, src), out, ck, trigger=runner.AVAILABLE_NOW))
+    versions = {part: os.listdir(os.path.join(out, part)) for part in os.listdir(out) if part.startswith("part=")}
+    assert sorted(versions.values()) == [["batch_id=0"], ["batch_id=1"]]
+
+
+def test_periodic_trigger_picks_up_new_files(spark, tmp_path):
     src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     write_messages(src, "b1", BATCH_1)
-    write_messages(src, "b2", ["1709338200000,North,Alpha,100,1"])  # 2024-03-02 00:10
-    # Late rows are judged against the watermark of the batch before, so one more batch passes first.
-    write_messages(src, "b3", ["1709338201000,North,Alpha,106,1"])
-    write_messages(src, "b4", ["1709337599000,North,Alpha,105,5"])  # ten minutes late for 2024-03-01
-    run(ad_streams.watermarked_counts(replay(spark, src), out, ck, "5 seconds", runner.AVAILABLE_NOW))
+    query = ad_streams.running_ad_counts(replay(spark, src), out, ck, runner.every(0.5))
+    try:
+        query.processAllAvailable()
+        write_messages(src, "b2", BATCH_2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
     got = sorted((r.day, r.ad_id, r.click_count) for r in sinks.read_latest(spark, out).collect())
-    assert got == [("2024-03-01", "1", 2), ("2024-03-01", "2", 1), ("2024-03-01", "3", 1), ("2024-03-02", "1", 2)]
+    assert got == WANT_COUNTS
+
+
+@pytest.mark.parametrize("job", [streams.running_ad_counts_stream, streams.running_word_count_stream,
+                                 streams.socket_line_ingest, streams.stream_ingest_ad_clicks])
+def test_tables_may_be_files_or_folders(spark, tmp_path, job):
+    for name in ("ad_stream", "socket_lines"):
+        table = spark.read.parquet(os.path.join(data_root(), "sf0.001", f"{name}.parquet"))
+        table.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    from_file = job(spark, os.path.join(data_root(), "sf0.001"))
+    assert spark_rows(job(spark, str(tmp_path))) == spark_rows(from_file)
 
 
 def _lines_file(folder, name, rows):
@@ -183,7 +260,7 @@ def test_running_and_windowed_word_counts_resume(spark, tmp_path):
     _lines_file(src, "b", [("x", sec(5))])
     run(word_streams.running_word_counts(lines(), str(tmp_path / "r"), str(tmp_path / "rc"), runner.AVAILABLE_NOW))
     run(word_streams.windowed_word_counts(lines(), str(tmp_path / "w"), str(tmp_path / "wc"), 4, 2, runner.AVAILABLE_NOW))
-    running = sorted(tuple(r) for r in sinks.read_latest(spark, str(tmp_path / "r")).collect())
+    running = sorted(tuple(r) for r in word_streams.read_running_word_counts(spark, str(tmp_path / "r")).collect())
     assert running == [("x", 3), ("y", 1)]
     windowed = sorted((r.window_start.second, r.word, r["count"]) for r in sinks.read_latest(spark, str(tmp_path / "w")).collect())
     assert windowed == [(0, "x", 2), (0, "y", 1), (2, "x", 2), (4, "x", 1), (58, "x", 1), (58, "y", 1)]
@@ -208,6 +285,23 @@ def test_line_feed_reads_every_line_once_across_ranges_and_restarts(spark, tmp_p
     assert got == sorted(["alpha", "", "beta gamma", "δέλτα", "last line without newline\r", "x", "y"])
 
 
+def test_line_feed_refuses_a_file_that_sorts_before_those_read(spark, tmp_path):
+    spool, out, ck = tmp_path / "spool", str(tmp_path / "out"), str(tmp_path / "ck")
+    spool.mkdir()
+    register_line_feed(spark)
+
+    def ingest():
+        source = spark.readStream.format("linefeed").option("path", str(spool)).load()
+        run(word_streams.land_lines(source, out, ck, runner.AVAILABLE_NOW, columns=("value",)))
+
+    (spool / "002.txt").write_text("b\n")
+    ingest()
+    (spool / "001.txt").write_text("a\n")
+    (spool / "003.txt").write_text("c\n")
+    with pytest.raises(Exception, match="sorts before"):
+        ingest()
+
+
 def test_running_counts_on_the_rocksdb_state_store(spark, tmp_path):
     src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     key = "spark.sql.streaming.stateStore.providerClass"
@@ -224,9 +318,6 @@ def test_running_counts_on_the_rocksdb_state_store(spark, tmp_path):
 
 
 def test_upsert_rewrites_only_touched_partitions_and_survives_a_crash(spark, tmp_path):
-    import pytest
-    from pyspark.sql import functions as F
-
     out = str(tmp_path / "table")
     schema = "day string, ad_id string, click_count bigint"
 
