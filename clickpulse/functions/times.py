@@ -37,8 +37,3 @@ def ten_second_label(ms: Column) -> Column:
     minute = F.pmod(F.floor(ms / F.lit(60_000)), F.lit(60))
     tens = F.pmod(F.floor(ms / F.lit(10_000)), F.lit(6))
     return F.format_string("%02d:%d0", minute.cast("int"), tens.cast("int"))
-
-
-def utc_day_of(ts: Column) -> Column:
-    """The UTC calendar date of a timestamp as ``yyyy-MM-dd``, whatever the session time zone."""
-    return F.date_format(F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int")), "yyyy-MM-dd")

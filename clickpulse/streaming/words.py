@@ -52,7 +52,7 @@ def windowed_word_counts(lines: DataFrame, out: str, checkpoint: str, length_s:
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(
         UpsertSink(out, ["window_start", "window_end", "word"], ["count"], combine="replace",
-                   partition=F.floor(F.unix_seconds("window_start") / F.lit(60)))
+                   partition=F.floor(F.unix_seconds("window_start") / F.lit(3600)))
     )
     return runner.start(writer, checkpoint, trigger)
 
