@@ -105,9 +105,7 @@ class KatzModel:
         self.discounts = self._discounts(once)
         self.back_off = self._back_off()
         self.held_from = _least_count(self.pairs, max_held_pairs)
-        pairs, gains = _columns(self._gains(self.pairs.where(F.col("n") >= self.held_from)))
-        order = np.argsort(pairs)
-        self.held = self.spark.sparkContext.broadcast((pairs[order], gains[order]))
+        self.held = self.spark.sparkContext.broadcast(self._held_pairs())
 
     def _store(self, counted: DataFrame, order: int) -> DataFrame:
         path = f"{self.folder}/order={order}"
@@ -194,6 +192,19 @@ class KatzModel:
 
         return pairs.mapInArrow(gains, "pair bigint, gain float")
 
+    def _held_pairs(self, slices: int = 12) -> tuple[np.ndarray, np.ndarray]:
+        """The frequent pairs in order, with their gains.  They come slice by slice, so the driver holds them once."""
+        frequent = self.pairs.where(F.col("n") >= self.held_from)
+        size = frequent.count()
+        pairs, gains, done = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.float32), 0
+        edges = [len(self.vocabulary.codes) * k // slices << 32 for k in range(slices + 1)]
+        for low, high in zip(edges[:-1], edges[1:], strict=True):
+            own, own_gains = _columns(self._gains(frequent.where((F.col("pair") >= low) & (F.col("pair") < high))))
+            order = np.argsort(own)
+            pairs[done : done + len(own)], gains[done : done + len(own)] = own[order], own_gains[order]
+            done += len(own)
+        return pairs, gains
+
     def _rare(self) -> DataFrame | None:
         """Values of the words and pairs that workers don't hold; None if they hold all.
 
