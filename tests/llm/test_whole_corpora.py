@@ -50,6 +50,20 @@ def test_near_duplicates_match_all_pairs(spark):
         assert row.doc_id is None or row.n_shingles == len(sets[row.doc_id])
 
 
+def test_copies_without_a_common_centre_match_all_pairs(spark):
+    base = " ".join(f"w{n}" for n in range(100))
+    rows = [(n, _edited(base, 800 + n, 2), "en", "a") for n in range(200)]
+    own = [text.split(" ") for _, text, *_ in rows]
+    sets = [{tuple(found[i : i + 5]) for i in range(len(found) - 4)} for found in own]
+    links = [(a, b) for a in range(200) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    group = list(range(200))
+    for _ in group:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    got = near_duplicates.group_near_duplicates(table(spark, rows)).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
+
+
 def test_repeated_passages_match_a_plain_version(spark):
     shared, own = prose(7, 45), prose(8, 30)
     rows = [(4, f"{own}\n{shared} tail", "en", "a"), (2, shared, "en", "b"), (3, None, "en", "b"), (5, "", "en", "b"),
