@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from clickpulse.config import run_folder
 from clickpulse.llm import texts
 
-# Most words that have pairs of their own, and most pairs that workers hold in memory (12 bytes each).
+# Most words, and most pairs of them (12 bytes each), that workers hold in memory.
 MAX_WORDS = 1 << 22
 MAX_HELD_PAIRS = 1 << 24
 # Pairs seen once are left to the back-off; counts up to the other bound are discounted.
@@ -50,7 +51,7 @@ def _lowered(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Vocabulary:
-    """The words that have pairs, sorted by hash, with their counts; a word's id is its place."""
+    """The words that workers hold, sorted by hash, with their counts; a word's id is its place."""
 
     codes: np.ndarray
     counts: np.ndarray
@@ -73,6 +74,11 @@ def _pairs(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     return np.where(known, before << 32 | after, -1)
 
 
+def _rare_pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Keys of pairs by the hashes of both words, above all keys made of ids."""
+    return (texts.ngram_hashes(np.stack([before, after], axis=1).ravel(), 2)[::2] >> np.uint64(2) | np.uint64(1 << 62)).view(np.int64)
+
+
 def _least_count(counted: DataFrame, most: int) -> int:
     """The smallest count from which on at most ``most`` rows remain."""
     left, least = 0, None
@@ -102,13 +108,17 @@ class KatzModel:
         self.vocabulary = Vocabulary(codes.view(np.uint64)[order], counts[order], total, distinct)
         self.shared = self.spark.sparkContext.broadcast(self.vocabulary)
         self.pairs, once = self._count_pairs(documents)
+        self.rare_pairs = None
+        if self.common > 1:
+            self.rare_pairs, rare_once = self._count_rare_pairs(documents)
+            once += rare_once
         self.discounts = self._discounts(once)
         self.back_off = self._back_off()
         self.held_from = _least_count(self.pairs, max_held_pairs)
         self.held = self.spark.sparkContext.broadcast(self._held_pairs())
 
-    def _store(self, counted: DataFrame, order: int) -> DataFrame:
-        path = f"{self.folder}/order={order}"
+    def _store(self, counted: DataFrame, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}"
         counted.write.parquet(path)
         return self.spark.read.schema(counted.schema).parquet(path)
 
@@ -118,10 +128,10 @@ class KatzModel:
             return [codes.view(np.int64), counts]
 
         counted = texts.rows_from_texts(documents.select("text"), "code bigint, n bigint", count)
-        return self._store(counted.groupBy("code").agg(F.sum("n").alias("n")), 1)
+        return self._store(counted.groupBy("code").agg(F.sum("n").alias("n")), "order=1")
 
     def _count_pairs(self, documents: DataFrame) -> tuple[DataFrame, int]:
-        """Pairs seen at least ``LEAST_COUNT`` times, and the number of those seen once."""
+        """Pairs of held words seen at least ``LEAST_COUNT`` times, and the number of those seen once."""
         shared = self.shared
 
         def count(piece: pa.RecordBatch) -> list:
@@ -135,12 +145,37 @@ class KatzModel:
             .groupBy("pair").agg(F.sum("n").alias("n"))
             .observe(seen, F.coalesce(F.sum(F.when(F.col("n") == 1, 1)), F.lit(0)).alias("once"))
         )
-        return self._store(counted.where(F.col("n") >= LEAST_COUNT), 2), seen.get["once"]
+        return self._store(counted.where(F.col("n") >= LEAST_COUNT), "order=2"), seen.get["once"]
+
+    def _count_rare_pairs(self, documents: DataFrame) -> tuple[DataFrame, int]:
+        """The same for pairs with a word that workers don't hold, by the words' hashes and with their counts."""
+        shared = self.shared
+
+        def count(piece: pa.RecordBatch) -> list:
+            after, before, _ = _sequence(piece.column("text"))
+            rare = (shared.value.ids(before) < 0) | (shared.value.ids(after) < 0)
+            before, after = before[rare], after[rare]
+            _, first, counts = np.unique(_rare_pair_keys(before, after), return_index=True, return_counts=True)
+            return [before[first].view(np.int64), after[first].view(np.int64), counts]
+
+        seen = Observation()
+        counted = (
+            texts.rows_from_texts(documents.select("text"), "before bigint, after bigint, n bigint", count)
+            .groupBy("before", "after").agg(F.sum("n").alias("n"))
+            .observe(seen, F.coalesce(F.sum(F.when(F.col("n") == 1, 1)), F.lit(0)).alias("once"))
+            .where(F.col("n") >= LEAST_COUNT)
+            .join(self.words.toDF("before", "n_before"), "before").join(self.words.toDF("after", "n_after"), "after")
+            .select("before", "after", "n", "n_before", "n_after")
+        )
+        return self._store(counted, "rare_pairs"), seen.get["once"]
 
     def _discounts(self, once: int) -> np.ndarray:
         """The share of each count up to ``MOST_DISCOUNTED`` that pairs keep, after Katz; half a count is
         taken where the counts of counts are too few to tell."""
-        seen = dict(self.pairs.where(F.col("n") <= MOST_DISCOUNTED + 1).groupBy("n").count().collect()) | {1: once}
+        counts = self.pairs.select("n")
+        if self.rare_pairs is not None:
+            counts = counts.union(self.rare_pairs.select("n"))
+        seen = dict(counts.where(F.col("n") <= MOST_DISCOUNTED + 1).groupBy("n").count().collect()) | {1: once}
         kept = np.ones(MOST_DISCOUNTED + 1)
         common = (MOST_DISCOUNTED + 1) * seen.get(MOST_DISCOUNTED + 1, 0) / max(once, 1)
         for n in range(1, MOST_DISCOUNTED + 1):
@@ -150,16 +185,17 @@ class KatzModel:
         return kept
 
     def _share(self, before: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Discounted probability of pairs after their first word; one count is always left for unseen words."""
+        """Discounted probability of pairs after their first word, which was seen ``before`` times; one count is
+        always left for unseen words."""
         kept = np.where(counts <= MOST_DISCOUNTED, self.discounts[np.minimum(counts, MOST_DISCOUNTED)], 1.0)
-        return kept * counts / (self.shared.value.counts[before] + 1)
+        return kept * counts / (before + 1)
 
     def __getstate__(self):
         """What tasks need of the model."""
         return {"shared": self.shared, "discounts": self.discounts}
 
     def _back_off(self) -> Broadcast:
-        """Logarithms of all words' back-off weights."""
+        """Logarithms of the back-off weights of all words that workers hold."""
 
         def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -168,15 +204,62 @@ class KatzModel:
                 words = self.shared.value
                 single = 10 ** words.log_share(words.counts[pairs & 0xFFFFFFFF])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(before), pa.array(np.bincount(inverse, self._share(pairs >> 32, counts), len(before))),
+                    [pa.array(before), pa.array(np.bincount(inverse, self._share(words.counts[pairs >> 32], counts), len(before))),
                      pa.array(np.bincount(inverse, single, len(before)))], ["before", "used", "known"])
 
         summed = self.pairs.mapInArrow(sums, "before bigint, used double, known double").groupBy("before").agg(
             F.sum("used"), F.sum("known"))
         before, used, known = _columns(summed)
-        weights = np.zeros(len(self.vocabulary.codes))
-        weights[before] = np.log10((1 - used) / (1 - known))
-        return self.spark.sparkContext.broadcast(weights)
+        if self.rare_pairs is None:
+            weights = np.zeros(len(self.vocabulary.codes))
+            weights[before] = np.log10((1 - used) / (1 - known))
+            return self.spark.sparkContext.broadcast(weights)
+        codes, rare_used, rare_known = _columns(
+            self._rare_sums(self.rare_pairs.where(F.col("n_before") >= self.common)))
+        left, left_known = np.ones(len(self.vocabulary.codes)), np.ones(len(self.vocabulary.codes))
+        left[before] -= used
+        left_known[before] -= known
+        ids = self.vocabulary.ids(codes.view(np.uint64))
+        left[ids] -= rare_used
+        left_known[ids] -= rare_known
+        return self.spark.sparkContext.broadcast(np.log10(left / left_known))
+
+    def _rare_sums(self, rare_pairs: DataFrame) -> DataFrame:
+        """For the first words of some rare pairs, the probability that these pairs use and that of their second
+        words by themselves."""
+
+        def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                n, before, after = (batch.column(name).to_numpy() for name in ("n", "n_before", "n_after"))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("before"), pa.array(self._share(before, n)),
+                     pa.array(10 ** self.shared.value.log_share(after))], ["before", "used", "known"])
+
+        return rare_pairs.mapInArrow(shares, "before bigint, used double, known double").groupBy("before").agg(
+            F.sum("used").alias("used"), F.sum("known").alias("known"))
+
+    def _rare_back_off(self) -> DataFrame:
+        """Logarithms of the back-off weights of words that workers don't hold."""
+        return self._rare_sums(self.rare_pairs.where(F.col("n_before") < self.common)).select(
+            "before", F.log10((1 - F.col("used")) / (1 - F.col("known"))).alias("weight"))
+
+    def _rare_gains(self, weights: DataFrame) -> DataFrame:
+        """What each rare pair adds to the logarithm of backing off."""
+        back_off = self.back_off
+
+        def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                before, after = (batch.column(name).to_numpy().view(np.uint64) for name in ("before", "after"))
+                n, n_before, n_after = (batch.column(name).to_numpy() for name in ("n", "n_before", "n_after"))
+                words, weight = self.shared.value, batch.column("weight").to_numpy().copy()
+                ids = words.ids(before)
+                weight[ids >= 0] = back_off.value[ids[ids >= 0]]
+                gain = np.log10(self._share(n_before, n)) - weight - words.log_share(n_after)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(_rare_pair_keys(before, after)), pa.array(gain.astype(np.float32))], ["pair", "gain"])
+
+        return self.rare_pairs.join(weights, "before", "left").withColumn(
+            "weight", F.coalesce("weight", F.lit(0.0))).mapInArrow(gains, "pair bigint, gain float")
 
     def _gains(self, pairs: DataFrame) -> DataFrame:
         """What each pair adds to the logarithm of backing off."""
@@ -186,7 +269,7 @@ class KatzModel:
             for batch in batches:
                 own, counts = (column.to_numpy() for column in batch.columns)
                 words = self.shared.value
-                gain = (np.log10(self._share(own >> 32, counts)) - back_off.value[own >> 32]
+                gain = (np.log10(self._share(words.counts[own >> 32], counts)) - back_off.value[own >> 32]
                         - words.log_share(words.counts[own & 0xFFFFFFFF]))
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(gain.astype(np.float32))], ["pair", "gain"])
 
@@ -208,16 +291,20 @@ class KatzModel:
     def _rare(self) -> DataFrame | None:
         """Values of the words and pairs that workers don't hold; None if they hold all.
 
-        Keys of pairs are positive, those of words negative.
+        Keys of pairs are positive, those of words negative.  A word stands before another as often as after
+        one, so its back-off weight is a second value of its key.
         """
         tables = []
         if self.common > 1:
             tables.append(self.words.where(F.col("n") < self.common).select(
                 _word_key(F.col("code")).alias("key"), F.log10(F.col("n") + 1).alias("value"), F.lit(1).alias("known")))
+            weights = self._rare_back_off()
+            for rare in (weights.select(_word_key(F.col("before")), "weight"), self._rare_gains(weights)):
+                tables.append(rare.toDF("key", "value").select("key", F.col("value").cast("double"), F.lit(0).alias("known")))
         if self.held_from > LEAST_COUNT:
             tables.append(self._gains(self.pairs.where(F.col("n") < self.held_from)).select(
                 F.col("pair").alias("key"), F.col("gain").cast("double").alias("value"), F.lit(0).alias("known")))
-        return tables[0].unionByName(tables[-1]) if len(tables) == 2 else tables[0] if tables else None
+        return reduce(DataFrame.unionByName, tables) if tables else None
 
 
 def _word_key(code: Column) -> Column:
@@ -237,9 +324,11 @@ def _held_scores(column: pa.Array, words: Vocabulary, back_off: np.ndarray, held
     gain = np.where(found, held[1][at], 0) if len(held[0]) else np.zeros(len(pairs))
     gain = gain + np.where(before_ids >= 0, back_off[before_ids], 0) if len(words.codes) else gain
     sums = [np.bincount(rows, own, len(column)) for own in (known, base, base + gain)]
-    keys = np.concatenate([pairs[~found & (pairs >= 0)], (after[~known] | np.uint64(1 << 63)).view(np.int64)])
+    rare = pairs < 0
+    keys = np.concatenate([pairs[~found & ~rare], _rare_pair_keys(before[rare], after[rare]),
+                           (after[~known] | np.uint64(1 << 63)).view(np.int64)])
     return [np.bincount(rows, minlength=len(column)), sums[0].astype(np.int64), *sums[1:]], keys, np.concatenate(
-        [rows[~found & (pairs >= 0)], rows[~known]])
+        [rows[~found & ~rare], rows[rare], rows[~known]])
 
 
 def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:

@@ -145,3 +145,4 @@ def test_model_scores(spark):
     for row in few:
         if row.doc_id is not None:
             assert abs(row.base_score - by_id[row.doc_id].base_score) < 1e-6 and row.n_known == by_id[row.doc_id].n_known
+            assert abs(row.score - by_id[row.doc_id].score) < 1e-5
