@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,10 @@ TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 # A line is taken for a notice only if it has one of these words.
 NOTICE = r"(?i)\b(licen[cs]ed?|copyright|spdx|rights reserved|public domain)\b"
 
-# The notices that the licences' authors recommend, and the MIT permission text.
+_GPL_HEADER = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
+               "License as published by the Free Software Foundation, either version {} of the License, or (at your "
+               "option) any later version.")
+# The notices that the licences' authors recommend, the MIT permission text, and whole licences.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("MIT", "Released under the MIT License."),
@@ -42,6 +46,11 @@ TEMPLATES = (
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
     ("Proprietary", "Copyright. All rights reserved."),
     ("Proprietary", "All rights reserved."),
+    ("GPL-3.0", _GPL_HEADER.format("program", "General", 3)),
+    ("GPL-2.0", _GPL_HEADER.format("program", "General", 2)),
+    ("LGPL-3.0", _GPL_HEADER.format("library", "Lesser General", 3)),
+    *((path.stem, path.read_text(encoding="utf-8"))
+      for path in sorted(Path(__file__).with_name("licence_texts").glob("*.txt"))),
 )
 
 
@@ -50,14 +59,18 @@ def _folder(path: Column) -> Column:
 
 
 def _words(files: DataFrame) -> DataFrame:
-    """Term counts of what is compared with the templates: whole licence files, and notice lines of all others."""
+    """Term counts of what is compared with the templates: whole licence files, and notice lines of all others, each
+    by itself and with its neighbours, as a header may run over several lines."""
     whole = F.rlike(F.regexp_extract("path", r"([^/]*)$", 1), F.lit(LICENCE_FILE))
+    lines = F.split("text", "\n")
+    block = lambda place: F.array_join(F.slice(lines, F.greatest(place, F.lit(1)), F.lit(4)), "\n")
+    notices = F.filter(F.transform(lines, lambda line, place: F.when(
+        F.rlike(line, F.lit(NOTICE)), F.array(line, block(place)))), lambda found: found.isNotNull())
     units = files.select(
         "path", whole.alias("is_licence_file"),
-        F.posexplode(F.when(whole, F.array("text")).otherwise(F.split("text", "\n"))).alias("unit", "text"))
+        F.posexplode(F.when(whole, F.array("text")).otherwise(F.flatten(notices))).alias("unit", "text"))
     return (
-        units.where(F.col("is_licence_file") | F.rlike("text", F.lit(NOTICE)))
-        .select("path", "is_licence_file", "unit",
+        units.select("path", "is_licence_file", "unit",
                 F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
         .groupBy("path", "is_licence_file", "unit", "term").agg(F.count("*").alias("tf"))
     )

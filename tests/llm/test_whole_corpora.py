@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 
@@ -112,6 +113,21 @@ def test_files_inherit_the_nearest_licence(spark):
                    None: (None, None), "a/n.txt": ("MIT", "a")}
 
 
+def test_whole_licence_texts_and_headers_over_several_lines(spark):
+    texts = {path.stem: path.read_text() for path in Path(licences.__file__).with_name("licence_texts").glob("*.txt")}
+    # The holder and the program are made up for the test.
+    files = [row for name, text in texts.items() for row in (
+        (f"{name}/LICENSE", f"Copyright (c) 2020 Some Holder\n\n{text}"), (f"{name}/src/x.txt", "words"))]
+    files.append(("header.c", "/* Some program\n *\n * This program is free software; you can redistribute it and/or modify\n"
+                  " * it under the terms of the GNU General Public License as published by\n"
+                  " * the Free Software Foundation; either version 2 of the License, or\n"
+                  " * (at your option) any later version.\n */\nint main() {}"))
+    got = {r.path: r.licence for r in licences.scan_licences(
+        spark.createDataFrame(files, "path string, text string")).collect()}
+    assert len(texts) == 8
+    assert got == {"header.c": "GPL-2.0", **{path: path.split("/")[0] for path, _ in files[:-1]}}
+
+
 def test_model_scores(spark):
     rows = [*odd_rows(), *((100 + n, prose(n, 200, 60), "en", "a") for n in range(12))]
     train, documents = table(spark, rows[:-3]), table(spark, rows)
