@@ -12,9 +12,11 @@ from clickpulse.llm import (
     language,
     language_model,
     near_duplicates,
+    nearest_vectors,
     personal_data,
     quality,
     repeated_passages,
+    vectors,
 )
 
 
@@ -101,3 +103,10 @@ def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = language_model.score_documents(documents.withColumn("held_out", _remainder(7) == 2), model)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known",
                          F.lit(model.vocabulary.total).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def nearest_vectors_of_some(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty highest inner products of every twentieth vector with all others."""
+    whole = vectors.whole_vectors(_table(spark, folder, "embeddings"), scale=64)
+    table = nearest_vectors.with_pivot_distances(whole)
+    return nearest_vectors.nearest_vectors(table.where(F.col("vec_id") % 20 == 0), table, k=20)
