@@ -94,6 +94,4 @@ def number_within_groups(
         F.col(c).eqNullSafe(F.col(f"_o_{i}")) for i, c in enumerate(group_cols)
     ]
     numbered = ordered.join(bounded_broadcast(offsets), cond, "inner")
-    return numbered.withColumn(
-        rank_col, (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).cast("int")
-    ).drop("_pid", "_row", "_first_row", "_offset", "_o_pid", *[f"_o_{i}" for i in range(len(group_cols))])
+    return numbered.withColumn(rank_col, F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).drop("_pid", "_row", "_first_row", "_offset", "_o_pid", *[f"_o_{i}" for i in range(len(group_cols))])
