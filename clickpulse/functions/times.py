@@ -37,3 +37,12 @@ def ten_second_label(ms: Column) -> Column:
     minute = F.pmod(F.floor(ms / F.lit(60_000)), F.lit(60))
     tens = F.pmod(F.floor(ms / F.lit(10_000)), F.lit(6))
     return F.format_string("%02d:%d0", minute.cast("int"), tens.cast("int"))
+
+
+def wall_seconds(text: Column) -> Column:
+    """Seconds of a logged ``yyyy-MM-dd HH:mm:ss`` since 1970 by the calendar alone, so differences know no clock changes."""
+    def part(start: int) -> Column:
+        return F.substring(text, start, 2).try_cast("bigint")
+
+    days = F.unix_date(F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")).cast("bigint")
+    return ((days * 24 + part(12)) * 60 + part(15)) * 60 + part(18)

@@ -12,7 +12,7 @@ per category and partition whatever the skew of the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.config import bounded_broadcast
@@ -34,21 +34,23 @@ def _is_click():
     return F.col("click_category_id") != F.lit(-1)
 
 
+def action_kind() -> Column:
+    """What an action counts as: ``click``, ``order``, ``pay`` or NULL."""
+    return (
+        F.when(_is_click(), F.lit("click"))
+        .when(present_list("order_category_ids"), F.lit("order"))
+        .when(present_list("pay_category_ids"), F.lit("pay"))
+    )
+
+
 def category_action_events(actions: DataFrame, keep=("session_id", "action_time", "page_id")) -> DataFrame:
     """One row per counted unit: the ``keep`` columns, ``category_id`` (text) and ``kind``."""
-    is_order = present_list("order_category_ids")
-    is_pay = present_list("pay_category_ids")
     ids = (
         F.when(_is_click(), F.array(F.col("click_category_id").cast("string")))
-        .when(is_order, id_list("order_category_ids"))
-        .when(is_pay, id_list("pay_category_ids"))
-    )
-    kind = (
-        F.when(_is_click(), F.lit("click"))
-        .when(is_order, F.lit("order"))
-        .when(is_pay, F.lit("pay"))
+        .when(present_list("order_category_ids"), id_list("order_category_ids"))
+        .when(present_list("pay_category_ids"), id_list("pay_category_ids"))
     )
-    return actions.select(*keep, F.explode(ids).alias("category_id"), kind.alias("kind")).select(
+    return actions.select(*keep, F.explode(ids).alias("category_id"), action_kind().alias("kind")).select(
         *keep, "category_id", "kind"
     )
 

@@ -9,8 +9,10 @@ from clickpulse.config import run_folder
 from clickpulse.operators import (
     ads,
     categories,
+    journeys,
     keywords,
     lookup,
+    orders,
     pages,
     partitions,
     products,
@@ -113,6 +115,36 @@ def daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.daily_activity(_actions(spark, folder))
 
 
+def session_funnel_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """The furthest funnel page that each session reaches in order."""
+    return journeys.session_funnel_depth(_actions(spark, folder))
+
+
+def landing_page_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per page on which they begin, how many bounce or pay, and how long they last."""
+    return journeys.landing_page_report(_actions(spark, folder))
+
+
+def search_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions that searched each keyword, and those that went on to click, order or pay."""
+    return journeys.search_conversion(_actions(spark, folder))
+
+
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Users first seen on each day who come back days later."""
+    return journeys.user_retention(_actions(spark, folder))
+
+
+def unpaid_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered products that their users haven't paid for since."""
+    return orders.unpaid_orders(_actions(spark, folder))
+
+
+def products_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than chance."""
+    return orders.products_ordered_together(_actions(spark, folder))
+
+
 def page_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Actions per page."""
     return pages.page_visits(_actions(spark, folder))

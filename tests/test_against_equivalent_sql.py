@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from clickpulse.operators import ads, categories, keywords, pages, products, sessions, words
+from clickpulse.operators import ads, categories, journeys, keywords, orders, pages, products, sessions, words
 from clickpulse.plans import batch, streams
 from clickpulse.sources import action_log, ad_log, profiles
 
@@ -31,6 +31,12 @@ CASES = {
     "hot_sessions": (batch.hot_sessions, sessions.HOT_SESSIONS_SQL),
     "daily_activity": (batch.daily_activity, sessions.DAILY_ACTIVITY_SQL),
     "topic_delivery_report": (batch.topic_delivery_report, ads.TOPIC_DELIVERY_REPORT_SQL),
+    "session_funnel_depth": (batch.session_funnel_depth, journeys.SESSION_FUNNEL_DEPTH_SQL),
+    "landing_page_report": (batch.landing_page_report, journeys.LANDING_PAGE_REPORT_SQL),
+    "search_conversion": (batch.search_conversion, journeys.SEARCH_CONVERSION_SQL),
+    "user_retention": (batch.user_retention, journeys.USER_RETENTION_SQL),
+    "unpaid_orders": (batch.unpaid_orders, orders.UNPAID_ORDERS_SQL),
+    "products_ordered_together": (batch.products_ordered_together, orders.PRODUCTS_ORDERED_TOGETHER_SQL),
     "page_visits": (batch.page_visits, pages.PAGE_VISITS_SQL),
     "page_transitions": (batch.page_transitions, pages.PAGE_TRANSITIONS_SQL),
     "page_transition_matrix": (batch.page_transition_matrix, pages.PAGE_TRANSITION_MATRIX_SQL),
