@@ -7,7 +7,9 @@ whose number depends on distinct keys, not on clicks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.times import (
@@ -59,17 +61,15 @@ def daily_top_ads(clicks: DataFrame, n: int = 3) -> DataFrame:
     return rank_daily_ads(daily_ad_counts(clicks), n)
 
 
-def slot_counts(clicks: DataFrame, slot_ms: int) -> DataFrame:
-    """Clicks per (``ad_id``, ``slot_ms``): the epoch-aligned slot of ``slot_ms`` milliseconds.
+def _slot(ms: Column, slot_ms: int) -> Column:
+    """Start of the epoch-aligned slot of ``slot_ms`` milliseconds that holds an instant."""
+    return (ms - F.pmod(ms, F.lit(slot_ms))).alias("slot_ms")
 
-    Slots are tumbling event-time windows (kept under their default column name
-    ``window``), so a stream with a watermark on ``event_time`` can evict the
-    state of slots the watermark has passed.
-    """
-    counts = clicks.where(F.col("event_time").isNotNull()).groupBy(
-        F.window("event_time", f"{slot_ms // 1000} seconds"), "ad_id"
-    ).agg(F.count(F.lit(1)).alias("click_count"))
-    return counts.select("ad_id", F.unix_millis("window.start").alias("slot_ms"), "click_count")
+
+def slot_counts(clicks: DataFrame, slot_ms: int, also: Sequence[Column] = ()) -> DataFrame:
+    """Clicks per ``ad_id`` and ``slot_ms``, the slot of the event time, and further keys if given."""
+    return clicks.where(F.col("event_time").isNotNull()).groupBy("ad_id", _slot(F.col("ts_ms"), slot_ms), *also).agg(
+        F.count(F.lit(1)).alias("click_count"))
 
 
 def slots_to_windows(counts: DataFrame, length_ms: int, slide_ms: int, bucket) -> DataFrame:
@@ -115,12 +115,11 @@ def ad_click_trend(clicks: DataFrame, length_s: int = 60, slide_s: int = 10,
     return arrival_slots_to_windows(arrival_slot_counts(clicks, slide_s * 1000), length_s * 1000, slide_s * 1000)
 
 
-def arrival_slot_counts(clicks: DataFrame, slot_ms: int) -> DataFrame:
-    """Clicks per (``ad_id``, arrival slot ``slot_ms``, ten-second ``bucket`` of the event time)."""
+def arrival_slot_counts(clicks: DataFrame, slot_ms: int, also: Sequence[Column] = ()) -> DataFrame:
+    """Clicks per (``ad_id``, arrival slot ``slot_ms``, ten-second ``bucket`` of the event time) and further keys."""
     return clicks.groupBy(
-        F.window("kafka_timestamp", f"{slot_ms // 1000} seconds"), "ad_id", ten_second_label(F.col("ts_ms")).alias("bucket")
-    ).agg(F.count(F.lit(1)).alias("click_count")).select(
-        "ad_id", F.unix_millis("window.start").alias("slot_ms"), "bucket", "click_count")
+        "ad_id", _slot(F.unix_millis("kafka_timestamp"), slot_ms), ten_second_label(F.col("ts_ms")).alias("bucket"), *also
+    ).agg(F.count(F.lit(1)).alias("click_count"))
 
 
 def arrival_slots_to_windows(counts: DataFrame, length_ms: int, slide_ms: int) -> DataFrame:
@@ -349,6 +348,15 @@ SELECT epoch_ms(start_ms) AS window_start, epoch_ms(start_ms + 60000) AS window_
 FROM windows GROUP BY ALL
 """
 
+BILLABLE_AD_CLICKS_SQL = f"""
+WITH {_topic_clicks_sql()},
+once AS (SELECT DISTINCT kafka_partition, kafka_offset, ts_ms, user_id, ad_id FROM clicks),
+users AS (SELECT CAST(epoch_ms(ts_ms) AS DATE) AS day, ad_id, user_id, count(*) AS n FROM once GROUP BY ALL)
+SELECT day, ad_id, sum(n)::BIGINT AS click_count, coalesce(sum(n) FILTER (WHERE n > 5), 0)::BIGINT AS blocked_count,
+    coalesce(sum(n) FILTER (WHERE n <= 5), 0)::BIGINT AS billable_count
+FROM users GROUP BY ALL
+"""
+
 # Clicks that arrive at most an hour after their own time.
 PUNCTUAL_AD_COUNTS_SQL = f"""
 WITH {_topic_clicks_sql()}

@@ -17,12 +17,9 @@ from clickpulse.schemas import TIMED_LINES
 from clickpulse.sources import ad_topic, landing, text
 from clickpulse.sources.line_feed import register_line_feed
 from clickpulse.streaming import ads as ad_streams
-from clickpulse.streaming import runner, sinks
+from clickpulse.streaming import runner
 from clickpulse.streaming import words as word_streams
 
-_COUNTS = "day string, area string, city string, ad_id string, click_count bigint"
-
-
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return ad_topic.topic_dump_stream(spark, f"{folder}/ad_stream.parque[t]")
 
@@ -49,21 +46,21 @@ def daily_top_ads_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Live top three ads per day, area and city, re-ranked after every batch."""
     out = _run(spark, "daily_top_ads", lambda o, c: ad_streams.daily_top_ads(
         _messages(spark, folder), o, c, 3, runner.AVAILABLE_NOW))
-    return sinks.read_latest(spark, f"{out}/ranking", f"{_COUNTS}, rank int")
+    return ad_streams.read_daily_top_ads(spark, out)
 
 
 def running_ad_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running click counts per day, area, city and ad kept in stream state."""
     out = _run(spark, "running_ad_counts", lambda o, c: ad_streams.running_ad_counts(
         _messages(spark, folder), o, c, runner.AVAILABLE_NOW))
-    return sinks.read_latest(spark, out, _COUNTS)
+    return ad_streams.read_running_ad_counts(spark, out)
 
 
 def daily_ad_counts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Daily ad click counts merged batch by batch into a table, safe to replay."""
     out = _run(spark, "daily_ad_counts", lambda o, c: ad_streams.daily_counts_upsert(
         _messages(spark, folder), o, c, runner.AVAILABLE_NOW))
-    return sinks.read_latest(spark, out, _COUNTS)
+    return ad_streams.read_daily_counts(spark, out)
 
 
 def ad_click_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +88,14 @@ def ad_counts_watermarked_stream(spark: SparkSession, folder: str, lateness: str
     """Running daily ad counts without clicks that arrive more than ``lateness`` after their time."""
     out = _run(spark, "ad_counts_watermarked", lambda o, c: ad_streams.watermarked_counts(
         _messages(spark, folder), o, c, lateness, runner.AVAILABLE_NOW))
-    return sinks.read_latest(spark, out, _COUNTS)
+    return ad_streams.read_watermarked_counts(spark, out)
+
+
+def billable_ad_clicks_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks to be billed per day and ad, without redelivered messages and suspiciously frequent users."""
+    out = _run(spark, "billable_clicks", lambda o, c: ad_streams.billable_clicks(
+        _messages(spark, folder), o, c, trigger=runner.AVAILABLE_NOW))
+    return ad_streams.read_billable_clicks(spark, out)
 
 
 def batch_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,22 +105,18 @@ def batch_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     return word_streams.read_batch_word_counts(spark, out)
 
 
-def _window_schema() -> str:
-    return "window_start timestamp, window_end timestamp, word string, count bigint"
-
-
 def windowed_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts over 4-second windows sliding every 2 seconds."""
     out = _run(spark, "windowed_word_counts", lambda o, c: word_streams.windowed_word_counts(
         _lines(spark, folder), o, c, 4, 2, runner.AVAILABLE_NOW))
-    return sinks.read_latest(spark, out, _window_schema())
+    return word_streams.read_windowed_word_counts(spark, out)
 
 
 def tumbling_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts over non-overlapping 4-second windows."""
     out = _run(spark, "tumbling_word_counts", lambda o, c: word_streams.windowed_word_counts(
         _lines(spark, folder), o, c, 4, None, runner.AVAILABLE_NOW))
-    return sinks.read_latest(spark, out, _window_schema())
+    return word_streams.read_windowed_word_counts(spark, out)
 
 
 def running_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +137,7 @@ def stream_console_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Print and keep the first ten lines of every micro-batch."""
     out = _run(spark, "line_preview", lambda o, c: word_streams.recorded_preview(
         _lines(spark, folder), o, c, 10, runner.AVAILABLE_NOW))
-    return sinks.read_all(spark, out, "value string, arrival_ts timestamp")
+    return word_streams.read_preview(spark, out)
 
 
 def line_feed_ingest(spark: SparkSession, spool: str) -> DataFrame:

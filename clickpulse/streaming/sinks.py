@@ -1,280 +1,83 @@
-"""Idempotent ``foreachBatch`` sinks for keyed results.
+"""``foreachBatch`` sink that keeps every micro-batch as plain Parquet, and its readers.
 
-``SnapshotSink`` writes each micro-batch's frame as one complete snapshot folder
-``<root>/batch_id=<n>``, for results that are whole in every batch (a preview,
-per-batch counts).  A folder counts once its ``_SUCCESS`` marker
-exists, and a replayed batch (after a failure between the sink write and the
-checkpoint commit) writes the same folder again.
-
-``UpsertSink`` keeps a keyed table split into partitions by a column such as
-the day.  A batch merges its rows into the partitions it touches only, writing
-each as a new version ``<root>/part=<p>/batch_id=<n>``; partitions it does not
-touch are neither read nor copied.  After the write, an empty commit marker
-``<root>/_commits/<n>`` is created; readers use, per partition, the newest
-version whose batch has a marker, and a replayed batch rewrites the same
-versions (dynamic partition overwrite) from earlier batches only, which also
-renews the query's state.  With
-``combine="add"`` batch values are added to the stored ones, with
-``combine="replace"`` batch rows (running values from a stateful aggregate in
-update mode) replace the stored rows of the same key.  The merge is a union and
-one aggregate, which treats NULL keys as equal and needs no join.
+``BatchSink`` writes a batch to ``<root>/batch_id=<n>``.  A batch that is
+replayed after a failure replaces its own folder, so nothing counts twice.
+Nothing is merged on writing: a batch holds only the keys it changed, and a
+reader takes the newest total of every key (``read_totals``) or only the last
+batch (``read_last``) with an ordinary Spark query.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _PREFIX = "batch_id="
-_PART = "part="
-_COMMITS = "_commits"
 _OWNER = "_query"
-_NO_PART = "none"
-
-
-def _fs(spark: SparkSession, root: str):
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    return jvm, path, path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def _children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """Names of the sub-folders of ``folder`` starting with ``prefix`` (empty when absent)."""
-    _, path, fs = _fs(spark, folder)
-    if not fs.exists(path):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith(prefix)]
-
-
-def _is_versioned(spark: SparkSession, root: str) -> bool:
-    _, path, fs = _fs(spark, root)
-    return fs.exists(spark._jvm.org.apache.hadoop.fs.Path(path, _COMMITS))
-
-
-def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Ids of the committed batches of the sink under ``root``, ascending."""
-    jvm, path, fs = _fs(spark, root)
-    if not fs.exists(path):
-        return []
-    if _is_versioned(spark, root):
-        return sorted(int(n) for n in _children(spark, f"{root}/{_COMMITS}", ""))
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith(_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name[len(_PREFIX):]))
-    return sorted(ids)
 
 
-def snapshot_path(root: str, batch_id: int) -> str:
-    return f"{root}/{_PREFIX}{batch_id}"
+def _file_system(spark: SparkSession, folder: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def _latest_versions(spark: SparkSession, root: str, committed: set[int], parts=None) -> list[str]:
-    """Paths of the newest committed version of each partition (of ``parts`` when given)."""
-    names = [f"{_PART}{p}" for p in parts] if parts is not None else _children(spark, root, _PART)
-    paths = []
-    for name in names:
-        versions = [int(v[len(_PREFIX):]) for v in _children(spark, f"{root}/{name}", _PREFIX)]
-        versions = [v for v in versions if v in committed]
-        if versions:
-            paths.append(f"{root}/{name}/{_PREFIX}{max(versions)}")
-    return paths
+def _children(spark: SparkSession, folder: str) -> list[str]:
+    fs, path = _file_system(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
 
 
-def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """The current table under ``root``: the newest committed snapshot, or for a
-    partitioned upsert table the newest committed version of every partition.
-    Empty with ``schema`` when nothing is committed yet."""
-    ids = committed_batches(spark, root)
-    paths = []
-    if ids and _is_versioned(spark, root):
-        paths = _latest_versions(spark, root, set(ids))
-    elif ids:
-        paths = [snapshot_path(root, ids[-1])]
-    if not paths:
-        if schema is None:
-            raise FileNotFoundError(f"nothing committed under {root}")
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(*paths)
+def batch_ids(spark: SparkSession, root: str) -> list[int]:
+    """The batches below ``root``, in order."""
+    return sorted(int(name[len(_PREFIX):]) for name in _children(spark, root) if name.startswith(_PREFIX))
 
 
-def read_all(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """The union of every committed snapshot folder under ``root``."""
-    ids = committed_batches(spark, root)
-    if not ids:
-        if schema is None:
-            raise FileNotFoundError(f"no committed batch under {root}")
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(*[snapshot_path(root, i) for i in ids])
+class BatchSink:
+    """Writes each batch, changed by ``transform`` if given, to its own folder below ``root``."""
 
-
-def _write_versions(df: DataFrame, root: str) -> None:
-    """Write ``df`` (with ``part`` and ``batch_id`` columns) as partition versions under ``root``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("part", "batch_id")
-        .parquet(root)
-    )
-
-
-def _mark(spark: SparkSession, root: str, batch_id: int) -> None:
-    """Create the empty commit marker of ``batch_id`` under ``root``."""
-    jvm, _, fs = _fs(spark, root)
-    fs.create(jvm.org.apache.hadoop.fs.Path(f"{root}/{_COMMITS}/{batch_id}"), True).close()
-
-
-class _CommitLog:
-    """Committed batch ids of one sink: listed once when the query (re)starts, then tracked."""
-
-    def __init__(self, root: str):
+    def __init__(self, root: str, transform: Callable[[DataFrame], DataFrame] | None = None):
         self.root = root
-        self._ids: list[int] | None = None
+        self.transform = transform
         self._claimed = False
 
-    def claim(self, spark: SparkSession) -> None:
-        """Note the streaming query that writes here, and refuse any other.
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self._claim(batch.sparkSession)
+        out = self.transform(batch) if self.transform else batch
+        out.write.mode("overwrite").parquet(self.path(batch_id))
+
+    def path(self, batch_id: int) -> str:
+        return f"{self.root}/{_PREFIX}{batch_id}"
 
-        A query's id lives in its checkpoint.  With a new checkpoint its batches
-        are numbered from 0 again, and would replace those of the old query.
-        """
+    def _claim(self, spark: SparkSession) -> None:
+        """Refuse the output of a query with another checkpoint: its batches would be replaced, not continued."""
         query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if self._claimed or not query:
             return
-        owners = _children(spark, f"{self.root}/{_OWNER}", "")
+        owners = _children(spark, f"{self.root}/{_OWNER}")
         if owners and query not in owners:
             raise ValueError(f"{self.root} was written by a query with another checkpoint; "
                              "restart with that checkpoint, or give the new one a new output folder")
         if not owners:
-            jvm, _, fs = _fs(spark, self.root)
-            fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{_OWNER}/{query}"), True).close()
+            fs, path = _file_system(spark, f"{self.root}/{_OWNER}/{query}")
+            fs.mkdirs(path)
         self._claimed = True
 
-    def ids(self, spark: SparkSession) -> list[int]:
-        if self._ids is None:
-            self._ids = committed_batches(spark, self.root)
-        return self._ids
-
-    def add(self, batch_id: int) -> None:
-        if self._ids is not None and batch_id not in self._ids:
-            self._ids.append(batch_id)
-            self._ids.sort()
-
-
-class SnapshotSink:
-    """Writes each batch frame, as given, as the snapshot of that batch."""
-
-    def __init__(self, root: str, transform=None):
-        self.root = root
-        self.transform = transform
-        self.log = _CommitLog(root)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        self.log.claim(spark)
-        self.log.ids(spark)
-        out = self.transform(batch) if self.transform else batch
-        out.write.mode("overwrite").parquet(snapshot_path(self.root, batch_id))
-        self.log.add(batch_id)
-
-
-class UpsertSink:
-    """Merges each batch into the touched partitions of a keyed table (see module doc).
-
-    ``partition`` gives the column expression that splits the table, computed
-    from the key columns (for example the ``day`` key); without it the table is
-    one partition and every batch rewrites it whole.
-
-    ``derived=(root, transform)`` keeps a second table computed partition by
-    partition from the merged rows (for example a ranking per day): for every
-    touched partition, ``transform`` of its merged rows is written as a new
-    version under that root.  Its marker is written before the main one, so a
-    batch is either complete in both tables or replayed in both.
-    """
 
-    def __init__(self, root: str, keys: Sequence[str], values: Sequence[str], combine: str = "add",
-                 prepare=None, partition: Column | None = None, derived=None):
-        if combine not in ("add", "replace"):
-            raise ValueError("combine must be 'add' or 'replace'")
-        self.root = root
-        self.keys = list(keys)
-        self.values = list(values)
-        self.combine = combine
-        self.prepare = prepare
-        self.partition = partition
-        self.derived = derived
-        self.log = _CommitLog(root)
-
-    def _part(self) -> Column:
-        expr = self.partition if self.partition is not None else F.lit(_NO_PART)
-        return F.coalesce(expr.cast("string"), F.lit(_NO_PART))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        self.log.claim(spark)
-        done = self.log.ids(spark)
-        rows = self.prepare(batch) if self.prepare else batch
-        rows = rows.select(*self.keys, *self.values).withColumn("part", self._part())
-        earlier = {i for i in done if i < batch_id}
-        if not earlier:
-            # Nothing stored yet: the batch alone is the table, written in a single pass.
-            _write_versions(self._merge(None, rows).withColumn("batch_id", F.lit(batch_id)), self.root)
-            touched = [
-                name[len(_PART):] for name in _children(spark, self.root, _PART)
-                if _children(spark, f"{self.root}/{name}", f"{_PREFIX}{batch_id}")
-            ]
-        else:
-            # Kept for the call: the batch is used twice (touched partitions, then the merge), and
-            # each use would otherwise re-run the micro-batch's plan.
-            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                touched = self._upsert(spark, rows, batch_id, earlier)
-            finally:
-                rows.unpersist()
-        if self.derived is not None:
-            self._derive(spark, batch_id, touched)
-        self._mark(spark, batch_id)
-        self.log.add(batch_id)
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The rows of all batches below ``root`` with their ``batch_id``; none before the first batch."""
+    if not batch_ids(spark, root):
+        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(root)
 
-    def _upsert(self, spark: SparkSession, rows: DataFrame, batch_id: int, earlier: set[int]) -> list[str]:
-        """Merge ``rows`` into the newest committed versions of the partitions they touch."""
-        # The partitions a batch touches: a handful of days for a time-keyed table.
-        touched = [r[0] for r in rows.select("part").distinct().collect()]
-        previous_paths = _latest_versions(spark, self.root, earlier, touched)
-        previous = None
-        if previous_paths:
-            previous = spark.read.parquet(*previous_paths).select(*self.keys, *self.values).withColumn(
-                "part", self._part()
-            )
-        merged = self._merge(previous, rows).withColumn("batch_id", F.lit(batch_id))
-        _write_versions(merged, self.root)
-        return touched
 
-    def _derive(self, spark: SparkSession, batch_id: int, touched: list[str]) -> None:
-        """Recompute the derived table for the touched partitions from the stored rows."""
-        derived_root, transform = self.derived
-        written = [f"{self.root}/{_PART}{p}/{_PREFIX}{batch_id}" for p in touched]
-        if written:
-            stored = spark.read.parquet(*written)
-            out = transform(stored).withColumn("part", self._part())
-            _write_versions(out.withColumn("batch_id", F.lit(batch_id)), derived_root)
-        _mark(spark, derived_root, batch_id)
+def read_last(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The rows of the newest batch, for results that every batch states in full."""
+    newest = max(batch_ids(spark, root), default=-1)
+    return read_batches(spark, root, schema).where(F.col("batch_id") == newest).drop("batch_id")
 
-    def _mark(self, spark: SparkSession, batch_id: int) -> None:
-        _mark(spark, self.root, batch_id)
 
-    def _merge(self, previous: DataFrame | None, rows: DataFrame) -> DataFrame:
-        keys = [*self.keys, "part"]
-        if self.combine == "add":
-            both = rows if previous is None else previous.unionByName(rows)
-            return both.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in self.values])
-        if previous is None:
-            # Update-mode output holds each key once, so a first version needs no merge.
-            return rows
-        tagged = previous.withColumn("_newer", F.lit(0)).unionByName(rows.withColumn("_newer", F.lit(1)))
-        latest = F.max_by(F.struct(*self.values), F.col("_newer"))
-        return tagged.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
+def read_totals(spark: SparkSession, root: str, schema: str, total: str) -> DataFrame:
+    """The newest ``total`` of every key (all other columns); running totals never fall, so it is the greatest one."""
+    batches = read_batches(spark, root, schema).drop("batch_id")
+    return batches.groupBy(*[c for c in batches.columns if c != total]).agg(F.max(total).alias(total))

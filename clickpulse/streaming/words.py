@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse.operators import words
 from clickpulse.streaming import runner
-from clickpulse.streaming.sinks import SnapshotSink, UpsertSink, read_all
+from clickpulse.streaming.sinks import BatchSink, read_batches, read_totals
 
 
 def batch_word_counts(lines: DataFrame, out: str, checkpoint: str, interval_s: int = 3,
@@ -29,12 +29,12 @@ def batch_word_counts(lines: DataFrame, out: str, checkpoint: str, interval_s: i
         keyed = batch.withColumn("batch_start", F.window("arrival_ts", f"{interval_s} seconds").start)
         return words.word_count(keyed, ["batch_start"])
 
-    return runner.start(lines.writeStream.foreachBatch(SnapshotSink(out, transform=count)), checkpoint, trigger)
+    return runner.start(lines.writeStream.foreachBatch(BatchSink(out, transform=count)), checkpoint, trigger)
 
 
 def read_batch_word_counts(spark, out: str) -> DataFrame:
     """Per (batch_start, word) counts written by ``batch_word_counts``."""
-    parts = read_all(spark, out, "batch_start timestamp, word string, count bigint")
+    parts = read_batches(spark, out, "batch_start timestamp, word string, count bigint")
     return parts.groupBy("batch_start", "word").agg(F.sum("count").alias("count"))
 
 
@@ -42,19 +42,20 @@ def windowed_word_counts(lines: DataFrame, out: str, checkpoint: str, length_s:
                          slide_s: int | None = 2, trigger: dict = runner.every(2)) -> StreamingQuery:
     """Word counts per arrival-time window; ``slide_s=None`` gives tumbling windows.
 
-    Window state is checkpointed; update mode emits the windows a batch touched
-    with their new totals and the sink replaces them in the stored table.
+    Window state is checkpointed, and each batch writes the windows it touched
+    with their new totals; read the current ones with ``read_windowed_word_counts``.
     """
     length = f"{length_s} seconds"
     w = F.window("arrival_ts", length, f"{slide_s} seconds") if slide_s else F.window("arrival_ts", length)
     counts = words.word_count(lines.select(w.alias("w"), "value"), ["w"]).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        UpsertSink(out, ["window_start", "window_end", "word"], ["count"], combine="replace",
-                   partition=F.floor(F.unix_seconds("window_start") / F.lit(3600)))
-    )
-    return runner.start(writer, checkpoint, trigger)
+    return runner.start(counts.writeStream.outputMode("update").foreachBatch(BatchSink(out)), checkpoint, trigger)
+
+
+def read_windowed_word_counts(spark, out: str) -> DataFrame:
+    """The newest count of every window and word."""
+    return read_totals(spark, out, "window_start timestamp, window_end timestamp, word string, count bigint", "count")
 
 
 def running_word_counts(lines: DataFrame, out: str, checkpoint: str,
@@ -64,13 +65,13 @@ def running_word_counts(lines: DataFrame, out: str, checkpoint: str,
     Each batch writes only the words it changed, with their new totals; read the
     current ones with ``read_running_word_counts``.
     """
-    writer = words.word_count(lines).writeStream.outputMode("update").foreachBatch(SnapshotSink(out))
+    writer = words.word_count(lines).writeStream.outputMode("update").foreachBatch(BatchSink(out))
     return runner.start(writer, checkpoint, trigger)
 
 
 def read_running_word_counts(spark, out: str) -> DataFrame:
-    """The newest total of every word; totals never fall, so it is the greatest one."""
-    return read_all(spark, out, "word string, count bigint").groupBy("word").agg(F.max("count").alias("count"))
+    """The newest total of every word."""
+    return read_totals(spark, out, "word string, count bigint", "count")
 
 
 def land_lines(lines: DataFrame, out: str, checkpoint: str, trigger: dict = runner.every(3),
@@ -97,5 +98,10 @@ def recorded_preview(lines: DataFrame, out: str, checkpoint: str, rows: int = 10
         head.show(rows, truncate=False)
         return head
 
-    return runner.start(lines.writeStream.foreachBatch(SnapshotSink(out, transform=show_and_keep)),
+    return runner.start(lines.writeStream.foreachBatch(BatchSink(out, transform=show_and_keep)),
                         checkpoint, trigger)
+
+
+def read_preview(spark, out: str) -> DataFrame:
+    """The lines that ``recorded_preview`` printed, of all batches."""
+    return read_batches(spark, out, "value string, arrival_ts timestamp").drop("batch_id")

@@ -80,6 +80,7 @@ CASES = {
     "ad_clicks_with_city_id": (batch.ad_clicks_with_city_id, ads.AD_CLICKS_WITH_CITY_ID_SQL),
     "ad_click_arrival_trend_stream": (streams.ad_click_arrival_trend_stream, ads.AD_CLICK_ARRIVAL_TREND_SQL),
     "ad_counts_watermarked_stream": (streams.ad_counts_watermarked_stream, ads.PUNCTUAL_AD_COUNTS_SQL),
+    "billable_ad_clicks_stream": (streams.billable_ad_clicks_stream, ads.BILLABLE_AD_CLICKS_SQL),
     "text_roundtrip": (batch.text_roundtrip, words.TEXT_ROUNDTRIP_SQL),
     "tokenize_lines": (batch.tokenize_lines, words.TOKENIZE_LINES_SQL),
 }

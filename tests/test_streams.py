@@ -70,12 +70,11 @@ def test_daily_top_ads_resume_and_rerank(spark, tmp_path):
     src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     write_messages(src, "b1", BATCH_1)
     run(ad_streams.daily_top_ads(replay(spark, src), out, ck, 3, runner.AVAILABLE_NOW))
-    ranking = out + "/ranking"
-    first = sorted((r.day, r.ad_id, r.click_count, r.rank) for r in sinks.read_latest(spark, ranking).collect())
+    first = sorted((r.day, r.ad_id, r.click_count, r.rank) for r in ad_streams.read_daily_top_ads(spark, out).collect())
     assert first == [("2024-03-01", "1", 2, 1), ("2024-03-01", "2", 1, 2), ("2024-03-01", "3", 1, 3)]
     write_messages(src, "b2", BATCH_2)
     run(ad_streams.daily_top_ads(replay(spark, src), out, ck, 3, runner.AVAILABLE_NOW))
-    after = sorted((r.day, r.ad_id, r.click_count, r.rank) for r in sinks.read_latest(spark, ranking).collect())
+    after = sorted((r.day, r.ad_id, r.click_count, r.rank) for r in ad_streams.read_daily_top_ads(spark, out).collect())
     assert after == [("2024-03-01", "1", 2, 1), ("2024-03-01", "2", 1, 3), ("2024-03-01", "4", 2, 2),
                      ("2024-03-02", "1", 1, 1)]
 
@@ -90,7 +89,7 @@ def test_running_counts_resume_without_recounting(spark, tmp_path):
     run(ad_streams.running_ad_counts(replay(spark, src), out, ck, runner.AVAILABLE_NOW))
     write_messages(src, "b2", BATCH_2)
     run(ad_streams.running_ad_counts(replay(spark, src), out, ck, runner.AVAILABLE_NOW))
-    got = sorted((r.day, r.ad_id, r.click_count) for r in sinks.read_latest(spark, out).collect())
+    got = sorted((r.day, r.ad_id, r.click_count) for r in ad_streams.read_running_ad_counts(spark, out).collect())
     assert got == WANT_COUNTS
 
 
@@ -99,15 +98,14 @@ def test_upsert_is_idempotent_on_batch_id(spark, tmp_path):
     write_messages(src, "b1", BATCH_1)
     write_messages(src, "b2", BATCH_2)
     run(ad_streams.daily_counts_upsert(replay(spark, src), out, ck, runner.AVAILABLE_NOW))
-    got = sorted((r.day, r.ad_id, r.click_count) for r in sinks.read_latest(spark, out).collect())
+    got = sorted((r.day, r.ad_id, r.click_count) for r in ad_streams.read_daily_counts(spark, out).collect())
     assert got == WANT_COUNTS
     # Replaying the last batch, as after a failure before the checkpoint commit, changes nothing.
-    last = sinks.committed_batches(spark, out)[-1]
+    last = sinks.batch_ids(spark, out)[-1]
     batch = ads.with_day(ad_topic.ad_clicks(ad_topic.topic_dump(spark, os.path.join(src, "b2.parquet"))))
-    sink = sinks.UpsertSink(out, ad_streams.DAY_KEYS, ["click_count"], combine="add", partition=F.col("day"),
-                            prepare=lambda b: b.groupBy(*ad_streams.DAY_KEYS).count().withColumnRenamed("count", "click_count"))
+    sink = sinks.BatchSink(out, transform=lambda b: b.groupBy(*ad_streams.DAY_KEYS).count().withColumnRenamed("count", "click_count"))
     sink(batch, last)
-    again = sorted((r.day, r.ad_id, r.click_count) for r in sinks.read_latest(spark, out).collect())
+    again = sorted((r.day, r.ad_id, r.click_count) for r in ad_streams.read_daily_counts(spark, out).collect())
     assert again == WANT_COUNTS
 
 
@@ -152,24 +150,28 @@ def test_clicks_count_only_if_they_arrive_within_the_limit(spark, tmp_path):
         out, ck = str(tmp_path / f"out-{files}"), str(tmp_path / f"ck-{files}")
         stream = ad_topic.topic_dump_stream(spark, src, max_files_per_trigger=cut)
         run(ad_streams.watermarked_counts(stream, out, ck, "5 seconds", runner.AVAILABLE_NOW))
-        got = sorted((r.ad_id, r.click_count) for r in sinks.read_latest(spark, out).collect())
+        got = sorted((r.ad_id, r.click_count) for r in ad_streams.read_watermarked_counts(spark, out).collect())
         assert got == [("1", 1), ("2", 1), ("3", 1)]
 
 
 def _fail_after_commit(monkeypatch):
-    """Let every upsert finish and then fail, as when a process dies before its checkpoint is written."""
-    plain = sinks.UpsertSink.__call__
+    """Let every write finish and then fail, as when a process dies before its checkpoint is written."""
+    plain = sinks.BatchSink.__call__
 
     def crash(self, batch, batch_id):
         plain(self, batch, batch_id)
         raise RuntimeError("simulated crash")
 
-    monkeypatch.setattr(sinks.UpsertSink, "__call__", crash)
+    monkeypatch.setattr(sinks.BatchSink, "__call__", crash)
 
 
-@pytest.mark.parametrize("job, table", [(ad_streams.running_ad_counts, ""), (ad_streams.daily_top_ads, "/counts"),
-                                        (ad_streams.daily_counts_upsert, "")])
-def test_jobs_survive_a_crash_between_sink_and_checkpoint(spark, tmp_path, monkeypatch, job, table):
+@pytest.mark.parametrize("job, read", [
+    (ad_streams.running_ad_counts, ad_streams.read_running_ad_counts),
+    (ad_streams.daily_top_ads, ad_streams.read_daily_top_ads),
+    (ad_streams.daily_counts_upsert, ad_streams.read_daily_counts),
+    (ad_streams.watermarked_counts, ad_streams.read_watermarked_counts),
+])
+def test_jobs_survive_a_crash_between_sink_and_checkpoint(spark, tmp_path, monkeypatch, job, read):
     src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     write_messages(src, "b1", BATCH_1)
     with monkeypatch.context() as patch:
@@ -178,8 +180,9 @@ def test_jobs_survive_a_crash_between_sink_and_checkpoint(spark, tmp_path, monke
             run(job(replay(spark, src), out, ck, trigger=runner.AVAILABLE_NOW))
     write_messages(src, "b2", BATCH_2)
     run(job(replay(spark, src), out, ck, trigger=runner.AVAILABLE_NOW))
-    got = sorted((r.day, r.ad_id, r.click_count) for r in sinks.read_latest(spark, out + table).collect())
-    assert got == WANT_COUNTS
+    got = sorted((r.day, r.ad_id, r.click_count) for r in read(spark, out).collect())
+    # The ranking keeps three ads of a day: the fourth is the one with the last id among equals.
+    assert got == (WANT_COUNTS if read != ad_streams.read_daily_top_ads else [row for row in WANT_COUNTS if row[1] != "3"])
 
 
 def test_a_new_checkpoint_on_old_output_is_refused(spark, tmp_path):
@@ -190,13 +193,52 @@ def test_a_new_checkpoint_on_old_output_is_refused(spark, tmp_path):
         run(ad_streams.daily_counts_upsert(replay(spark, src), out, str(tmp_path / "ck2"), runner.AVAILABLE_NOW))
 
 
-def test_trend_batches_leave_earlier_hours_alone(spark, tmp_path):
+def test_batches_hold_only_what_they_changed(spark, tmp_path):
     src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     write_messages(src, "b1", BATCH_1)
     write_messages(src, "b2", ["1709341300000,North,Alpha,1,1"])
     run(ad_streams.click_trend(replay(spark, src), out, ck, trigger=runner.AVAILABLE_NOW))
-    versions = {part: os.listdir(os.path.join(out, part)) for part in os.listdir(out) if part.startswith("part=")}
-    assert sorted(versions.values()) == [["batch_id=0"], ["batch_id=1"]]
+    stored = sinks.read_batches(spark, out, "ad_id string, slot_ms bigint, click_count bigint").where("batch_id = 1")
+    assert [tuple(r)[:3] for r in stored.collect()] == [("1", 1709341300000, 1)]
+
+
+@pytest.mark.parametrize("window_on", ["event_time", "kafka_timestamp"])
+def test_a_click_stamped_in_the_future_drops_no_others(spark, tmp_path, window_on):
+    src = str(tmp_path / "in")
+    start = 1709337600000 + _offset[0] * 1000
+    days = 86_400_000
+    write_messages(src, "b1", [f"{start + 3 * days},North,Alpha,1,9", f"{start},North,Alpha,1,1"])
+    write_messages(src, "b2", [f"{start},North,Alpha,1,1", f"{start},North,Alpha,1,2"])
+    write_messages(src, "b3", [f"{start + 3 * days},North,Alpha,1,9"])
+    out, ck = str(tmp_path / "counts"), str(tmp_path / "counts-ck")
+    run(ad_streams.watermarked_counts(replay(spark, src), out, ck, "10 seconds", runner.AVAILABLE_NOW))
+    got = sorted((r.ad_id, r.click_count) for r in ad_streams.read_watermarked_counts(spark, out).collect())
+    assert got == [("1", 2), ("2", 1), ("9", 2)]
+    out, ck = str(tmp_path / "trend"), str(tmp_path / "trend-ck")
+    run(ad_streams.click_trend(replay(spark, src), out, ck, window_on=window_on, lateness="10 seconds",
+                               trigger=runner.AVAILABLE_NOW))
+    got = ad_streams.read_click_trend(spark, out, 10, 10, window_on=window_on).groupBy("ad_id").agg(F.sum("click_count"))
+    assert sorted(map(tuple, got.collect())) == [("1", 2), ("2", 1), ("9", 2)]
+
+
+def test_billing_revokes_frequent_users_and_survives_restarts(spark, tmp_path):
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def bill():
+        run(ad_streams.billable_clicks(replay(spark, src), out, ck, 2, runner.AVAILABLE_NOW))
+        return sorted(tuple(r)[1:] for r in ad_streams.read_billable_clicks(spark, out, 2).collect())
+
+    click = "1709337588000,North,Alpha,{},{}"
+    write_messages(src, "b1", [click.format(7, 1), click.format(7, 1), click.format("", 1), click.format(8, 2)])
+    assert bill() == [("1", 3, 0, 3), ("2", 1, 0, 1)]
+    assert ad_streams.read_blocked_clicks(spark, out).collect() == []
+    # The third click of user 7 blocks the first two, and messages delivered again change nothing.
+    again = os.path.join(src, "b1.parquet")
+    pq.write_table(pq.read_table(again), os.path.join(src, "b2.parquet"))
+    write_messages(src, "b3", [click.format(7, 1)])
+    assert bill() == bill() == [("1", 4, 3, 1), ("2", 1, 0, 1)]
+    blocked = ad_streams.read_blocked_clicks(spark, out).collect()
+    assert [tuple(r) for r in blocked] == [(dt.date(2024, 3, 1), "7", "1", 3)]
 
 
 def test_periodic_trigger_picks_up_new_files(spark, tmp_path):
@@ -209,7 +251,7 @@ def test_periodic_trigger_picks_up_new_files(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    got = sorted((r.day, r.ad_id, r.click_count) for r in sinks.read_latest(spark, out).collect())
+    got = sorted((r.day, r.ad_id, r.click_count) for r in ad_streams.read_running_ad_counts(spark, out).collect())
     assert got == WANT_COUNTS
 
 
@@ -262,7 +304,7 @@ def test_running_and_windowed_word_counts_resume(spark, tmp_path):
     run(word_streams.windowed_word_counts(lines(), str(tmp_path / "w"), str(tmp_path / "wc"), 4, 2, runner.AVAILABLE_NOW))
     running = sorted(tuple(r) for r in word_streams.read_running_word_counts(spark, str(tmp_path / "r")).collect())
     assert running == [("x", 3), ("y", 1)]
-    windowed = sorted((r.window_start.second, r.word, r["count"]) for r in sinks.read_latest(spark, str(tmp_path / "w")).collect())
+    windowed = sorted((r.window_start.second, r.word, r["count"]) for r in word_streams.read_windowed_word_counts(spark, str(tmp_path / "w")).collect())
     assert windowed == [(0, "x", 2), (0, "y", 1), (2, "x", 2), (4, "x", 1), (58, "x", 1), (58, "y", 1)]
 
 
@@ -313,36 +355,25 @@ def test_running_counts_on_the_rocksdb_state_store(spark, tmp_path):
         run(ad_streams.running_ad_counts(replay(spark, src), out, ck, runner.AVAILABLE_NOW))
     finally:
         spark.conf.unset(key)
-    got = sorted((r.day, r.ad_id, r.click_count) for r in sinks.read_latest(spark, out).collect())
+    got = sorted((r.day, r.ad_id, r.click_count) for r in ad_streams.read_running_ad_counts(spark, out).collect())
     assert got == WANT_COUNTS
 
 
-def test_upsert_rewrites_only_touched_partitions_and_survives_a_crash(spark, tmp_path):
+def test_a_batch_written_again_replaces_itself(spark, tmp_path):
     out = str(tmp_path / "table")
     schema = "day string, ad_id string, click_count bigint"
 
-    def sink():
-        return sinks.UpsertSink(out, ["day", "ad_id"], ["click_count"], combine="add", partition=F.col("day"))
-
-    sink()(spark.createDataFrame([("d1", "1", 2), ("d1", "2", 1)], schema), 0)
-    sink()(spark.createDataFrame([("d2", "1", 5)], schema), 1)
-    assert sorted(os.listdir(os.path.join(out, "part=d1"))) == ["batch_id=0"]
+    def write(rows, batch_id):
+        sinks.BatchSink(out)(spark.createDataFrame(rows, schema), batch_id)
 
-    # A crash after the write and before the commit marker: readers ignore the unmarked version.
-    crashing = sink()
-
-    def crash(spark_, batch_id):
-        raise RuntimeError("simulated crash")
+    def totals():
+        return {tuple(r) for r in sinks.read_totals(spark, out, schema, "click_count").collect()}
 
-    crashing._mark = crash
-    with pytest.raises(RuntimeError):
-        crashing(spark.createDataFrame([("d1", "1", 10)], schema), 2)
-    before = sorted(tuple(r) for r in sinks.read_latest(spark, out).collect())
-    assert before == [("d1", "1", 2), ("d1", "2", 1), ("d2", "1", 5)]
-
-    # The replay of batch 2 rewrites the same version and commits it; a second replay changes nothing.
-    sink()(spark.createDataFrame([("d1", "1", 10)], schema), 2)
-    sink()(spark.createDataFrame([("d1", "1", 10)], schema), 2)
-    after = sorted(tuple(r) for r in sinks.read_latest(spark, out).collect())
-    assert after == [("d1", "1", 12), ("d1", "2", 1), ("d2", "1", 5)]
-    assert sorted(os.listdir(os.path.join(out, "part=d2"))) == ["batch_id=1"]
+    assert totals() == set() and sinks.read_last(spark, out, schema).collect() == []
+    write([("d1", "1", 2), ("d1", "2", 1)], 0)
+    write([("d2", "1", 5)], 1)
+    for _ in range(2):
+        write([("d1", "1", 12), (None, "1", 1)], 2)
+    assert totals() == {("d1", "1", 12), ("d1", "2", 1), ("d2", "1", 5), (None, "1", 1)}
+    assert sinks.batch_ids(spark, out) == [0, 1, 2]
+    assert len(sinks.read_last(spark, out, schema).collect()) == 2
