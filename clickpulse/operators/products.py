@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.config import bounded_broadcast
 from clickpulse.functions.formatting import share_remark
+from clickpulse.functions.udfs import register
 from clickpulse.operators.ranking import top_per_group_with_ties
 
 
@@ -108,53 +109,47 @@ def top_products_overall(actions: DataFrame, products: DataFrame, n: int = 10) -
 
 
 
-_AREA_RANKING_SQL = """
-WITH per_city AS (
-    SELECT c.area, p.product_name, c.city_name, count(*) AS n
-    FROM {actions} a
-    JOIN {cities} c ON a.city_id = c.city_id
-    JOIN {products} p ON a.click_product_id = p.product_id
-    WHERE a.click_product_id > -1
-    GROUP BY c.area, p.product_name, c.city_name),
-per_product AS (
-    SELECT area, product_name, sum(n) AS click_count,
-        array_sort(collect_list(named_struct('neg', -n, 'name', city_name, 'n', n))) AS cities
-    FROM per_city GROUP BY area, product_name),
-ranked AS (
-    SELECT *, rank() OVER (PARTITION BY area ORDER BY click_count DESC) AS rank FROM per_product),
-remarked AS (
-    SELECT area, product_name, click_count, rank,
-        transform(slice(cities, 1, 2),
-                  x -> concat(x.name, ':', format_number(x.n / click_count, '0.00%'))) AS items,
-        concat('{other}:', format_number(
-            aggregate(slice(cities, 1, 2), CAST(1.0 AS DOUBLE), (acc, x) -> acc - x.n / click_count),
-            '0.00%')) AS other,
-        size(cities) AS n_cities
-    FROM ranked WHERE rank <= {n})
-SELECT area, product_name, click_count,
-    array_join(CASE WHEN n_cities > 2 THEN concat(items, array(other)) ELSE items END, ', ') AS city_remark,
-    CAST(rank AS INT) AS rank
-FROM remarked
-"""
+# Each query reads the views of those before it.
+_AREA_RANKING_SQL = {
+    "by_city": """
+        SELECT c.area, p.product_name, c.city_name, count(*) AS clicks
+        FROM {actions} a
+        JOIN {cities} c ON a.city_id = c.city_id
+        JOIN {products} p ON a.click_product_id = p.product_id
+        WHERE a.click_product_id > -1
+        GROUP BY c.area, p.product_name, c.city_name""",
+    "by_area": """
+        SELECT area, product_name, sum(clicks) AS click_count FROM {by_city} GROUP BY area, product_name""",
+    "leading": """
+        SELECT * FROM (SELECT *, rank() OVER (PARTITION BY area ORDER BY click_count DESC) AS rank FROM {by_area})
+        WHERE rank <= {n}""",
+    "remarked": """
+        SELECT l.area, l.product_name, l.click_count, city_remark(b.city_name, b.clicks) AS city_remark, l.rank
+        FROM {leading} l JOIN {by_city} b ON l.area <=> b.area AND l.product_name <=> b.product_name
+        GROUP BY l.area, l.product_name, l.click_count, l.rank""",
+}
 
 
 def top_products_by_area_sql(
     actions: DataFrame, cities: DataFrame, products: DataFrame, n: int = 3, prefix: str = "area_rank"
 ) -> DataFrame:
-    """The same ranking as ``top_products_by_area``, written as Spark SQL over temporary views.
+    """The same ranking as ``top_products_by_area``, written as chained Spark SQL over temporary views.
 
     The inputs are registered as views (the dimensions keep their checked
-    broadcast marks) and one chained query joins, aggregates, ranks and builds
-    the remark; Catalyst plans it like the DataFrame version.
+    broadcast marks).  Clicks are counted per city, ranked and cut; only the
+    leading products then get their remark from the ``city_remark`` aggregate.
     """
-    from clickpulse.functions.formatting import OTHER_LABEL
-
     spark = actions.sparkSession
-    names = {k: f"{prefix}_{k}" for k in ("actions", "cities", "products")}
-    actions.createOrReplaceTempView(names["actions"])
-    bounded_broadcast(cities).createOrReplaceTempView(names["cities"])
-    bounded_broadcast(products).createOrReplaceTempView(names["products"])
-    return spark.sql(_AREA_RANKING_SQL.format(other=OTHER_LABEL, n=int(n), **names))
+    register(spark)
+    steps = ["actions", "cities", "products", *_AREA_RANKING_SQL]
+    views = {step: f"{prefix}_{step}" for step in steps}
+    actions.createOrReplaceTempView(views["actions"])
+    bounded_broadcast(cities).createOrReplaceTempView(views["cities"])
+    bounded_broadcast(products).createOrReplaceTempView(views["products"])
+    for step, query in _AREA_RANKING_SQL.items():
+        spark.sql(query.format(n=int(n), **views)).createOrReplaceTempView(views[step])
+    return spark.table(views["remarked"])
+
 
 # Equivalent SQL (DuckDB, over ``user_actions``, ``city_info`` and ``product_info``) ---------------
 

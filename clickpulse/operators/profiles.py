@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions import udfs
+from clickpulse.operators.lookup import mean_of
 
 
 def typed_profiles(df: DataFrame) -> DataFrame:
@@ -17,12 +18,12 @@ def typed_profiles(df: DataFrame) -> DataFrame:
 
 def adult_profiles(profiles: DataFrame, min_age_exclusive: int = 19) -> DataFrame:
     """Profiles with ``age`` above the limit; a NULL age never passes."""
-    return profiles.where(F.col("age") > min_age_exclusive)
+    return typed_profiles(profiles).where(F.col("age") > min_age_exclusive)
 
 
 def mean_age(profiles: DataFrame) -> DataFrame:
     """One row: the mean of the non-NULL ages (NULL when there is none)."""
-    return profiles.agg(F.avg("age").cast("double").alias("mean_age"))
+    return profiles.agg(mean_of("age").alias("mean_age"))
 
 
 def mean_age_sql(profiles: DataFrame, function_name: str = "mean_of", view: str = "profiles") -> DataFrame:

@@ -1,7 +1,8 @@
 """User profiles from JSON Lines.
 
-Each line that is one JSON object gives a profile; any other line is malformed
-and quarantined.  Fields are typed strictly against the declared schema: a
+Each line that is one JSON object gives a profile; any other line, also one with
+anything after its object, is malformed and quarantined.  An object that repeats
+a key has its last value.  Fields are typed strictly against the declared schema: a
 missing key, a JSON null or a value of another JSON type (a string where an
 integer is declared, a fraction, ...) gives NULL instead of being coerced.
 Lines are parsed once into Spark's binary VARIANT form, which keeps each
@@ -37,13 +38,31 @@ def _typed_field(v: Column, name: str, dtype: T.DataType) -> Column:
     return F.when(kind.isin(kinds), F.try_variant_get(v, path, sql_type))
 
 
+def _one_object(lines: DataFrame, column: str, *columns: Column) -> DataFrame:
+    """``columns`` and ``_v``: the line as a VARIANT if it is one JSON object, else NULL.
+
+    The parser stops after the first complete value.  Set into a list and into
+    an object, a line parses in both only if nothing follows its own value: a
+    bracket that ends one of them early is an error in the other.
+    """
+    line, conf, setting = F.col(column), lines.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        # The setting is read while a frame is made, not when it runs.
+        listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+        named = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}")))
+        parsed = lines.select(*columns, F.variant_get(listed, "$[0]", "variant").alias("_v"), named.isNotNull().alias("_whole"))
+    finally:
+        conf.set(setting, before)
+    whole = F.col("_whole") & F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
+    return parsed.withColumn("_v", F.when(whole, F.col("_v"))).drop("_whole")
+
+
 def parse_json_lines(lines: DataFrame, schema: T.StructType = PROFILES, column: str = "value") -> DataFrame:
     """Typed columns of ``schema`` plus ``value``, ``reason`` and ``status`` for landing."""
-    v = F.try_parse_json(F.col(column))
-    staged = lines.select(F.col(column).alias("value"), v.alias("_v"))
-    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
-    valid = F.col("_ok")
-    return staged.withColumn("_ok", is_object).select(
+    valid = F.col("_v").isNotNull()
+    return _one_object(lines, column, F.col(column).alias("value")).select(
         *[F.when(valid, _typed_field(F.col("_v"), f.name, f.dataType)).alias(f.name) for f in schema.fields],
         F.when(~valid, F.col("value")).alias("value"),
         F.when(valid, F.lit("valid")).otherwise(F.lit("malformed")).alias("reason"),
@@ -64,8 +83,7 @@ def inferred_schema(lines: DataFrame, column: str = "value") -> str:
     Inference is a distributed aggregate (``schema_of_variant_agg``) over all
     object lines; only the merged schema text reaches the driver.
     """
-    v = F.try_parse_json(F.col(column))
-    objects = lines.select(v.alias("_v")).where(F.schema_of_variant("_v").startswith("OBJECT"))
+    objects = _one_object(lines, column).where("_v IS NOT NULL")
     ddl = objects.agg(F.schema_of_variant_agg("_v").alias("s")).first()["s"]
     return ddl
 
@@ -78,10 +96,9 @@ def read_with_inferred_schema(lines: DataFrame, column: str = "value") -> DataFr
     # Fields whose records disagree on a type come back as text, as JSON inference does.
     struct_ddl = "STRUCT<" + ddl[len("OBJECT<"):]
     struct_ddl = re.sub(r"(:\s*)VARIANT\b", r"\1STRING", struct_ddl)
-    v = F.try_parse_json(F.col(column))
     return (
-        lines.select(v.alias("_v"))
-        .where(F.schema_of_variant("_v").startswith("OBJECT"))
+        _one_object(lines, column)
+        .where("_v IS NOT NULL")
         .select(F.try_variant_get("_v", "$", struct_ddl).alias("_r"))
         .select("_r.*")
     )

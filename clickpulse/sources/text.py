@@ -12,8 +12,8 @@ def write_lines(lines: DataFrame, path: str, column: str = "value") -> None:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of every file in a folder (or of one file) as ``value``."""
-    return spark.read.text(path)
+    """Every line of every file in a folder (or of one file) as ``value``; only line feeds end a line."""
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def text_roundtrip(lines: DataFrame, path: str, column: str = "value") -> DataFrame:

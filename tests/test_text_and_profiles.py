@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from clickpulse.functions import udfs
 from clickpulse.functions.text import split_keep_inner
 from clickpulse.operators import ads, profiles as profile_ops, words
 from clickpulse.sources import ad_log, profiles, text
@@ -76,6 +77,31 @@ def test_profiles_are_typed_strictly(spark):
     assert sorted(r.value for r in quarantined) == sorted(PROFILE_LINES[6:])
 
 
+def test_only_a_whole_line_is_one_object(spark):
+    # Made-up lines with something after their object, or with brackets that could hide it.
+    bad = ['{"id":2} trailing', '{"id":3}{"id":4}', '{"id":3},{"id":4}', '{"id":3}] x', '{"id":3}} x', '{"id":3}]}', "", "7", None]
+    good = ['  {"id":5, "name":"]}"} ', '{"id":1,"id":6}', "{}"]
+    df = spark.createDataFrame([(v,) for v in bad + good], "value string")
+    assert sorted(map(tuple, profiles.profiles(df).collect()), key=str) == [(5, "]}", None), (6, None, None), (None, None, None)]
+    quarantined = profiles.parse_json_lines(df).where("status = 'quarantined'").collect()
+    assert sorted(str(r.value) for r in quarantined) == sorted(map(str, bad))
+    # The repeated key is allowed for these frames alone.
+    repeated = spark.sql("""SELECT try_parse_json('{"id":1,"id":6}') IS NULL AS refused""")
+    assert repeated.first().refused
+
+
+def test_city_remark_merges_counts(spark):
+    # Made-up clicks of three groups.
+    rows = [("a", "Alpha", 2), ("a", "Beta", 1), ("a", "Alpha", 2), ("a", "Gamma", 1), ("a", "Beta", 2), ("b", "Beta", 1),
+            ("b", "Alpha", 1), ("c", None, 5)]
+    spark.createDataFrame(rows, "area string, city string, n bigint").createOrReplaceTempView("remark_clicks")
+    udfs.register(spark)
+    got = dict(map(tuple, spark.sql("SELECT area, city_remark(city, n) FROM remark_clicks GROUP BY area").collect()))
+    assert got == {"a": "Alpha:50.00%, Beta:37.50%, 其他:12.50%", "b": "Alpha:50.00%, Beta:50.00%", "c": ""}
+    got = dict(map(tuple, spark.sql("SELECT area, city_remark(city) FROM remark_clicks GROUP BY area").collect()))
+    assert got["a"] == "Alpha:40.00%, Beta:40.00%, 其他:20.00%"
+
+
 def test_adults_means_and_sql_functions(spark):
     df = spark.createDataFrame([(v,) for v in PROFILE_LINES], "value string")
     p = profiles.profiles(df)
@@ -97,7 +123,7 @@ def test_inferred_schema_widens_mixed_types_to_text(spark):
 
 
 def test_text_roundtrip(spark, tmp_path):
-    values = ["a b", "", "  ", "x\ty", "é"]
+    values = ["a b", "", "  ", "x\ty", "é", "ab\r", "\r", "a\rb"]
     df = spark.createDataFrame([(v,) for v in values], "value string")
     back = text.text_roundtrip(df, str(tmp_path / "lines"))
     assert sorted(r.value for r in back.collect()) == sorted(values)
