@@ -99,7 +99,8 @@ class LanguageModel:
     """Context trees of several languages, and the code lengths of all strings that any of them saw."""
 
     def __init__(self, labelled: dict[str, list[str]]):
-        self.languages = sorted(labelled)
+        # A language with only empty texts has no statistics.
+        self.languages = sorted(lang for lang, own in labelled.items() if any(own))
         strings = [context_strings(pa.array(labelled[lang], pa.large_string()))[0] for lang in self.languages]
         self.trees = [ContextTree(own) for own in strings]
         self.known = np.unique(np.concatenate([*strings, np.zeros(1, dtype=np.uint64)]))

@@ -26,9 +26,14 @@ TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 # A line is taken for a notice only if it has one of these words.
 NOTICE = r"(?i)\b(licen[cs]ed?|copyright|spdx|rights reserved|public domain)\b"
 
+# How a line of a comment begins, in the usual programming languages.
+COMMENT = r"^\s*(#|//|/?\*|--|;|%|$)"
+
 _GPL_HEADER = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
                "License as published by the Free Software Foundation, either version {} of the License, or (at your "
                "option) any later version.")
+# Templates of more words are whole licences.
+WHOLE_WORDS = 100
 # The notices that the licences' authors recommend, the MIT permission text, and whole licences.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -60,15 +65,20 @@ def _folder(path: Column) -> Column:
 
 def _words(files: DataFrame) -> DataFrame:
     """Term counts of what is compared with the templates: whole licence files, and notice lines of all others, each
-    by itself and with its neighbours, as a header may run over several lines."""
+    by itself and with its neighbours, as a header may run over several lines.  A comment at the head of a file that has
+    such a line is also compared as one, as it may hold a whole licence."""
     whole = F.rlike(F.regexp_extract("path", r"([^/]*)$", 1), F.lit(LICENCE_FILE))
     lines = F.split("text", "\n")
     block = lambda place: F.array_join(F.slice(lines, F.greatest(place, F.lit(1)), F.lit(4)), "\n")
     notices = F.filter(F.transform(lines, lambda line, place: F.when(
         F.rlike(line, F.lit(NOTICE)), F.array(line, block(place)))), lambda found: found.isNotNull())
+    body = F.array_min(F.transform(lines, lambda line, place: F.when(~F.rlike(line, F.lit(COMMENT)), place)))
+    header = F.array_join(F.slice(lines, F.lit(1), F.coalesce(body, F.size(lines))), "\n")
+    noted = F.flatten(notices)
+    compared = F.when((F.size(noted) > 0) & F.rlike(header, F.lit(NOTICE)), F.concat(noted, F.array(header))).otherwise(noted)
     units = files.select(
         "path", whole.alias("is_licence_file"),
-        F.posexplode(F.when(whole, F.array("text")).otherwise(F.flatten(notices))).alias("unit", "text"))
+        F.posexplode(F.when(whole, F.array("text")).otherwise(compared)).alias("unit", "text"))
     return (
         units.select("path", "is_licence_file", "unit",
                 F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
@@ -97,8 +107,12 @@ def match_templates(files: DataFrame, templates: Sequence[tuple[str, str]] = TEM
 
     weight = F.col("tf") * F.coalesce("rarity", F.lit(math.log(total + 1) + 1))
     products = [F.sum(weight * F.col("shares")[k]).alias(f"_{k}") for k in range(len(templates))]
-    cosines = [F.struct(F.coalesce(F.col(f"_{k}") / F.col("_length"), F.lit(0.0)).alias("cosine"),
-                        F.lit(licence).alias("licence")) for k, (licence, _) in enumerate(templates)]
+    # A whole licence says more than one of its own lines, however well that matches a notice.
+    cosines = []
+    for k, (licence, text) in enumerate(templates):
+        cosine = F.coalesce(F.col(f"_{k}") / F.col("_length"), F.lit(0.0))
+        whole = (cosine >= MIN_COSINE) & F.lit(len(text.split()) > WHOLE_WORDS)
+        cosines.append(F.struct(whole.alias("whole"), cosine.alias("cosine"), F.lit(licence).alias("licence")))
     return (
         words.join(F.broadcast(weights), "term", "left")
         .groupBy("path", "is_licence_file", "unit").agg(F.sqrt(F.sum(weight * weight)).alias("_length"), *products)

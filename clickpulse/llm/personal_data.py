@@ -22,8 +22,10 @@ from clickpulse.llm import texts
 KINDS = ("email", "ip", "card", "phone", "secret")
 SPANS = "array<struct<kind: string, start: int, end: int, by_rule: boolean>>"
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+_MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+# A run of digits is tried once, from its beginning, so a very long one takes no longer than others.
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -82,12 +84,30 @@ def luhn(digits: str) -> bool:
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
+def _email_spans(text: str) -> list[tuple[int, int]]:
+    """E-mail addresses, found from each ``@`` outwards, so that no run of letters is read twice."""
+    found, free, at = [], 0, text.find("@")
+    while at >= 0:
+        start, host = at, _HOST.match(text, at + 1)
+        if host:
+            while start > free and text[start - 1] in _MAILBOX:
+                start -= 1
+            if start < at:
+                free = host.end()
+                found.append((start, free))
+        at = text.find("@", at + 1)
+    return found
+
+
+def _is_byte(number: str) -> bool:
+    digits = number.lstrip("0")
+    return len(digits) < 3 or len(digits) == 3 and digits <= "255"
+
+
 def rule_spans(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of all pattern matches, kinds as places in ``KINDS``, sorted."""
-    found = []
-    if "@" in text:
-        found += [(m.start(), 0, m.end()) for m in _EMAIL.finditer(text)]
-    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(int(n) < 256 for n in m[0].split("."))]
+    found = [(start, 0, end) for start, end in _email_spans(text)]
+    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(map(_is_byte, m[0].split(".")))]
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 12 and 12 <= len(digits := re.sub("[^0-9]", "", m[0])) <= 19 and luhn(digits):
             found.append((m.start(), 2, m.end()))
@@ -244,14 +264,15 @@ def find_spans(column: pa.Array, tagger: WordTagger) -> list[list[dict]]:
         else:
             runs.append([int(labels[word]), word, word + 1])
     _, places = texts.text_buffers(column)
+    # Characters before each byte: all bytes but those that continue a character begin one.
+    characters = np.concatenate([[0], np.cumsum(found.data & 0xC0 != 0x80)]) if tagged else None
     result = []
     for row, text in enumerate(column.to_pylist()):
         spans = [(start, kind, end, True) for start, kind, end in rule_spans(text)] if text else []
         taken = [(start, end) for start, _, end, _ in spans]
         for label, begin, end in tagged.get(row, ()):
-            own = found.data[places[row] : found.ends[end - 1]].tobytes()
-            start = len(own[: found.starts[begin] - places[row]].decode())
-            words = own.decode()[start:]
+            start = int(characters[found.starts[begin]] - characters[places[row]])
+            words = found.data[found.starts[begin] : found.ends[end - 1]].tobytes().decode()
             start += len(words) - len(words.lstrip(_STRIPPED))
             stop = start + len(words.strip(_STRIPPED))
             if start < stop and all(stop <= s or e <= start for s, e in taken):

@@ -26,6 +26,9 @@ STOP_WORDS = (
 )
 
 
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
+
+
 class Rule(NamedTuple):
     """``measure`` must lie between ``least`` and ``most``; None leaves a side open."""
 
@@ -60,7 +63,9 @@ def _repeated_window_words(words: Column) -> Column:
     """Number of words inside a three-word window that the text holds at least twice.
 
     A window becomes one integer, its hash above its position.  Sorted, equal
-    windows are neighbours, so the cost stays near-linear in a long text.
+    windows are neighbours, so the cost stays near-linear in a long text.  The
+    position leaves less room for the hash the longer a text is, so windows that
+    look equal are compared word by word.
     """
 
     def windows(codes: Column, bits: Column) -> Column:
@@ -69,11 +74,16 @@ def _repeated_window_words(words: Column) -> Column:
             lambda code, i: F.call_function(
                 "shiftleft", F.xxhash64(code, F.get(codes, i + 1), F.get(codes, i + 2)), bits).bitwiseOR(i)))
 
-    def places(sorted_windows: Column, bits: Column) -> Column:
+    def equal(codes: Column, a: Column, b: Column) -> Column:
+        same = [F.get(codes, a.cast("int") + k) == F.get(codes, b.cast("int") + k) for k in range(3)]
+        return same[0] & same[1] & same[2]
+
+    def places(sorted_windows: Column, bits: Column, codes: Column) -> Column:
         """The positions of all windows that equal a neighbour."""
         position = F.call_function("shiftleft", F.lit(1).cast("bigint"), bits) - 1
         pairs = _neighbours(sorted_windows, lambda a, b: F.when(
-            F.call_function("shiftrightunsigned", a.bitwiseXOR(b), bits) == 0,
+            (F.call_function("shiftrightunsigned", a.bitwiseXOR(b), bits) == 0)
+            & equal(codes, a.bitwiseAND(position), b.bitwiseAND(position)),
             F.shiftleft(a.bitwiseAND(position), 31).bitwiseOR(b.bitwiseAND(position))))
         both = F.transform(F.array_compact(pairs), lambda pair: F.array(
             F.shiftright(pair, 31), pair.bitwiseAND(F.lit((1 << 31) - 1))))
@@ -86,10 +96,17 @@ def _repeated_window_words(words: Column) -> Column:
 
     return _let(F.length(F.bin(F.size(words))), lambda bits: _let(
         F.transform(words, lambda word: F.xxhash64(word)), lambda codes: _let(
-            windows(codes, bits), lambda found: _let(places(found, bits), covered))))
+            windows(codes, bits), lambda found: _let(places(found, bits, codes), covered))))
+
+
+def _stop_words_apply(documents: DataFrame) -> Column:
+    """Whether the list of stop words may cover a document's language, by its ``lang`` if there is one."""
+    if "lang" not in documents.columns:
+        return F.lit(True)
+    return F.coalesce(F.substring(F.lower(F.col("lang").cast("string")), 1, 2).isin(*STOP_WORD_LANGUAGES), F.lit(True))
 
 
-def measures(text: Column) -> Column:
+def measures(text: Column, stop_words_apply: Column) -> Column:
     """All counts that rules and results are made of, as one structure."""
     text = F.coalesce(text, F.lit(""))
     inner = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
@@ -102,19 +119,23 @@ def measures(text: Column) -> Column:
         "n_dup_lines": lambda _, own: F.size(own) - F.size(F.array_distinct(own)),
         "n_repeat_words": lambda w, _: _repeated_window_words(w),
         "n_lines": lambda _, own: F.size(own),
+        "n_foreign": lambda *_: F.regexp_count(text, F.lit(r"[^\x00-\x7F]")),
         "n_stop_words": lambda w, _: F.size(F.filter(w, lambda word: word.isin(*STOP_WORDS))),
     }
     return _let(words, lambda w: _let(lines, lambda own: F.struct(
-        *[count(w, own).cast("bigint").alias(name) for name, count in counts.items()])))
+        *[count(w, own).cast("bigint").alias(name) for name, count in counts.items()],
+        stop_words_apply.alias("stop_words_apply"))))
 
 
 def _ratios(found: Column) -> dict[str, Column]:
     """The measures that rules may name, from the counts of a document."""
     words = F.greatest(found["n_words"], F.lit(1))
+    # The languages of the list are written in Latin letters, few of which are outside ASCII.
+    covered = 2 * found["n_foreign"] <= found["word_chars"]
     return {
         "mean_word_length": found["word_chars"] / words,
         "symbols_per_word": found["n_symbols"] / words,
-        "stop_word_share": found["n_stop_words"] / words,
+        "stop_word_share": F.when(covered & found["stop_words_apply"], found["n_stop_words"] / words),
         "duplicate_line_share": found["n_dup_lines"] / F.greatest(found["n_lines"], F.lit(1)),
     }
 
@@ -143,21 +164,23 @@ def judge_quality(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
 
     ``base_failed`` marks texts of fewer than ``MIN_WORDS`` words and texts with
     more than ``MAX_REPEATED_PERCENT`` percent of their words in repeated
-    three-word windows.  Only ``text`` is read; an input column with the name of
+    three-word windows.  The rule on stop words holds only for languages that its
+    list covers: those with another ``lang``, if that column is there, and texts
+    mostly in other letters are not judged by it.  An input column with the name of
     a result is replaced.  A null or empty text has no words and fails; rows are
     judged one by one, so repeated rows get the same verdict and an empty table
     gives an empty result.
     """
-    results = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_stop_words",
-               "broken_rules", "base_failed", "kept")
+    results = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_foreign", "n_stop_words",
+               "stop_words_apply", "broken_rules", "base_failed", "kept")
     keep = [F.col(f"`{name}`") for name in documents.columns if name.lower() not in results]
     found = F.col("_measures")
-    return documents.select(*keep, measures(F.col("text")).alias("_measures")).select(
+    return documents.select(*keep, measures(F.col("text"), _stop_words_apply(documents)).alias("_measures")).select(
         *keep, "_measures.*", compile_rules(found, rules).alias("broken_rules"), _base_failed(found).alias("base_failed"),
         (~_base_failed(found) & (F.size(compile_rules(found, rules)) == 0)).alias("kept"))
 
 
 def keep_good_documents(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The documents that pass every rule; see ``judge_quality`` for odd rows."""
-    return documents.where(_let(measures(F.col("text")), lambda found: ~_base_failed(found) & (
+    return documents.where(_let(measures(F.col("text"), _stop_words_apply(documents)), lambda found: ~_base_failed(found) & (
         F.size(compile_rules(found, rules)) == 0)))

@@ -55,7 +55,8 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, broken rules and verdict of every document."""
-    return quality.judge_quality(_documents(spark, folder)).drop("text")
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return quality.judge_quality(documents).drop("text", "lang")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

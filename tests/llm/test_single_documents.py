@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from clickpulse.llm import bpe, decontamination, language, personal_data, quality
 
@@ -39,6 +42,51 @@ def test_quality_filter_keeps_columns_and_agrees_with_the_verdict(spark):
     assert kept.columns == documents.columns and [r.doc_id for r in kept.collect()] == [1]
 
 
+def test_a_very_long_text_of_different_words_repeats_none(spark):
+    text = spark.range(3_000_000).agg(F.array_join(F.collect_list(F.concat(F.lit("w"), F.hex("id"))), " ").alias("text"))
+    row = quality.judge_quality(text).drop("text").first()
+    assert (row.n_words, row.n_repeat_words, row.base_failed) == (3_000_000, 0, False)
+
+
+def test_stop_words_are_asked_only_of_covered_languages(spark):
+    # Made-up prose: Russian by its letters, Polish by its language.
+    russian = " ".join(f"слово{n} дом река{n}" for n in range(40))
+    polish = " ".join(f"slowo{n} dom rzeka{n}" for n in range(40))
+    rows = [(1, russian, None, "a"), (2, polish, "pl", "a"), (3, polish, "en", "a"), (4, polish, None, "a")]
+    documents = table(spark, rows)
+    kept = {r.doc_id: r.kept for r in quality.judge_quality(documents).collect()}
+    assert kept == {1: True, 2: True, 3: False, 4: False}
+    assert sorted(r.doc_id for r in quality.keep_good_documents(documents).collect()) == [1, 2]
+
+
+def _base_spans(text):
+    """The patterns as plain regular expressions, with all failing matches dropped."""
+    found = [(m.start(), 0, m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    found += [(m.start(), 1, m.end()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
+              if all(int(n) <= 255 for n in m[0].split("."))]
+    for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+        digits = re.sub("[^0-9]", "", m[0])
+        if 12 <= len(digits) <= 19 and personal_data.luhn(digits):
+            found.append((m.start(), 2, m.end()))
+    found += [(m.start(), 3, m.end()) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text)
+              if 9 <= len(re.sub("[^0-9]", "", m[0])) <= 15]
+    return sorted(found)
+
+
+def test_base_spans_equal_those_of_the_plain_patterns():
+    pick = random.Random(8)
+    parts = ["a", "b.c", "@", "@x.yz", ".", "-", "+", "+1", " ", "é", "0", "25", "192.0.2.7", "256", "4000 0000 0000 0002", "(", "\n"]
+    for _ in range(3000):
+        text = "".join(pick.choice(parts) for _ in range(pick.randrange(25)))
+        assert personal_data.rule_spans(text) == _base_spans(text), text
+
+
+def test_very_long_runs_take_no_longer():
+    digits, letters = "7" * 1_000_000, "x" * 1_000_000
+    assert personal_data.rule_spans(f"{digits}.2.3.4 0{'0' * 5000}1.2.3.4") == [(1_000_007, 1, 1_005_015)]
+    assert personal_data.rule_spans(f"{letters} {letters}@ a@b.org") == [(2_000_003, 0, 2_000_010)]
+
+
 def _passages(text, items):
     plain = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(t))
     own, covered, found = plain(text), set(), set()
@@ -86,6 +134,11 @@ def test_context_trees_give_probabilities_that_sum_to_one():
             assert abs(np.exp2(-tree.code_lengths(strings)).sum() - 1) < 1e-9
 
 
+def test_a_language_without_letters_is_not_learnt():
+    model = language.LanguageModel({"a": ["the cat"], "b": ["", ""]})
+    assert model.predict(pa.array(["the cat", "", None]))[0] == ["a", "und", "und"]
+
+
 def test_languages_are_told_apart(spark):
     # Two invented languages that share an alphabet but not its use.
     text = lambda seed, stems: " ".join(np.random.default_rng(seed).choice(stems, 40))

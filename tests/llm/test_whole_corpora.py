@@ -113,6 +113,15 @@ def test_files_inherit_the_nearest_licence(spark):
                    None: (None, None), "a/n.txt": ("MIT", "a")}
 
 
+def test_a_whole_licence_as_a_comment_beats_its_own_lines(spark):
+    texts = {path.stem: path.read_text() for path in Path(licences.__file__).with_name("licence_texts").glob("*.txt")}
+    marks = ("# ", " * ", "// ")
+    files = [(f"{mark.strip()}-{name}", "\n".join(mark + line for line in text.split("\n")) + "\nx = 1\nprint(x)")
+             for mark in marks for name, text in texts.items()]
+    got = {r.path: r.licence for r in licences.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {f"{mark.strip()}-{name}": name for mark in marks for name in texts}
+
+
 def test_whole_licence_texts_and_headers_over_several_lines(spark):
     texts = {path.stem: path.read_text() for path in Path(licences.__file__).with_name("licence_texts").glob("*.txt")}
     # The holder and the program are made up for the test.
