@@ -14,7 +14,7 @@ by a join, and counts of all sizes stay in tables partitioned by order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,16 +32,26 @@ MAX_WORDS = 1 << 22
 MAX_HELD_PAIRS = 1 << 24
 # Pairs seen once are left to the back-off; counts up to the other bound are discounted.
 LEAST_COUNT, MOST_DISCOUNTED = 2, 5
+# Pairs are added up over texts of about this many bytes before they are shuffled.
+COUNTED_BYTES = 1 << 22
 # Stands for the beginning and the end of a text.
 BOUNDARY = 0
 
 
-def _sequence(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all tokens and of what stands before each, and the texts they belong to; every text has one end."""
+def _sequence(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens, and the texts they belong to; every text has one end.
+
+    What stands before a token is the one at the place before it: before the
+    first word of a text that is the end of another, which is the same boundary.
+    """
     found = texts.find_words(*_lowered(column))
-    hashes = found.hashes()
-    rows = np.repeat(np.arange(len(column)), found.counts + 1)
-    return np.insert(hashes, found.offsets[1:], BOUNDARY), np.insert(hashes, found.offsets[:-1], BOUNDARY), rows
+    return np.insert(found.hashes(), found.offsets[1:], BOUNDARY), np.repeat(np.arange(len(column)), found.counts + 1)
+
+
+def _look_up(find: Callable[[np.ndarray], np.ndarray], keys: np.ndarray) -> np.ndarray:
+    """``find`` for many keys: each distinct one is looked up once, in order, which suits large sorted tables."""
+    distinct, inverse = np.unique(keys, return_inverse=True)
+    return find(distinct)[inverse]
 
 
 def _lowered(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -135,13 +145,13 @@ class KatzModel:
         shared = self.shared
 
         def count(piece: pa.RecordBatch) -> list:
-            after, before, _ = _sequence(piece.column("text"))
-            pairs, counts = np.unique(_pairs(shared.value.ids(before), shared.value.ids(after)), return_counts=True)
+            after = _look_up(shared.value.ids, _sequence(piece.column("text"))[0])
+            pairs, counts = np.unique(_pairs(np.roll(after, 1), after), return_counts=True)
             return [pairs[pairs >= 0], counts[pairs >= 0]]
 
         seen = Observation()
         counted = (
-            texts.rows_from_texts(documents.select("text"), "pair bigint, n bigint", count)
+            texts.rows_from_texts(documents.select("text"), "pair bigint, n bigint", count, COUNTED_BYTES)
             .groupBy("pair").agg(F.sum("n").alias("n"))
             .observe(seen, F.coalesce(F.sum(F.when(F.col("n") == 1, 1)), F.lit(0)).alias("once"))
         )
@@ -152,9 +162,10 @@ class KatzModel:
         shared = self.shared
 
         def count(piece: pa.RecordBatch) -> list:
-            after, before, _ = _sequence(piece.column("text"))
-            rare = (shared.value.ids(before) < 0) | (shared.value.ids(after) < 0)
-            before, after = before[rare], after[rare]
+            after, _ = _sequence(piece.column("text"))
+            unknown = _look_up(shared.value.ids, after) < 0
+            rare = np.roll(unknown, 1) | unknown
+            before, after = np.roll(after, 1)[rare], after[rare]
             _, first, counts = np.unique(_rare_pair_keys(before, after), return_index=True, return_counts=True)
             return [before[first].view(np.int64), after[first].view(np.int64), counts]
 
@@ -314,12 +325,13 @@ def _word_key(code: Column) -> Column:
 def _held_scores(column: pa.Array, words: Vocabulary, back_off: np.ndarray, held: tuple[np.ndarray, np.ndarray]
                  ) -> tuple[list, np.ndarray, np.ndarray]:
     """Sums over each text from what workers hold, and the keys it lacks with the texts they belong to."""
-    after, before, rows = _sequence(column)
-    after_ids, before_ids = words.ids(after), words.ids(before)
+    after, rows = _sequence(column)
+    after_ids = _look_up(words.ids, after)
+    before, before_ids = np.roll(after, 1), np.roll(after_ids, 1)
     known = after_ids >= 0
     base = words.log_share(np.where(known, words.counts[after_ids], 0) if len(words.codes) else np.zeros(len(after)))
     pairs = _pairs(before_ids, after_ids)
-    at = np.minimum(np.searchsorted(held[0], pairs), len(held[0]) - 1)
+    at = _look_up(lambda own: np.minimum(np.searchsorted(held[0], own), len(held[0]) - 1), pairs)
     found = (held[0][at] == pairs) if len(held[0]) else np.zeros(len(pairs), dtype=bool)
     gain = np.where(found, held[1][at], 0) if len(held[0]) else np.zeros(len(pairs))
     gain = gain + np.where(before_ids >= 0, back_off[before_ids], 0) if len(words.codes) else gain

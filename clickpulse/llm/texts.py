@@ -119,12 +119,12 @@ def find_words(data: np.ndarray, places: np.ndarray, inside: np.ndarray = BLANK_
     return Words(data, starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, places))
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``PIECE_BYTES`` of text, whatever the batch size."""
+def pieces(batches: Iterable[pa.RecordBatch], column: str, piece_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``piece_bytes`` of text, whatever the batch size."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        piece = text_buffers(batch.column(column))[1][1:] // PIECE_BYTES
+        piece = text_buffers(batch.column(column))[1][1:] // piece_bytes
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts[:-1], cuts[1:], strict=True):
             yield batch.slice(start, end - start)
@@ -174,14 +174,15 @@ def add_columns(documents: DataFrame, columns: str, compute: Callable[..., list]
     return documents.mapInArrow(run, StructType([documents.schema[c] for c in kept] + added.fields))
 
 
-def rows_from_texts(documents: DataFrame, columns: str, compute: Callable[[pa.RecordBatch], list]) -> DataFrame:
-    """New rows made from documents: ``compute`` turns about ``PIECE_BYTES`` of text into equally long arrays."""
+def rows_from_texts(documents: DataFrame, columns: str, compute: Callable[[pa.RecordBatch], list],
+                    piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """New rows made from documents: ``compute`` turns about ``piece_bytes`` of text into equally long arrays."""
     ship_package(documents.sparkSession)
     made = StructType.fromDDL(columns)
     types = to_arrow_schema(made)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", piece_bytes):
             yield pa.RecordBatch.from_arrays(_arrays(compute(piece), types), types.names)
 
     return documents.mapInArrow(run, made)
