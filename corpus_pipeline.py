@@ -36,8 +36,9 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the texts by their token ids."""
-    return bpe.encode_documents(docs, keep_text=False, decode=False)
+    """Replace the texts by their token ids and a digest of the bytes that these decode to."""
+    encoded = bpe.encode_documents(docs, keep_text=False)
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
