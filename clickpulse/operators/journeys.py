@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpulse.config import bounded_broadcast
 from clickpulse.functions.text import present_list
 from clickpulse.functions.times import wall_seconds
 from clickpulse.operators.categories import action_kind
-from clickpulse.operators.pages import FUNNEL_PAGES
+from clickpulse.operators.pages import CHUNK_PREFIX, FUNNEL_PAGES
 
 HOUR_PREFIX = 13  # 'yyyy-MM-dd HH'
 
@@ -102,6 +103,56 @@ def user_retention(actions: DataFrame) -> DataFrame:
         "first_day", "day_number", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("rate"))
 
 
+def user_visits(actions: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Visits of every user: runs of actions with at most ``pause_minutes`` between neighbours, in any session.
+
+    Actions of one minute always belong together, so each minute first becomes
+    one row with its ends, its count and its pages and sessions.  Only these rows
+    are put in order for a user, which keeps even a crawler's visits small.
+    """
+    if pause_minutes < 1:
+        raise ValueError("a pause must be at least a minute")
+    minutes = actions.groupBy("user_id", F.substring("action_time", 1, CHUNK_PREFIX).alias("_minute")).agg(
+        F.min("action_time").alias("_start"), F.max("action_time").alias("_end"), F.count("*").alias("_actions"),
+        F.collect_set("page_id").alias("_pages"), F.collect_set("session_id").alias("_sessions"))
+    in_order = Window.partitionBy("user_id").orderBy("_minute")
+    pause = wall_seconds(F.col("_start")) - wall_seconds(F.lag("_end").over(in_order))
+    visits = minutes.withColumn("_new", F.coalesce((pause > 60 * pause_minutes).cast("int"), F.lit(0))).withColumn(
+        "_visit", F.sum("_new").over(in_order))
+
+    def distinct(column: str) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(column)))).cast("bigint")
+
+    return visits.groupBy("user_id", "_visit").agg(
+        F.min("_start").alias("visit_start"), F.max("_end").alias("visit_end"), F.sum("_actions").alias("action_count"),
+        distinct("_pages").alias("page_count"), distinct("_sessions").alias("session_count")).drop("_visit")
+
+
+def user_activity_profiles(actions: DataFrame, cities: DataFrame) -> DataFrame:
+    """One row per user: when and how much they are active, their favourite category and their home city.
+
+    Both favourites are the most frequent value, the first one among equals;
+    only cities of the city table count.  They are chosen from counts per user
+    and value, never from single actions.
+    """
+    users = actions.groupBy("user_id").agg(
+        F.min("action_time").alias("first_time"), F.max("action_time").alias("last_time"),
+        F.count_distinct("session_id").alias("session_count"),
+        *[F.count_if(action_kind() == kind).alias(f"{kind}_count") for kind in ("click", "order", "pay")])
+
+    def most_frequent(rows: DataFrame, value: Column, name: str) -> DataFrame:
+        counts = rows.groupBy("user_id", value.alias("_value")).agg((-F.count("*")).alias("_count"))
+        return counts.groupBy("user_id").agg(F.min(F.struct("_count", "_value")).alias("_first")).select(
+            "user_id", F.col("_first._value").alias(name))
+
+    clicks = actions.where(action_kind() == "click")
+    at_home = actions.join(bounded_broadcast(cities.select("city_id").distinct()), "city_id", "left_semi")
+    return (
+        users.join(most_frequent(clicks, F.col("click_category_id").cast("string"), "favourite_category"), "user_id", "left")
+        .join(most_frequent(at_home, F.col("city_id"), "home_city_id"), "user_id", "left")
+    )
+
+
 # Equivalent SQL (DuckDB, over the raw ``user_actions`` table) --------------------------------------
 
 _KIND_SQL = """CASE WHEN click_category_id <> -1 THEN 'click'
@@ -153,3 +204,32 @@ SELECT first_day, (day - first_day)::INTEGER AS day_number, any_value(cohort_use
     count(*) AS active_users, active_users / any_value(cohort_users) AS rate
 FROM days JOIN firsts USING (user_id) JOIN cohorts USING (first_day) GROUP BY ALL
 """
+
+USER_VISITS_SQL = """
+WITH gaps AS (
+    SELECT *, coalesce(CAST(action_time AS TIMESTAMP) - lag(CAST(action_time AS TIMESTAMP)) OVER own
+                       > INTERVAL 30 MINUTE, false) AS starts
+    FROM user_actions WINDOW own AS (PARTITION BY user_id ORDER BY action_time)),
+visits AS (
+    SELECT *, sum(starts::INTEGER) OVER (PARTITION BY user_id ORDER BY action_time RANGE UNBOUNDED PRECEDING) AS visit
+    FROM gaps)
+SELECT user_id, min(action_time) AS visit_start, max(action_time) AS visit_end, count(*) AS action_count,
+    count(DISTINCT page_id) AS page_count, count(DISTINCT session_id) AS session_count
+FROM visits GROUP BY user_id, visit
+"""
+
+USER_ACTIVITY_PROFILES_SQL = f"""
+WITH kinds AS (SELECT *, {_KIND_SQL} AS kind FROM user_actions),
+categories AS (
+    SELECT user_id, CAST(click_category_id AS VARCHAR) AS category, count(*) AS n FROM kinds WHERE kind = 'click' GROUP BY ALL),
+favourites AS (
+    SELECT user_id, first(category ORDER BY n DESC, category) AS favourite_category FROM categories GROUP BY user_id),
+places AS (
+    SELECT user_id, city_id, count(*) AS n FROM user_actions WHERE city_id IN (SELECT city_id FROM city_info) GROUP BY ALL),
+homes AS (SELECT user_id, first(city_id ORDER BY n DESC, city_id) AS home_city_id FROM places GROUP BY user_id)
+SELECT user_id, min(action_time) AS first_time, max(action_time) AS last_time, count(DISTINCT session_id) AS session_count,
+    count(*) FILTER (WHERE kind = 'click') AS click_count, count(*) FILTER (WHERE kind = 'order') AS order_count,
+    count(*) FILTER (WHERE kind = 'pay') AS pay_count, any_value(favourite_category) AS favourite_category,
+    any_value(home_city_id) AS home_city_id
+FROM kinds LEFT JOIN favourites USING (user_id) LEFT JOIN homes USING (user_id) GROUP BY user_id
+"""

@@ -135,6 +135,16 @@ def user_retention(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.user_retention(_actions(spark, folder))
 
 
+def user_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits rebuilt from the pauses between each user's actions."""
+    return journeys.user_visits(_actions(spark, folder))
+
+
+def user_activity_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """When and how much each user is active, with favourite category and home city."""
+    return journeys.user_activity_profiles(_actions(spark, folder), read_table(spark, folder, "city_info"))
+
+
 def unpaid_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered products that their users haven't paid for since."""
     return orders.unpaid_orders(_actions(spark, folder))

@@ -35,6 +35,8 @@ CASES = {
     "landing_page_report": (batch.landing_page_report, journeys.LANDING_PAGE_REPORT_SQL),
     "search_conversion": (batch.search_conversion, journeys.SEARCH_CONVERSION_SQL),
     "user_retention": (batch.user_retention, journeys.USER_RETENTION_SQL),
+    "user_visits": (batch.user_visits, journeys.USER_VISITS_SQL),
+    "user_activity_profiles": (batch.user_activity_profiles, journeys.USER_ACTIVITY_PROFILES_SQL),
     "unpaid_orders": (batch.unpaid_orders, orders.UNPAID_ORDERS_SQL),
     "products_ordered_together": (batch.products_ordered_together, orders.PRODUCTS_ORDERED_TOGETHER_SQL),
     "page_visits": (batch.page_visits, pages.PAGE_VISITS_SQL),
