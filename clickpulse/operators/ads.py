@@ -7,6 +7,7 @@ whose number depends on distinct keys, not on clicks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -155,32 +156,33 @@ def approx_distinct_users_per_ad_day(clicks: DataFrame, rsd: float = 0.01) -> Da
 
 
 
+def _merged_ahead(sketches: DataFrame, count: int, step_ms: int) -> DataFrame:
+    """For each ad and start, the union of the sketches at this and the next ``count - 1`` steps."""
+    starts = F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda k: F.col("slot_ms") - k.cast("bigint") * step_ms)
+    return sketches.select("ad_id", "_sketch", F.explode(starts).alias("slot_ms")).groupBy("ad_id", "slot_ms").agg(
+        F.hll_union_agg("_sketch").alias("_sketch"))
+
+
 def windowed_ad_reach(clicks: DataFrame, length_s: int = 3600, slide_s: int = 60, lg_k: int = 12) -> DataFrame:
     """Estimated distinct users per ad over sliding event-time windows.
 
-    Users are folded into one HyperLogLog sketch per (ad, slide-long slot); each
-    slot's sketch is spread over the ``length_s / slide_s`` windows holding it and
-    the sketches of a window are merged.  Sketches are small and mergeable, so
-    no window re-reads clicks and a hot ad costs one sketch per slot.
+    Users are folded into one HyperLogLog sketch per (ad, slide-long slot), so
+    no window re-reads clicks and a hot ad costs one sketch per slot.  Slots are
+    merged into runs, which neighbouring windows share, and runs into windows:
+    an hour of minutes copies each sketch 6 and then 10 times instead of 60.
     ``lg_k`` sets the sketch size (2^lg_k buckets, about 1.6% error at 12).
     """
     if length_s % slide_s:
         raise ValueError("window length must be a multiple of the slide")
-    slide_ms = slide_s * 1000
-    slots = clicks.where(F.col("event_time").isNotNull()).groupBy(
-        F.window("event_time", f"{slide_s} seconds"), "ad_id"
-    ).agg(F.hll_sketch_agg("user_id", lg_k).alias("_sketch"))
-    k = F.explode(F.sequence(F.lit(0), F.lit(length_s // slide_s - 1))).alias("_k")
-    start = (F.unix_millis("window.start") - F.col("_k").cast("bigint") * F.lit(slide_ms)).cast("bigint")
-    spread = slots.select("window", "ad_id", "_sketch", k).select(
-        instant_from_millis(start).alias("window_start"),
-        instant_from_millis(start + F.lit(length_s * 1000)).alias("window_end"),
-        "ad_id",
-        "_sketch",
-    )
-    return spread.groupBy("window_start", "window_end", "ad_id").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias("distinct_users")
-    )
+    slots, slide_ms = length_s // slide_s, slide_s * 1000
+    run = max(n for n in range(1, math.isqrt(slots) + 1) if slots % n == 0)
+    sketches = clicks.where(F.col("event_time").isNotNull()).groupBy("ad_id", _slot(F.col("ts_ms"), slide_ms)).agg(
+        F.hll_sketch_agg("user_id", lg_k).alias("_sketch"))
+    windows = _merged_ahead(_merged_ahead(sketches, run, slide_ms), slots // run, run * slide_ms)
+    return windows.select(
+        instant_from_millis(F.col("slot_ms")).alias("window_start"),
+        instant_from_millis(F.col("slot_ms") + F.lit(length_s * 1000)).alias("window_end"),
+        "ad_id", F.hll_sketch_estimate("_sketch").cast("double").alias("distinct_users"))
 
 
 def topic_delivery_report(parsed_messages: DataFrame, late_after_s: int = 60) -> DataFrame:
