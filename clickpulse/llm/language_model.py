@@ -125,7 +125,7 @@ class KatzModel:
         self.discounts = self._discounts(once)
         self.back_off = self._back_off()
         self.held_from = _least_count(self.pairs, max_held_pairs)
-        self.held = self.spark.sparkContext.broadcast(self._held_pairs())
+        self.held = self._held_pairs()
 
     def _store(self, counted: DataFrame, name: str) -> DataFrame:
         path = f"{self.folder}/{name}"
@@ -286,18 +286,18 @@ class KatzModel:
 
         return pairs.mapInArrow(gains, "pair bigint, gain float")
 
-    def _held_pairs(self, slices: int = 12) -> tuple[np.ndarray, np.ndarray]:
-        """The frequent pairs in order, with their gains.  They come slice by slice, so the driver holds them once."""
+    def _held_pairs(self, slices: int = 12) -> list[Broadcast]:
+        """The frequent pairs in order, with their gains.  They go to the workers slice by slice, so the driver
+        never holds them all."""
         frequent = self.pairs.where(F.col("n") >= self.held_from)
-        size = frequent.count()
-        pairs, gains, done = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.float32), 0
         edges = [len(self.vocabulary.codes) * k // slices << 32 for k in range(slices + 1)]
+        held = []
         for low, high in zip(edges[:-1], edges[1:], strict=True):
-            own, own_gains = _columns(self._gains(frequent.where((F.col("pair") >= low) & (F.col("pair") < high))))
-            order = np.argsort(own)
-            pairs[done : done + len(own)], gains[done : done + len(own)] = own[order], own_gains[order]
-            done += len(own)
-        return pairs, gains
+            pairs, gains = _columns(self._gains(frequent.where((F.col("pair") >= low) & (F.col("pair") < high))))
+            order = np.argsort(pairs)
+            if len(order):
+                held.append(self.spark.sparkContext.broadcast((pairs[order], gains[order])))
+        return held
 
     def _rare(self) -> DataFrame | None:
         """Values of the words and pairs that workers don't hold; None if they hold all.
@@ -322,7 +322,19 @@ def _word_key(code: Column) -> Column:
     return code.bitwiseOR(F.lit(-(1 << 63)))
 
 
-def _held_scores(column: pa.Array, words: Vocabulary, back_off: np.ndarray, held: tuple[np.ndarray, np.ndarray]
+def _held_gains(pairs: np.ndarray, held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Gains of pairs, and whether workers hold them; each slice of ``held`` answers for its own range."""
+    distinct, inverse = np.unique(pairs, return_inverse=True)
+    gains, found = np.zeros(len(distinct), dtype=np.float32), np.zeros(len(distinct), dtype=bool)
+    for own, own_gains in held:
+        low, high = np.searchsorted(distinct, own[0]), np.searchsorted(distinct, own[-1], "right")
+        at = np.searchsorted(own, distinct[low:high])
+        found[low:high] = own[at] == distinct[low:high]
+        gains[low:high] = np.where(found[low:high], own_gains[at], 0)
+    return gains[inverse], found[inverse]
+
+
+def _held_scores(column: pa.Array, words: Vocabulary, back_off: np.ndarray, held: list[tuple[np.ndarray, np.ndarray]]
                  ) -> tuple[list, np.ndarray, np.ndarray]:
     """Sums over each text from what workers hold, and the keys it lacks with the texts they belong to."""
     after, rows = _sequence(column)
@@ -331,9 +343,7 @@ def _held_scores(column: pa.Array, words: Vocabulary, back_off: np.ndarray, held
     known = after_ids >= 0
     base = words.log_share(np.where(known, words.counts[after_ids], 0) if len(words.codes) else np.zeros(len(after)))
     pairs = _pairs(before_ids, after_ids)
-    at = _look_up(lambda own: np.minimum(np.searchsorted(held[0], own), len(held[0]) - 1), pairs)
-    found = (held[0][at] == pairs) if len(held[0]) else np.zeros(len(pairs), dtype=bool)
-    gain = np.where(found, held[1][at], 0) if len(held[0]) else np.zeros(len(pairs))
+    gain, found = _held_gains(pairs, held)
     gain = gain + np.where(before_ids >= 0, back_off[before_ids], 0) if len(words.codes) else gain
     sums = [np.bincount(rows, own, len(column)) for own in (known, base, base + gain)]
     rare = pairs < 0
@@ -355,13 +365,13 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     keyed = documents.withColumn("_document", F.xxhash64("doc_id", "text"))
     scored = texts.add_columns(
         keyed, "n_tokens bigint, n_known bigint, base_score double, score double",
-        lambda column: _held_scores(column, words.value, back_off.value, held.value)[0], drop=("text",))
+        lambda column: _held_scores(column, words.value, back_off.value, [own.value for own in held])[0], drop=("text",))
     rare = model._rare()
     if rare is None:
         return scored.drop("_document")
 
     def lacking(piece: pa.RecordBatch) -> list:
-        _, keys, rows = _held_scores(piece.column("text"), words.value, back_off.value, held.value)
+        _, keys, rows = _held_scores(piece.column("text"), words.value, back_off.value, [own.value for own in held])
         return [keys, piece.column("_document").take(pa.array(rows))]
 
     found = (

@@ -153,7 +153,7 @@ def test_model_scores(spark):
             assert abs(by_id[doc_id].base_score - base) < 1e-6 and by_id[doc_id].n_known == sum(counts[t] > 0 for t in own)
 
     # The probabilities after the most frequent word, with those of unknown words, sum to one.
-    known, (pairs, gains) = model.vocabulary, model.held.value
+    known, (pairs, gains) = model.vocabulary, map(np.concatenate, zip(*[own.value for own in model.held], strict=True))
     before = int(np.argmax(known.counts))
     single = known.log_share(known.counts)
     after = single + model.back_off.value[before]
