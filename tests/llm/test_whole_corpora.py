@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from clickpulse.llm import boilerplate, language_model, licences, near_duplicates, repeated_passages
 from clickpulse.llm.components import connected_components
@@ -171,3 +173,39 @@ def test_model_scores(spark):
         if row.doc_id is not None:
             assert abs(row.base_score - by_id[row.doc_id].base_score) < 1e-6 and row.n_known == by_id[row.doc_id].n_known
             assert abs(row.score - by_id[row.doc_id].score) < 1e-5
+
+
+def _plain_katz(train, text):
+    """The score of a text, pair by pair, after all pairs of ``train``, also those seen once."""
+    tokens = lambda own: [None, *words(lowered(own)), None]
+    single = Counter(t for own in train for t in tokens(own)[1:])
+    pairs = Counter(pair for own in train for pair in itertools.pairwise(tokens(own)))
+    seen, share = Counter(pairs.values()), lambda t: (single[t] + 1) / (single.total() + len(single) + 1)
+    common = 6 * seen[6] / seen[1]
+    kept = {n: ((n + 1) * seen[n + 1] / (n * max(seen[n], 1)) - common) / (1 - common) for n in range(1, 6)}
+    kept = {n: own if 0 < own < 1 else 1 - 0.5 / n for n, own in kept.items()}
+    used = lambda pair: kept.get(pairs[pair], 1) * pairs[pair] / (single[pair[0]] + 1)
+    score = 0
+    for before, after in itertools.pairwise(tokens(text)):
+        if (before, after) in pairs:
+            score += math.log10(used((before, after)))
+        else:
+            known = [pair for pair in pairs if pair[0] == before]
+            score += math.log10(share(after) * (1 - sum(map(used, known))) / (1 - sum(share(t) for _, t in known)))
+    return score
+
+
+def test_model_scores_match_a_plain_model_with_pairs_seen_once(spark):
+    rows = [(n, prose(n, 60, 40), "en", "a") for n in range(12)] + [(20, "only here once", "en", "a"), (21, None, "en", "a")]
+    # The second copy of a learnt text isn't marked as learnt.
+    asked = [*rows, (30, "only here w1é unknown once", "de", "a"), (31, prose(31, 50, 60), "de", "a"), (*rows[0][:2], "de", "a")]
+    expected = {doc_id: _plain_katz([text for _, text, *_ in rows], text) for doc_id, text, *_ in asked}
+    # Everything held by the workers, pairs seen once looked up, more pairs looked up, and rare words too.
+    for held_from, limits in ((1, {}), (2, {"max_held_pairs": 150}), (3, {"max_held_pairs": 60}),
+                              (2, {"max_words": 10, "max_held_pairs": 12})):
+        model = language_model.KatzModel(table(spark, rows), **limits)
+        assert model.held_from == held_from, (model.held_from, limits)
+        for learnt in None, F.col("lang") == "en":
+            got = language_model.score_documents(table(spark, asked), model, learnt).collect()
+            assert sorted(r.doc_id for r in got) == sorted(doc_id for doc_id, *_ in asked)
+            assert all(abs(r.score - expected[r.doc_id]) < 1e-4 for r in got), limits
